@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperlens.operators.clustering import vector_entries
+from paperlens.session import cut_lineage
 
 BLOCK = 16
 MAX_ROUNDS = 40
@@ -29,11 +30,7 @@ TOL = 1e-12
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+    return cut_lineage(df)
 
 
 def _cols(prefix: str, b: int) -> list[str]:

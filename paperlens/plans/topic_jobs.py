@@ -19,6 +19,7 @@ from paperlens.operators import keywords as K
 from paperlens.operators import papers as P
 from paperlens.operators import projection as PR
 from paperlens.operators import text as X
+from paperlens.session import cut_lineage
 from paperlens.sources.sinks import write_predictions, write_projection
 from paperlens.sources.tables import read_papers, read_table
 
@@ -35,13 +36,8 @@ _CURVE_SCHEMA = StructType(
 
 
 def _materialise(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a reused intermediate when a checkpoint folder is configured."""
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    out = M.persist(df)
-    out.count()
-    return out
+    """Cut the lineage of a reused intermediate (see ``paperlens.session.cut_lineage``)."""
+    return cut_lineage(df)
 
 
 class Features:

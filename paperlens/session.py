@@ -34,14 +34,20 @@ def build_session(master: str | None = None, app_name: str = "paperlens",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The cluster's shared checkpoint folder.
 
-    Streaming progress and lineage cuts go under it, never to a machine-local folder. It must be
-    set by whoever deploys the session.
+    Streaming progress and lineage cuts go under it, never to a machine-local temporary folder.
+    It is ``spark.checkpoint.dir`` when set, else the context's checkpoint folder, else Spark's
+    default streaming checkpoint location, else a folder inside the session's warehouse.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.streaming.checkpointLocation", None)
+    )
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = warehouse.rstrip("/") + "/_paperlens_checkpoints"
     return root
 
 
@@ -56,3 +62,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder name under the checkpoint folder for one run of a job."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def cut_lineage(df):
+    """Materialise a reused intermediate and cut its lineage.
+
+    With a checkpoint folder the rows are written there (``DataFrame.checkpoint``), so a lost
+    executor never forces the whole plan to rerun; without one they are persisted in memory and on
+    disk, and lost blocks are recomputed from the plan.
+    """
+    from pyspark import StorageLevel
+
+    spark = df.sparkSession
+    if spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    return out
