@@ -7,8 +7,8 @@ The top right singular vectors are found by block subspace iteration, all corpor
 * Centring is implicit: ``C = A - 1 mu^T`` is never formed. ``C V = A V - 1 (mu^T V)``, and because
   the centred ``Y`` sums to zero over a corpus, ``C^T Y = A^T Y``. Sparse entries stay sparse.
 * Orthonormalisation needs only the b x b Gram matrix of each corpus, which is the only thing that
-  reaches the driver (b*b numbers per corpus); the basis itself stays distributed and is
-  checkpointed each round when a checkpoint folder is set.
+  reaches the driver (b*b numbers per corpus); the basis itself stays distributed and is cut
+  from its lineage every round (checkpointed into the shared folder when one is set).
 
 After convergence a Rayleigh-Ritz step rotates the block onto the singular directions. Each
 direction is signed so its entry of largest magnitude is positive (ties: smaller bucket).
@@ -129,18 +129,19 @@ def project_2d(vectors: DataFrame, center: bool = False, block: int = BLOCK,
 
     previous = None
     for _ in range(max_rounds):
-        yc, means = _centre(_apply(entries, basis, b), m, b, center)
+        yc, _ = _centre(_apply(entries, basis, b), m, b, center)
         z = yc.join(entries, ["corpus", "doc_id"]).groupBy("corpus", "bucket").agg(
             *[F.sum(F.col("value") * F.col(f"y{i}")).alias(f"z{i}") for i in range(b)]
         )
         z = z.persist(StorageLevel.MEMORY_AND_DISK)
         gram = _gram(z, "z", b)
         w = {c: _orthonormaliser(g) for c, g in gram.items()}
+        # The new basis is written out each round, so plans never grow with the round count.
         new_basis = _cut(_mix(z, w, "z", "v", b, b))
         basis.unpersist()
         z.unpersist()
         basis = new_basis
-        vals = {c: np.sort(np.linalg.eigvalsh(g))[::-1][:3] for c, g in gram.items()}
+        vals = {c: np.sort(np.linalg.eigvalsh(g))[::-1][:2] for c, g in gram.items()}
         if previous is not None and all(
             c in previous and np.allclose(v, previous[c], rtol=tol, atol=0) for c, v in vals.items()
         ):
