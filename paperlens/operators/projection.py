@@ -1,194 +1,225 @@
 """Rank-2 projection of each corpus's sparse document vectors (uncentred SVD or centred PCA).
 
-The top right singular vectors are found by block subspace iteration, all corpora at once:
-
-* ``Y = C V`` is a join of the document entries with ``V`` on ``(corpus, bucket)`` and a sum per
-  document; ``Z = C^T Y`` is a join on ``(corpus, doc_id)`` and a sum per bucket.
-* Centring is implicit: ``C = A - 1 mu^T`` is never formed. ``C V = A V - 1 (mu^T V)``, and because
-  the centred ``Y`` sums to zero over a corpus, ``C^T Y = A^T Y``. Sparse entries stay sparse.
-* Orthonormalisation needs only the b x b Gram matrix of each corpus, which is the only thing that
-  reaches the driver (b*b numbers per corpus); the basis itself stays distributed and is cut
-  from its lineage every round (checkpointed into the shared folder when one is set).
-
-After convergence a Rayleigh-Ritz step rotates the block onto the singular directions. Each
-direction is signed so its entry of largest magnitude is positive (ties: smaller bucket).
+The top right singular vectors of each corpus's matrix ``A`` (documents x used buckets) come from
+block subspace iteration with a Rayleigh-Ritz step, all corpora of a batch at once:
+
+* A round is one distributed pass over the vectors. Every task multiplies its own documents by the
+  current block and folds them back, ``Z_p = A_p^T (A_p V)``, with numpy over Arrow batches
+  (``mapInPandas``); Spark sums the partial ``Z_p`` per ``(corpus, bucket)`` with a map-side partial
+  aggregation and one shuffle. No task ever holds more than its own documents.
+* The block is indexed by the buckets a corpus uses, so it has at most 2^18 rows per corpus however
+  many documents there are. It is the only thing the driver holds (like the centres of an MLlib
+  k-means model) and is shipped to the tasks as a broadcast variable. Corpora are processed in
+  batches whose blocks together stay under ``max_block_bytes``.
+* Centring is implicit: with ``mu`` the corpus's mean vector over its ``m`` documents (zero vectors
+  included), ``C^T C V = A^T A V - m mu (mu^T V)``, so the sparse entries stay sparse.
+* Each round the driver takes the Ritz pairs of the block and stops a corpus once the residuals of
+  its two leading Ritz vectors fall below ``tol`` times the largest Ritz value; otherwise the block
+  is re-orthonormalised and the next pass runs.
+
+Each direction is signed so its entry of largest magnitude is positive (ties: smaller bucket).
+Directions beyond the matrix's rank give 0. A last map-only pass computes ``X1, X2`` per document.
 """
 
 from __future__ import annotations
 
+import sys
+import zlib
+from functools import partial
+
 import numpy as np
-from pyspark import StorageLevel
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperlens.operators.clustering import vector_entries
 from paperlens.session import cut_lineage
 
-BLOCK = 16
-MAX_ROUNDS = 40
-TOL = 1e-12
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    return cut_lineage(df)
-
-
-def _cols(prefix: str, b: int) -> list[str]:
-    return [f"{prefix}{i}" for i in range(b)]
-
-
-def _apply(entries: DataFrame, basis: DataFrame, b: int) -> DataFrame:
-    """``corpus, doc_id, y0..``: rows of A times the basis (documents with entries only)."""
-    joined = entries.join(basis, ["corpus", "bucket"])
-    return joined.groupBy("corpus", "doc_id").agg(
-        *[F.sum(F.col("value") * F.col(f"v{i}")).alias(f"y{i}") for i in range(b)]
-    )
-
-
-def _centre(y: DataFrame, m: DataFrame, b: int, center: bool) -> tuple[DataFrame, DataFrame]:
-    """Subtract the corpus mean of each column (mean over all m documents, zero rows included).
-    Returns the centred rows and ``corpus, mu0..`` (zeros when not centring)."""
-    means = y.groupBy("corpus").agg(*[F.sum(f"y{i}").alias(f"s{i}") for i in range(b)]).join(
-        m, "corpus"
-    )
-    means = means.select(
-        "corpus", "m",
-        *[(F.col(f"s{i}") / F.col("m") if center else F.lit(0.0)).alias(f"mu{i}") for i in range(b)],
-    )
-    yc = y.join(means, "corpus").select(
-        "corpus", "doc_id", *[(F.col(f"y{i}") - F.col(f"mu{i}")).alias(f"y{i}") for i in range(b)]
-    )
-    return yc, means
-
-
-def _gram(df: DataFrame, prefix: str, b: int, extra: DataFrame | None = None) -> dict:
-    """Per corpus b x b Gram matrix of the ``prefix`` columns, as numpy arrays."""
-    pairs = [(i, j) for i in range(b) for j in range(i, b)]
-    g = df.groupBy("corpus").agg(
-        *[F.sum(F.col(f"{prefix}{i}") * F.col(f"{prefix}{j}")).alias(f"g{i}_{j}") for i, j in pairs]
-    )
-    out = {}
-    for r in g.collect():
-        mat = np.zeros((b, b))
-        for i, j in pairs:
-            mat[i, j] = mat[j, i] = r[f"g{i}_{j}"] or 0.0
-        out[r["corpus"]] = mat
-    if extra is not None:
-        for r in extra.collect():
-            mu = np.array([r[f"mu{i}"] for i in range(b)])
-            zero_rows = r["m"] - r["n_rows"]
-            if r["corpus"] in out and zero_rows > 0:
-                out[r["corpus"]] += zero_rows * np.outer(mu, mu)
+BLOCK = 32
+MAX_ROUNDS = 300
+TOL = 1e-10
+MAX_BLOCK_BYTES = 256 << 20
+RANK_EPS = 1e-12
+
+
+def _unpack(grp):
+    """Concatenated bucket indices and values of a group of vector rows, with row lengths."""
+    lens = np.fromiter((len(x) for x in grp["indices"]), dtype=np.int64, count=len(grp))
+    if lens.sum() == 0:
+        return lens, np.zeros(0, np.int64), np.zeros(0)
+    idx = np.concatenate([np.asarray(x, dtype=np.int64) for x in grp["indices"]])
+    vals = np.concatenate([np.asarray(x, dtype=np.float64) for x in grp["values"]])
+    return lens, idx, vals
+
+
+def _fold(batches, model, width):
+    """Partial ``A_p^T (A_p V)`` of the documents in each Arrow batch, per (corpus, bucket row)."""
+    blocks = model.value
+    cols = [f"z{i}" for i in range(width)]
+    import pandas as pd
+
+    for pdf in batches:
+        parts = []
+        for corpus, grp in pdf.groupby("corpus", sort=False):
+            if corpus not in blocks:
+                continue
+            buckets, v = blocks[corpus]
+            lens, idx, vals = _unpack(grp)
+            if len(idx) == 0:
+                continue
+            rows = np.searchsorted(buckets, idx)
+            contrib = v[rows] * vals[:, None]
+            starts = np.concatenate([[0], np.cumsum(lens)[:-1]])[lens > 0]
+            y = np.add.reduceat(contrib, starts, axis=0)
+            back = np.repeat(y, lens[lens > 0], axis=0) * vals[:, None]
+            order = np.argsort(rows, kind="stable")
+            sorted_rows = rows[order]
+            first = np.flatnonzero(np.r_[True, sorted_rows[1:] != sorted_rows[:-1]])
+            z = np.add.reduceat(back[order], first, axis=0)
+            out = np.zeros((len(first), width))
+            out[:, : z.shape[1]] = z
+            part = pd.DataFrame(out, columns=cols)
+            part.insert(0, "j", sorted_rows[first].astype(np.int32))
+            part.insert(0, "corpus", corpus)
+            parts.append(part)
+        if parts:
+            yield pd.concat(parts, ignore_index=True)
+
+
+def _coordinates(batches, model):
+    """``X1, X2`` of every document: its row times the two directions, minus the centring offset."""
+    blocks = model.value
+    import pandas as pd
+
+    for pdf in batches:
+        parts = []
+        for corpus, grp in pdf.groupby("corpus", sort=False):
+            x = np.zeros((len(grp), 2))
+            if corpus in blocks:
+                buckets, d, offset = blocks[corpus]
+                lens, idx, vals = _unpack(grp)
+                nz = lens > 0
+                if len(idx):
+                    contrib = d[np.searchsorted(buckets, idx)] * vals[:, None]
+                    starts = np.concatenate([[0], np.cumsum(lens)[:-1]])[nz]
+                    x[nz] = np.add.reduceat(contrib, starts, axis=0)
+                x -= offset
+            parts.append(pd.DataFrame({"corpus": corpus, "doc_id": grp["doc_id"].to_numpy(),
+                                       "X1": x[:, 0], "X2": x[:, 1]}))
+        if parts:
+            yield pd.concat(parts, ignore_index=True)
+
+
+# Tasks run the two functions above from their pickled code, so executors need numpy and pandas but
+# not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _batches(sizes: dict[str, int], width: int, budget: int) -> list[list[str]]:
+    """Group corpora so the blocks of a group (rows x width doubles) fit in ``budget`` bytes."""
+    out, cur, used = [], [], 0
+    for corpus in sorted(sizes):
+        need = max(1, sizes[corpus]) * width * 8
+        if cur and used + need > budget:
+            out.append(cur)
+            cur, used = [], 0
+        cur.append(corpus)
+        used += need
+    if cur:
+        out.append(cur)
     return out
 
 
-def _mix(df: DataFrame, coeffs: dict, src: str, dst: str, b_in: int, b_out: int) -> DataFrame:
-    """``dst_j = sum_i src_i * coeffs[corpus][i, j]`` with the small per-corpus matrices joined
-    in as literal columns (one row per corpus)."""
-    spark = df.sparkSession
-    rows = [(c, [float(x) for x in mat.reshape(-1)]) for c, mat in coeffs.items()]
-    mats = spark.createDataFrame(rows, "corpus string, _w array<double>")
-    joined = df.join(F.broadcast(mats), "corpus")
-    keep = [c for c in df.columns if not c.startswith(src)]
-    return joined.select(
-        *keep,
-        *[
-            sum(F.col(f"{src}{i}") * F.col("_w")[i * b_out + j] for i in range(b_in)).alias(f"{dst}{j}")
-            for j in range(b_out)
-        ],
-    )
+def _ritz(v: np.ndarray, z: np.ndarray):
+    """Ritz values (descending) and vectors of the block ``v`` given ``z = M v``."""
+    h = v.T @ z
+    vals, vecs = np.linalg.eigh((h + h.T) / 2.0)
+    order = np.argsort(vals)[::-1]
+    return vals[order], vecs[:, order]
 
 
-def _orthonormaliser(gram: np.ndarray, eps: float = 1e-12) -> np.ndarray:
-    """W such that (Z W)^T (Z W) = I on Z's column space; dependent directions give zero columns."""
-    vals, vecs = np.linalg.eigh(gram)
-    order = np.argsort(vals)[::-1]
-    vals, vecs = vals[order], vecs[:, order]
+def _directions(v: np.ndarray, z: np.ndarray) -> np.ndarray:
+    """The two leading Ritz vectors, signed, with directions beyond the rank set to zero."""
+    vals, vecs = _ritz(v, z)
+    d = np.zeros((v.shape[0], 2))
     top = vals[0] if len(vals) and vals[0] > 0 else 0.0
-    w = np.zeros_like(gram)
-    for j, lam in enumerate(vals):
-        if top > 0 and lam > eps * top:
-            w[:, j] = vecs[:, j] / np.sqrt(lam)
-    return w
+    for j in range(min(2, len(vals))):
+        if top > 0 and vals[j] > RANK_EPS * top:
+            col = v @ vecs[:, j]
+            p = int(np.argmax(np.abs(col)))
+            d[:, j] = col if col[p] > 0 else -col
+    return d
 
 
 def project_2d(vectors: DataFrame, center: bool = False, block: int = BLOCK,
-               max_rounds: int = MAX_ROUNDS, tol: float = TOL) -> DataFrame:
+               max_rounds: int = MAX_ROUNDS, tol: float = TOL,
+               max_block_bytes: int = MAX_BLOCK_BYTES) -> DataFrame:
     """``corpus, doc_id, X1, X2`` for every document of ``vectors`` (zero vectors included)."""
-    b = block
-    entries = _cut(vector_entries(vectors).where(F.col("value") != 0))
-    docs = vectors.select("corpus", "doc_id")
-    m = docs.groupBy("corpus").agg(F.count(F.lit(1)).alias("m"))
-    used = entries.select("corpus", "bucket").distinct()
-    seeds = [
-        ((F.pmod(F.xxhash64("corpus", "bucket", F.lit(i)), F.lit(1 << 30)) / float(1 << 30))
-         - 0.5).alias(f"v{i}")
-        for i in range(b)
-    ]
-    basis = _cut(used.select("corpus", "bucket", *seeds))
-
-    previous = None
-    for _ in range(max_rounds):
-        yc, _ = _centre(_apply(entries, basis, b), m, b, center)
-        z = yc.join(entries, ["corpus", "doc_id"]).groupBy("corpus", "bucket").agg(
-            *[F.sum(F.col("value") * F.col(f"y{i}")).alias(f"z{i}") for i in range(b)]
-        )
-        z = z.persist(StorageLevel.MEMORY_AND_DISK)
-        gram = _gram(z, "z", b)
-        w = {c: _orthonormaliser(g) for c, g in gram.items()}
-        # The new basis is written out each round, so plans never grow with the round count.
-        new_basis = _cut(_mix(z, w, "z", "v", b, b))
-        basis.unpersist()
-        z.unpersist()
-        basis = new_basis
-        vals = {c: np.sort(np.linalg.eigvalsh(g))[::-1][:2] for c, g in gram.items()}
-        if previous is not None and all(
-            c in previous and np.allclose(v, previous[c], rtol=tol, atol=0) for c, v in vals.items()
-        ):
-            break
-        previous = vals
-
-    # Rayleigh-Ritz: rotate the orthonormal block onto the eigenvectors of V^T C^T C V.
-    y, means = _centre(_apply(entries, basis, b), m, b, center)
-    y = _cut(y)
-    counts = y.groupBy("corpus").agg(F.count(F.lit(1)).alias("n_rows"))
-    gram = _gram(y, "y", b, extra=means.join(counts, "corpus"))
-    rot = {}
-    for c, g in gram.items():
-        vals, vecs = np.linalg.eigh(g)
-        order = np.argsort(vals)[::-1]
-        vals, vecs = vals[order], vecs[:, order]
-        top = vals[0] if vals[0] > 0 else 0.0
-        r = np.zeros((b, 2))
-        for j in range(2):
-            if top > 0 and vals[j] > 1e-12 * top:
-                r[:, j] = vecs[:, j]
-        rot[c] = r
-    # Sign of each direction: its entry of largest magnitude (ties: smaller bucket) is positive.
-    directions = _mix(basis, rot, "v", "d", b, 2)
-    signs_rows = directions.groupBy("corpus").agg(
-        *[
-            F.max_by(F.col(f"d{j}"), F.struct(F.abs(F.col(f"d{j}")), -F.col("bucket"))).alias(
-                f"p{j}")
-            for j in range(2)
-        ]
-    ).collect()
-    for r in signs_rows:
-        for j in range(2):
-            if (r[f"p{j}"] or 0.0) < 0:
-                rot[r["corpus"]][:, j] *= -1.0
-    coords = _mix(y, rot, "y", "x", b, 2)
-    zero_rows = _mix(means.select("corpus", *[F.col(f"mu{i}") * -1.0 for i in range(b)])
-                     .toDF("corpus", *_cols("y", b)), rot, "y", "x", b, 2)
-    out = (
-        docs.join(coords.select("corpus", "doc_id", "x0", "x1"), ["corpus", "doc_id"], "left")
-        .join(zero_rows.select("corpus", F.col("x0").alias("z0"), F.col("x1").alias("z1")),
-              "corpus", "left")
-        .select(
-            "corpus",
-            "doc_id",
-            F.coalesce("x0", "z0", F.lit(0.0)).alias("X1"),
-            F.coalesce("x1", "z1", F.lit(0.0)).alias("X2"),
-        )
+    spark = vectors.sparkSession
+    sc = spark.sparkContext
+    vecs = cut_lineage(vectors.select("corpus", "doc_id", "indices", "values"))
+    # Per corpus and used bucket: the column sum (for the mean); per corpus: document count.
+    col_sums = cut_lineage(
+        vector_entries(vecs).where(F.col("value") != 0)
+        .groupBy("corpus", "bucket").agg(F.sum("value").alias("s"))
+    )
+    m = {r["corpus"]: r["m"] for r in vecs.groupBy("corpus").agg(F.count(F.lit(1)).alias("m"))
+         .collect()}
+    sizes = {c: 0 for c in m}
+    sizes.update({r["corpus"]: r["n"] for r in col_sums.groupBy("corpus")
+                  .agg(F.count(F.lit(1)).alias("n")).collect()})
+
+    fold_schema = "corpus string, j int, " + ", ".join(f"z{i} double" for i in range(block))
+    final = {}
+    for batch in _batches(sizes, block, max_block_bytes):
+        stats = col_sums.where(F.col("corpus").isin(batch)).toPandas()
+        state = {}
+        for corpus in batch:
+            rows = stats[stats["corpus"] == corpus].sort_values("bucket")
+            buckets = rows["bucket"].to_numpy(np.int64)
+            n = len(buckets)
+            if n == 0:
+                continue
+            mu = rows["s"].to_numpy(np.float64) / m[corpus] if center else None
+            rng = np.random.default_rng(zlib.crc32(corpus.encode("utf-8")))
+            v = np.linalg.qr(rng.standard_normal((n, min(block, n))))[0]
+            state[corpus] = {"buckets": buckets, "mu": mu, "v": v, "z": None, "zv": None}
+        active = sorted(state)
+        for _ in range(max_rounds):
+            if not active:
+                break
+            model = sc.broadcast({c: (state[c]["buckets"], state[c]["v"]) for c in active})
+            part = vecs.where(F.col("corpus").isin(active)).mapInPandas(
+                partial(_fold, model=model, width=block), fold_schema)
+            total = part.groupBy("corpus", "j").agg(
+                *[F.sum(f"z{i}").alias(f"z{i}") for i in range(block)]).toPandas()
+            model.destroy()
+            still = []
+            for corpus in active:
+                s = state[corpus]
+                v = s["v"]
+                rows = total[total["corpus"] == corpus]
+                z = np.zeros_like(v)
+                z[rows["j"].to_numpy(np.int64)] = rows[[f"z{i}" for i in range(v.shape[1])]].to_numpy()
+                if s["mu"] is not None:
+                    z -= m[corpus] * np.outer(s["mu"], s["mu"] @ v)
+                s["z"], s["zv"] = z, v
+                vals, vecs_ = _ritz(v, z)
+                top = vals[0]
+                lead = vecs_[:, : min(2, len(vals))]
+                resid = np.linalg.norm(z @ lead - (v @ lead) * vals[: lead.shape[1]], axis=0)
+                if top <= 0 or np.all(resid <= tol * top):
+                    continue
+                s["v"] = np.linalg.qr(z)[0]
+                still.append(corpus)
+            active = still
+        for corpus, s in state.items():
+            d = _directions(s["zv"], s["z"])
+            offset = s["mu"] @ d if s["mu"] is not None else np.zeros(2)
+            final[corpus] = (s["buckets"], d, offset)
+
+    model = sc.broadcast(final)
+    return vecs.mapInPandas(
+        partial(_coordinates, model=model),
+        "corpus string, doc_id string, X1 double, X2 double",
     )
-    return out

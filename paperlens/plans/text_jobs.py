@@ -39,7 +39,7 @@ def corpus_abstracts(spark: SparkSession, data_dir: str, out: str | None = None)
     """
     docs = corpus_docs(spark, data_dir)
     if out:
-        (docs.repartition("corpus").write.mode("overwrite").partitionBy("corpus")
+        (docs.hint("rebalance", "corpus").write.mode("overwrite").partitionBy("corpus")
          .json(out))
     return docs
 

@@ -28,10 +28,12 @@ def export_by_category(tagged: DataFrame, path: str, category_col: str = "catego
     """Write whole records to one JSON Lines folder per category (``<path>/category=<tag>``).
 
     ``tagged`` has one row per (record, category); a record with several categories lands in each
-    folder. Rows are clustered by category first so each task writes few files.
+    folder. Rows are rebalanced by category first so each task writes few files; adaptive
+    execution splits a category too large for one task (one tag may carry a third of all
+    records), so no category is funnelled through a single task.
     """
     (
-        tagged.repartition(category_col)
+        tagged.hint("rebalance", category_col)
         .write.mode("overwrite")
         .partitionBy(category_col)
         .option("ignoreNullFields", "false")
@@ -43,7 +45,7 @@ def write_predictions(predictions: DataFrame, path: str) -> None:
     """Keyword predictions as JSON Lines, one folder per corpus: keywords, scores, cluster."""
     (
         predictions.select("corpus", "keywords", "scores", "cluster")
-        .repartition("corpus")
+        .hint("rebalance", "corpus")
         .write.mode("overwrite")
         .partitionBy("corpus")
         .json(path)
@@ -54,7 +56,7 @@ def write_projection(points: DataFrame, path: str) -> None:
     """2-D projection as CSV with header ``X1,X2,Cluster``, one folder per corpus."""
     (
         points.select("corpus", "X1", "X2", F.col("cluster").alias("Cluster"))
-        .repartition("corpus")
+        .hint("rebalance", "corpus")
         .write.mode("overwrite")
         .partitionBy("corpus")
         .option("header", "true")
