@@ -4,10 +4,12 @@ k sweep, the choice of k and the per-document keyword lists.
 Vectors are the sparse ``corpus, doc_id, size, indices, values`` rows of
 ``paperlens.operators.text.document_vectors``.
 
-* Assignment and cost against a table of centres are joins on ``(corpus, bucket)``: each document
-  entry meets at most one entry of each centre, so the fan-out is bounded by k. Squared distances
-  are summed in bucket order, which makes the distance of a document to an identical centre
-  exactly 0.
+* Assignment and cost against a table of centres first measure the centres: when their dense
+  form (k x buckets the centres use, per corpus) fits the broadcast budget, they are broadcast and
+  every task scores its own documents against them in numpy, with no shuffle of the documents.
+  Beyond the budget the same result comes from joins on ``(corpus, bucket)``: each document entry
+  meets at most one entry of each centre, so the fan-out is bounded by k. Either way a document
+  identical to a centre is at distance exactly 0.
 * Fits use MLlib's distributed ``KMeans``, one model per corpus and k. Before fitting, the buckets a
   corpus uses are renumbered densely; squared Euclidean distances do not change, but the dense
   centres shrink from 2^18 coordinates to the corpus's own vocabulary. Fits of different corpora
@@ -18,13 +20,21 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paperlens.operators.kernels import nearest_rows
 from paperlens.operators.text import to_ml_vectors
 
+# Largest dense centre table (all corpora, 8 bytes per coordinate) shipped to every task.
+MAX_BROADCAST_CENTRE_BYTES = 256 << 20
+# Rows per partition of a corpus's cached k-means input.
+ROWS_PER_FIT_TASK = 50_000
+
 
 def _sq_norm(values: str = "values"):
     return F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v * v)
@@ -49,13 +59,48 @@ def stand_in_centres(vectors: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-def nearest_centres(vectors: DataFrame, centres: DataFrame) -> DataFrame:
+def nearest_centres(vectors: DataFrame, centres: DataFrame,
+                    max_broadcast_bytes: int = MAX_BROADCAST_CENTRE_BYTES) -> DataFrame:
     """``corpus, doc_id, cluster, distance_sq``: every document's nearest centre of its corpus.
 
     Equal distances go to the smaller cluster index. Documents of corpora without centres are
-    dropped. Per document only the centres sharing a bucket need a join; all others are at
-    ``|x|^2 + |c|^2``, taken from the per-corpus list of centre norms (k entries per corpus).
+    dropped. The centres are broadcast when their measured dense size is within
+    ``max_broadcast_bytes``; otherwise they are joined.
     """
+    shape = vector_entries(centres, key="cluster").groupBy("corpus").agg(
+        F.count_distinct("bucket").alias("n"), F.count_distinct("cluster").alias("k"))
+    dense_bytes = shape.select(F.sum(F.col("n") * F.col("k") * 8)).first()[0] or 0
+    if dense_bytes <= max_broadcast_bytes:
+        return _nearest_broadcast(vectors, centres)
+    return _nearest_joined(vectors, centres)
+
+
+def _nearest_broadcast(vectors: DataFrame, centres: DataFrame) -> DataFrame:
+    """Score each task's documents against broadcast dense centres (size checked by the caller)."""
+    model = {}
+    rows = centres.select("corpus", "cluster", "indices", "values").collect()
+    for corpus in sorted({r["corpus"] for r in rows}):
+        mine = sorted((r for r in rows if r["corpus"] == corpus), key=lambda r: r["cluster"])
+        buckets = np.unique(np.concatenate(
+            [np.asarray(r["indices"], np.int64) for r in mine] + [np.zeros(0, np.int64)]))
+        cmat = np.zeros((len(mine), len(buckets)))
+        for i, r in enumerate(mine):
+            cmat[i, np.searchsorted(buckets, np.asarray(r["indices"], np.int64))] = r["values"]
+        c2 = np.array([sum(v * v for v in r["values"]) for r in mine], dtype=np.float64)
+        support = (cmat != 0).sum(axis=1)
+        ids = np.array([r["cluster"] for r in mine], dtype=np.int64)
+        model[corpus] = (buckets, cmat, c2, support, ids)
+    shipped = vectors.sparkSession.sparkContext.broadcast(model)
+    return vectors.select("corpus", "doc_id", "indices", "values").mapInPandas(
+        partial(nearest_rows, model=shipped),
+        "corpus string, doc_id string, cluster int, distance_sq double",
+    )
+
+
+def _nearest_joined(vectors: DataFrame, centres: DataFrame) -> DataFrame:
+    """The join form: per document only the centres sharing a bucket are joined; all others are
+    at ``|x|^2 + |c|^2``, taken from the per-corpus list of centre norms (k entries per corpus).
+    Squared distances are summed in bucket order, so an identical centre is at exactly 0."""
     docs = vectors.select("corpus", "doc_id", _sq_norm().alias("x2"))
     cnorm = centres.select("corpus", "cluster", _sq_norm().alias("c2"))
     per_corpus = cnorm.groupBy("corpus").agg(
@@ -160,51 +205,88 @@ def compact_vectors(vectors: DataFrame, partitions: int | None = None) -> DataFr
 
 def distinct_vector_counts(compact: DataFrame) -> dict[str, int]:
     """Number of distinct vectors per corpus (one small row per corpus reaches the driver)."""
+    return {c: d for c, (_, d) in corpus_sizes(compact).items()}
+
+
+def corpus_sizes(compact: DataFrame) -> dict[str, tuple[int, int]]:
+    """``{corpus: (rows, distinct vectors)}`` in one aggregation (one row per corpus)."""
     rows = (
-        compact.select("corpus", "indices", "values").distinct()
-        .groupBy("corpus").count().collect()
+        compact.groupBy("corpus", "indices", "values").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("corpus").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct"))
+        .collect()
     )
-    return {r["corpus"]: r["count"] for r in rows}
+    return {r["corpus"]: (int(r["rows"]), int(r["distinct"])) for r in rows}
+
+
+def _kmeans(k: int, seed: int, max_iter: int, tol: float):
+    from pyspark.ml.clustering import KMeans
+
+    return KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
+                  predictionCol="cluster")
 
 
 def fit_kmeans(compact: DataFrame, corpus: str, k: int, seed: int = 1, max_iter: int = 20,
                tol: float = 1e-4):
     """Fit MLlib k-means (Euclidean, k-means|| initialisation) on one corpus's vectors."""
-    from pyspark.ml.clustering import KMeans
+    return _kmeans(k, seed, max_iter, tol).fit(
+        compact.where(F.col("corpus") == corpus).select("features"))
+
 
-    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
-                predictionCol="cluster")
-    return km.fit(compact.where(F.col("corpus") == corpus).select("features"))
+def fit_inputs(compact: DataFrame, rows: dict[str, int], parallelism: int = 16) -> dict:
+    """Per corpus: its ``features`` cached on their own, in about ``ROWS_PER_FIT_TASK`` rows per
+    partition, so that the many small jobs of its fits touch only that corpus's blocks."""
+
+    def build(corpus):
+        parts = max(1, -(-rows[corpus] // ROWS_PER_FIT_TASK))
+        df = persist(compact.where(F.col("corpus") == corpus).select("features")
+                     .repartition(parts))
+        df.count()
+        return corpus, df
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return dict(pool.map(build, sorted(rows)))
 
 
 def fit_many(compact: DataFrame, jobs: Iterable[tuple[str, int]], seed: int = 1,
-             max_iter: int = 20, tol: float = 1e-4, parallelism: int = 8) -> dict:
+             max_iter: int = 20, tol: float = 1e-4, parallelism: int = 16,
+             rows: dict[str, int] | None = None) -> dict:
     """Fit one model per ``(corpus, k)`` job, ``parallelism`` fits at a time.
 
-    Returns ``{(corpus, k): model}``. Each fit is a distributed job over its corpus's rows; the
-    pool only overlaps the small per-iteration jobs of different fits.
+    Returns ``{(corpus, k): model}``. Each fit is a distributed job over its corpus's cached rows;
+    the pool only overlaps the small per-iteration jobs of different fits.
     """
     jobs = list(jobs)
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        models = pool.map(lambda j: fit_kmeans(compact, j[0], j[1], seed, max_iter, tol), jobs)
-        return dict(zip(jobs, models))
+    if not jobs:
+        return {}
+    if rows is None:
+        rows = {c: n for c, (n, _) in corpus_sizes(compact).items()}
+    inputs = fit_inputs(compact, {c: rows.get(c, 0) for c, _ in jobs}, parallelism)
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            models = pool.map(
+                lambda j: _kmeans(j[1], seed, max_iter, tol).fit(inputs[j[0]]), jobs)
+            return dict(zip(jobs, models))
+    finally:
+        for df in inputs.values():
+            df.unpersist()
 
 
 def sweep_k(compact: DataFrame, corpora: Sequence[str], ks: Iterable[int] = range(2, 21),
-            seed: int = 1, max_iter: int = 20, tol: float = 1e-4, parallelism: int = 8):
+            seed: int = 1, max_iter: int = 20, tol: float = 1e-4, parallelism: int = 16):
     """Fit every k for every corpus and report ``corpus, k, wssse`` rows (a Python list).
 
     k is capped at the corpus's number of distinct vectors; an empty corpus is skipped. The cost
     is the fitted model's training cost.
     """
-    distinct = distinct_vector_counts(compact)
+    sizes = corpus_sizes(compact)
     jobs = []
     for corpus in corpora:
-        cap = distinct.get(corpus, 0)
+        cap = sizes.get(corpus, (0, 0))[1]
         for k in sorted({min(k, cap) for k in ks if cap > 0}):
             if k >= 1:
                 jobs.append((corpus, k))
-    models = fit_many(compact, jobs, seed, max_iter, tol, parallelism)
+    models = fit_many(compact, jobs, seed, max_iter, tol, parallelism,
+                      rows={c: n for c, (n, _) in sizes.items()})
     return [(c, k, float(m.summary.trainingCost)) for (c, k), m in models.items()]
 
 

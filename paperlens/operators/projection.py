@@ -23,16 +23,15 @@ Directions beyond the matrix's rank give 0. A last map-only pass computes ``X1,
 
 from __future__ import annotations
 
-import sys
 import zlib
 from functools import partial
 
 import numpy as np
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperlens.operators.clustering import vector_entries
+from paperlens.operators.kernels import fold_block, project_rows
 from paperlens.session import cut_lineage
 
 BLOCK = 32
@@ -42,79 +41,6 @@ MAX_BLOCK_BYTES = 256 << 20
 RANK_EPS = 1e-12
 
 
-def _unpack(grp):
-    """Concatenated bucket indices and values of a group of vector rows, with row lengths."""
-    lens = np.fromiter((len(x) for x in grp["indices"]), dtype=np.int64, count=len(grp))
-    if lens.sum() == 0:
-        return lens, np.zeros(0, np.int64), np.zeros(0)
-    idx = np.concatenate([np.asarray(x, dtype=np.int64) for x in grp["indices"]])
-    vals = np.concatenate([np.asarray(x, dtype=np.float64) for x in grp["values"]])
-    return lens, idx, vals
-
-
-def _fold(batches, model, width):
-    """Partial ``A_p^T (A_p V)`` of the documents in each Arrow batch, per (corpus, bucket row)."""
-    blocks = model.value
-    cols = [f"z{i}" for i in range(width)]
-    import pandas as pd
-
-    for pdf in batches:
-        parts = []
-        for corpus, grp in pdf.groupby("corpus", sort=False):
-            if corpus not in blocks:
-                continue
-            buckets, v = blocks[corpus]
-            lens, idx, vals = _unpack(grp)
-            if len(idx) == 0:
-                continue
-            rows = np.searchsorted(buckets, idx)
-            contrib = v[rows] * vals[:, None]
-            starts = np.concatenate([[0], np.cumsum(lens)[:-1]])[lens > 0]
-            y = np.add.reduceat(contrib, starts, axis=0)
-            back = np.repeat(y, lens[lens > 0], axis=0) * vals[:, None]
-            order = np.argsort(rows, kind="stable")
-            sorted_rows = rows[order]
-            first = np.flatnonzero(np.r_[True, sorted_rows[1:] != sorted_rows[:-1]])
-            z = np.add.reduceat(back[order], first, axis=0)
-            out = np.zeros((len(first), width))
-            out[:, : z.shape[1]] = z
-            part = pd.DataFrame(out, columns=cols)
-            part.insert(0, "j", sorted_rows[first].astype(np.int32))
-            part.insert(0, "corpus", corpus)
-            parts.append(part)
-        if parts:
-            yield pd.concat(parts, ignore_index=True)
-
-
-def _coordinates(batches, model):
-    """``X1, X2`` of every document: its row times the two directions, minus the centring offset."""
-    blocks = model.value
-    import pandas as pd
-
-    for pdf in batches:
-        parts = []
-        for corpus, grp in pdf.groupby("corpus", sort=False):
-            x = np.zeros((len(grp), 2))
-            if corpus in blocks:
-                buckets, d, offset = blocks[corpus]
-                lens, idx, vals = _unpack(grp)
-                nz = lens > 0
-                if len(idx):
-                    contrib = d[np.searchsorted(buckets, idx)] * vals[:, None]
-                    starts = np.concatenate([[0], np.cumsum(lens)[:-1]])[nz]
-                    x[nz] = np.add.reduceat(contrib, starts, axis=0)
-                x -= offset
-            parts.append(pd.DataFrame({"corpus": corpus, "doc_id": grp["doc_id"].to_numpy(),
-                                       "X1": x[:, 0], "X2": x[:, 1]}))
-        if parts:
-            yield pd.concat(parts, ignore_index=True)
-
-
-# Tasks run the two functions above from their pickled code, so executors need numpy and pandas but
-# not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 def _batches(sizes: dict[str, int], width: int, budget: int) -> list[list[str]]:
     """Group corpora so the blocks of a group (rows x width doubles) fit in ``budget`` bytes."""
     out, cur, used = [], [], 0
@@ -190,7 +116,7 @@ def project_2d(vectors: DataFrame, center: bool = False, block: int = BLOCK,
                 break
             model = sc.broadcast({c: (state[c]["buckets"], state[c]["v"]) for c in active})
             part = vecs.where(F.col("corpus").isin(active)).mapInPandas(
-                partial(_fold, model=model, width=block), fold_schema)
+                partial(fold_block, model=model, width=block), fold_schema)
             total = part.groupBy("corpus", "j").agg(
                 *[F.sum(f"z{i}").alias(f"z{i}") for i in range(block)]).toPandas()
             model.destroy()
@@ -220,6 +146,6 @@ def project_2d(vectors: DataFrame, center: bool = False, block: int = BLOCK,
 
     model = sc.broadcast(final)
     return vecs.mapInPandas(
-        partial(_coordinates, model=model),
+        partial(project_rows, model=model),
         "corpus string, doc_id string, X1 double, X2 double",
     )

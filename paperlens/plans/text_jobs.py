@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paperlens.operators import papers as P
 from paperlens.operators import text as X
+from paperlens.session import cut_lineage
 from paperlens.sources.tables import read_papers, read_table
 
 # Jobs whose result a DuckDB statement states exactly (see ``paperlens.plans.sql``).
@@ -62,9 +63,13 @@ def lemmatized_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.lemmatized_terms(corpus_docs(spark, data_dir), *_lexicon(spark, data_dir))
 
 
-def _tf(spark: SparkSession, data_dir: str):
+def _tf(spark: SparkSession, data_dir: str, reused: bool = False):
+    """Corpus documents and term frequencies. ``reused`` writes the frequencies once (to the
+    shared checkpoint folder) for plans that read them twice, for document frequencies and for
+    the weights, instead of tokenizing every abstract twice."""
     docs = corpus_docs(spark, data_dir)
-    return docs, X.term_frequencies(docs, *_lexicon(spark, data_dir))
+    tf = X.term_frequencies(docs, *_lexicon(spark, data_dir))
+    return docs, cut_lineage(tf) if reused else tf
 
 
 def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +90,7 @@ def term_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unnormalised TF-IDF of every term in every document."""
-    docs, tf = _tf(spark, data_dir)
+    docs, tf = _tf(spark, data_dir, reused=True)
     return X.tfidf(tf, X.inverse_document_frequency(tf, docs))
 
 
@@ -96,11 +101,11 @@ def bucket_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pruned_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the strongest TF-IDF terms (top 80% of positive scores, at least 0.05)."""
-    docs, tf = _tf(spark, data_dir)
+    docs, tf = _tf(spark, data_dir, reused=True)
     return X.pruned_weights(X.tfidf(tf, X.inverse_document_frequency(tf, docs)))
 
 
 def document_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """One pruned sparse TF-IDF vector over 2^18 buckets per document, empty ones included."""
     docs, tf = _tf(spark, data_dir)
-    return X.document_vectors(docs, X.hashed_term_frequencies(tf))
+    return X.document_vectors(docs, cut_lineage(X.hashed_term_frequencies(tf)))

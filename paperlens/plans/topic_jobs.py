@@ -51,11 +51,15 @@ class Features:
             read_table(spark, data_dir, "stop_words"),
         )
         self.vocabulary = X.bucket_vocabulary(tf)
-        self.vectors = X.document_vectors(self.docs, X.hashed_term_frequencies(tf))
+        self.hashed = X.hashed_term_frequencies(tf)
+        self.vectors = X.document_vectors(self.docs, self.hashed)
         self._compact = None
 
     def materialise(self) -> "Features":
-        self.vectors = _materialise(self.vectors)
+        """Write the hashed term frequencies and the vectors once: the frequencies feed both the
+        document frequencies and the weights, and every later step reads the vectors again."""
+        self.hashed = _materialise(self.hashed)
+        self.vectors = _materialise(X.document_vectors(self.docs, self.hashed))
         return self
 
     @property
@@ -74,7 +78,7 @@ def _curve(spark: SparkSession, rows) -> DataFrame:
 
 
 def run_sweep(feats: Features, ks: Iterable[int] = K_RANGE, max_iter: int = 20,
-              parallelism: int = 8, fraction: float = 0.5, seed: int = 1) -> DataFrame:
+              parallelism: int = 16, fraction: float = 0.5, seed: int = 1) -> DataFrame:
     """``corpus, k, wssse`` of k-means fits on each corpus's repeatable half sample."""
     sample = P.sample_documents(feats.compact, fraction, seed)
     sample = M.persist(sample)
@@ -84,12 +88,14 @@ def run_sweep(feats: Features, ks: Iterable[int] = K_RANGE, max_iter: int = 20,
     return _curve(feats.spark, rows)
 
 
-def fit_final(feats: Features, chosen: DataFrame, parallelism: int = 8) -> dict:
+def fit_final(feats: Features, chosen: DataFrame, parallelism: int = 16) -> dict:
     """One model per corpus with its chosen k (capped at its distinct vectors)."""
     ks = {r["corpus"]: r["k"] for r in chosen.collect()}
-    distinct = M.distinct_vector_counts(feats.compact)
+    sizes = M.corpus_sizes(feats.compact)
+    distinct = {c: d for c, (_, d) in sizes.items()}
     jobs = [(c, min(k, distinct.get(c, 0))) for c, k in ks.items() if distinct.get(c, 0) > 0]
-    models = M.fit_many(feats.compact, jobs, parallelism=parallelism)
+    models = M.fit_many(feats.compact, jobs, parallelism=parallelism,
+                        rows={c: n for c, (n, _) in sizes.items()})
     return {c: m for (c, _), m in models.items()}
 
 
@@ -98,35 +104,35 @@ def fit_final(feats: Features, chosen: DataFrame, parallelism: int = 8) -> dict:
 
 def nearest_centre_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's nearest centre, with the first 20 documents of the corpus as centres."""
-    vectors = Features(spark, data_dir).vectors
+    vectors = Features(spark, data_dir).materialise().vectors
     return M.nearest_centres(vectors, M.stand_in_centres(vectors, STAND_IN_K))
 
 
 def clustering_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within-cluster sum of squared errors against the first 20 documents of each corpus."""
-    vectors = Features(spark, data_dir).vectors
+    vectors = Features(spark, data_dir).materialise().vectors
     return M.clustering_cost(vectors, M.stand_in_centres(vectors, STAND_IN_K))
 
 
 def k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost of k-means for every k from 2 to 20 on each corpus's half sample, fitted
     concurrently."""
-    return run_sweep(Features(spark, data_dir))
+    return run_sweep(Features(spark, data_dir).materialise())
 
 
 def k_sweep_sequential(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same sweep one fit at a time, capped at 10 iterations."""
-    return run_sweep(Features(spark, data_dir), max_iter=10, parallelism=1)
+    return run_sweep(Features(spark, data_dir).materialise(), max_iter=10, parallelism=1)
 
 
 def k_choice(spark: SparkSession, data_dir: str, method: str = "min_cost") -> DataFrame:
     """Each corpus's number of clusters: lowest sweep cost (smallest k on ties) or the elbow."""
-    return M.choose_k(run_sweep(Features(spark, data_dir)), method)
+    return M.choose_k(run_sweep(Features(spark, data_dir).materialise()), method)
 
 
 def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the final model of every corpus and report ``corpus, k, cluster, n_docs``."""
-    feats = Features(spark, data_dir)
+    feats = Features(spark, data_dir).materialise()
     models = fit_final(feats, M.choose_k(run_sweep(feats)))
     assigned = M.assign_with_models(feats.compact, models)
     ks = spark.createDataFrame([(c, len(m.clusterCenters())) for c, m in models.items()],
@@ -136,31 +142,32 @@ def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _discover(spark: SparkSession, data_dir: str):
-    feats = Features(spark, data_dir)
+    feats = Features(spark, data_dir).materialise()
     models = fit_final(feats, M.choose_k(run_sweep(feats)))
     assigned = M.assign_with_models(feats.compact, models)
     return feats, assigned
 
 
-def document_keyword_lists(spark: SparkSession, data_dir: str, out: str | None = None
-                           ) -> DataFrame:
+def document_keyword_lists(spark: SparkSession, data_dir: str, out: str | None = None,
+                           one_file_per_corpus: bool = False) -> DataFrame:
     """The prediction records: each document's named keywords and scores, with its cluster.
-    With ``out`` they are written as JSON Lines, one folder per corpus."""
+    With ``out`` they are written as JSON Lines, one folder per corpus (a single part file each
+    with ``one_file_per_corpus``)."""
     feats, assigned = _discover(spark, data_dir)
     result = M.document_keywords(feats.vectors, feats.vocabulary, assigned)
     if out:
-        write_predictions(result, out)
+        write_predictions(result, out, one_file_per_corpus)
     return result
 
 
 def document_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncentred rank-2 projection of each corpus's document vectors."""
-    return PR.project_2d(Features(spark, data_dir).vectors, center=False)
+    return PR.project_2d(Features(spark, data_dir).materialise().vectors, center=False)
 
 
 def centred_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Principal-component projection (mean removed) of each corpus's document vectors."""
-    return PR.project_2d(Features(spark, data_dir).vectors, center=True)
+    return PR.project_2d(Features(spark, data_dir).materialise().vectors, center=True)
 
 
 def topic_discovery(spark: SparkSession, data_dir: str, predictions_out: str | None = None,

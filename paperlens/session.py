@@ -2,7 +2,8 @@
 
 Adaptive query execution sizes shuffles at run time, converts joins to broadcast joins only when a
 side's measured size is below the threshold, and splits skewed join partitions; the jobs rely on
-it instead of fixed partition counts.
+it instead of fixed partition counts. Streaming counts keep one state row per key (millions of
+author names), so state lives in RocksDB off the JVM heap.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

@@ -41,11 +41,19 @@ def export_by_category(tagged: DataFrame, path: str, category_col: str = "catego
     )
 
 
-def write_predictions(predictions: DataFrame, path: str) -> None:
-    """Keyword predictions as JSON Lines, one folder per corpus: keywords, scores, cluster."""
+def write_predictions(predictions: DataFrame, path: str, one_file_per_corpus: bool = False
+                      ) -> None:
+    """Keyword predictions as JSON Lines, one folder per corpus: keywords, scores, cluster.
+
+    By default a large corpus is split over several part files. ``one_file_per_corpus`` writes
+    each corpus's folder as a single part file instead; that sends a whole corpus through one
+    task, so it suits outputs whose largest corpus fits one task.
+    """
+    records = predictions.select("corpus", "keywords", "scores", "cluster")
+    spread = records.repartition("corpus") if one_file_per_corpus else records.hint(
+        "rebalance", "corpus")
     (
-        predictions.select("corpus", "keywords", "scores", "cluster")
-        .hint("rebalance", "corpus")
+        spread
         .write.mode("overwrite")
         .partitionBy("corpus")
         .json(path)

@@ -15,7 +15,7 @@ from paperlens.operators import papers as P
 from paperlens.operators import text as X
 from paperlens.sources import predictions as SP
 from paperlens.sources.schema import PAPER_SCHEMA
-from paperlens.sources.sinks import export_by_category, write_jsonl, write_keywords
+from paperlens.sources.sinks import export_by_category, write_jsonl, write_keywords, write_predictions
 from paperlens.sources.tables import read_papers_json
 
 PAPERS = [
@@ -193,3 +193,20 @@ def test_writers_round_trip(spark, papers, scratch_dir, result_folder):
     write_keywords(K.keyword_report(records), kw)
     scope = spark.read.option("header", "true").csv(os.path.join(kw, "corpus=cs.PF", "scope=category"))
     assert [r["Keyword"] for r in scope.collect()] == ["graph", "query", "node"]
+
+
+@pytest.mark.parametrize("one_file", [False, True])
+def test_prediction_writer_keeps_every_record(spark, scratch_dir, one_file):
+    rows = [("cs.DB", ["graph", "query"], [2.0, 1.0], 0), ("cs.DB", [], [], 1),
+            ("cs.PF", ["node"], [0.5], 0), ("cs.DB", ["graph"], [3.0], 0)]
+    preds = spark.createDataFrame(
+        rows, "corpus string, keywords array<string>, scores array<double>, cluster int")
+    out = os.path.join(scratch_dir, f"predictions-{one_file}")
+    write_predictions(preds, out, one_file_per_corpus=one_file)
+    schema = "keywords array<string>, scores array<double>, cluster int"
+    db_dir = os.path.join(out, "corpus=cs.DB")
+    db = spark.read.schema(schema).json(db_dir)
+    assert sorted((r["cluster"], tuple(r["keywords"])) for r in db.collect()) == [
+        (0, ("graph",)), (0, ("graph", "query")), (1, ())]
+    if one_file:
+        assert len([f for f in os.listdir(db_dir) if f.startswith("part-")]) == 1

@@ -33,10 +33,12 @@ def small_vectors(spark):
     return vectors, _dense(vectors.collect())
 
 
-def test_nearest_centres_brute_force(small_vectors):
+@pytest.mark.parametrize("budget", [M.MAX_BROADCAST_CENTRE_BYTES, 0])
+def test_nearest_centres_brute_force(small_vectors, budget):
     vectors, dense = small_vectors
+    centres = M.stand_in_centres(vectors, 20)
     got = {(r["corpus"], r["doc_id"]): (r["cluster"], r["distance_sq"])
-           for r in M.nearest_centres(vectors, M.stand_in_centres(vectors, 20)).collect()}
+           for r in M.nearest_centres(vectors, centres, max_broadcast_bytes=budget).collect()}
     for corpus, (ids, a, _) in dense.items():
         k = min(20, len(ids))
         d = ((a[:, None, :] - a[None, :k, :]) ** 2).sum(axis=2)
@@ -91,6 +93,25 @@ def test_projection_matches_numpy_svd(small_vectors, center):
             assert np.allclose(g.sum(axis=0), 0.0, atol=1e-6 * scale)
 
 
+def test_nearest_centres_odd_rows(spark):
+    # Empty documents, a document equal to a centre, one sharing no bucket, and an equal-distance
+    # tie between two centres.
+    rows = [("c", "e", 8, [], []), ("c", "same", 8, [1, 3], [2.0, 1.0]),
+            ("c", "apart", 8, [6], [1.0]), ("c", "tie", 8, [0], [1.0])]
+    vectors = spark.createDataFrame(
+        rows, "corpus string, doc_id string, size int, indices array<int>, values array<double>")
+    centres = spark.createDataFrame(
+        [("c", 0, [1, 3], [2.0, 1.0]), ("c", 1, [0, 2], [1.0, 1.0]), ("c", 2, [0, 5], [1.0, 1.0])],
+        "corpus string, cluster int, indices array<int>, values array<double>")
+    for budget in (M.MAX_BROADCAST_CENTRE_BYTES, 0):
+        got = {r["doc_id"]: (r["cluster"], r["distance_sq"])
+               for r in M.nearest_centres(vectors, centres, max_broadcast_bytes=budget).collect()}
+        assert got["same"] == (0, 0.0)
+        assert got["e"][0] == 1 and got["e"][1] == pytest.approx(2.0)
+        assert got["tie"] == (1, 1.0)
+        assert got["apart"][0] == 1 and got["apart"][1] == pytest.approx(3.0)
+
+
 def test_projection_separated_points(spark):
     rows = [("c", "a", 4, [0], [0.0]), ("c", "b", 4, [1], [2.0]), ("c", "d", 4, [0], [10.0]),
             ("c", "e", 4, [0, 1], [10.0, 2.0])]
