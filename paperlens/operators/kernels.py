@@ -33,11 +33,9 @@ def _starts(lens):
 
 
 def _lookup(buckets, idx):
-    """Row of each bucket in the sorted ``buckets`` and whether the model holds it."""
-    pos = np.searchsorted(buckets, idx)
-    pos = np.minimum(pos, max(len(buckets) - 1, 0))
-    found = (buckets[pos] == idx) if len(buckets) else np.zeros(len(idx), bool)
-    return pos, found
+    """Row of each bucket in the sorted, non-empty ``buckets`` and whether the model holds it."""
+    pos = np.minimum(np.searchsorted(buckets, idx), len(buckets) - 1)
+    return pos, buckets[pos] == idx
 
 
 def fold_block(batches, model, width):
@@ -127,8 +125,11 @@ def nearest_rows(batches, model):
             # Empty documents: the whole centre is outside them.
             d = np.tile(c2, (n, 1))
             if len(idx):
-                pos, found = _lookup(buckets, idx)
-                c = np.where(found[:, None], cmat[:, pos].T, 0.0)
+                if len(buckets):
+                    pos, found = _lookup(buckets, idx)
+                    c = np.where(found[:, None], cmat[:, pos].T, 0.0)
+                else:
+                    c = np.zeros((len(idx), k))
                 nz = lens > 0
                 starts = _starts(lens)
                 diff = np.add.reduceat((vals[:, None] - c) ** 2, starts, axis=0)
