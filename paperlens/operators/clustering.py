@@ -34,6 +34,8 @@ from paperlens.operators.text import to_ml_vectors
 MAX_BROADCAST_CENTRE_BYTES = 256 << 20
 # Rows per partition of a corpus's cached k-means input.
 ROWS_PER_FIT_TASK = 50_000
+# Stands for the model of a corpus whose documents are all equal: one cluster, nothing to fit.
+SINGLE_CLUSTER = "single-cluster"
 
 
 def _sq_norm(values: str = "values"):
@@ -253,11 +255,14 @@ def fit_many(compact: DataFrame, jobs: Iterable[tuple[str, int]], seed: int = 1,
     """Fit one model per ``(corpus, k)`` job, ``parallelism`` fits at a time.
 
     Returns ``{(corpus, k): model}``. Each fit is a distributed job over its corpus's cached rows;
-    the pool only overlaps the small per-iteration jobs of different fits.
+    the pool only overlaps the small per-iteration jobs of different fits. A job with k = 1 (a
+    corpus whose documents are all equal) needs no fit and maps to ``SINGLE_CLUSTER``.
     """
     jobs = list(jobs)
+    single = {j: SINGLE_CLUSTER for j in jobs if j[1] < 2}
+    jobs = [j for j in jobs if j[1] >= 2]
     if not jobs:
-        return {}
+        return single
     if rows is None:
         rows = {c: n for c, (n, _) in corpus_sizes(compact).items()}
     inputs = fit_inputs(compact, {c: rows.get(c, 0) for c, _ in jobs}, parallelism)
@@ -265,7 +270,7 @@ def fit_many(compact: DataFrame, jobs: Iterable[tuple[str, int]], seed: int = 1,
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             models = pool.map(
                 lambda j: _kmeans(j[1], seed, max_iter, tol).fit(inputs[j[0]]), jobs)
-            return dict(zip(jobs, models))
+            return {**single, **dict(zip(jobs, models))}
     finally:
         for df in inputs.values():
             df.unpersist()
@@ -276,7 +281,8 @@ def sweep_k(compact: DataFrame, corpora: Sequence[str], ks: Iterable[int] = rang
     """Fit every k for every corpus and report ``corpus, k, wssse`` rows (a Python list).
 
     k is capped at the corpus's number of distinct vectors; an empty corpus is skipped. The cost
-    is the fitted model's training cost.
+    is the fitted model's training cost; a corpus of equal documents has the one point k = 1 at
+    cost 0.
     """
     sizes = corpus_sizes(compact)
     jobs = []
@@ -287,7 +293,8 @@ def sweep_k(compact: DataFrame, corpora: Sequence[str], ks: Iterable[int] = rang
                 jobs.append((corpus, k))
     models = fit_many(compact, jobs, seed, max_iter, tol, parallelism,
                       rows={c: n for c, (n, _) in sizes.items()})
-    return [(c, k, float(m.summary.trainingCost)) for (c, k), m in models.items()]
+    return [(c, k, 0.0 if m is SINGLE_CLUSTER else float(m.summary.trainingCost))
+            for (c, k), m in models.items()]
 
 
 def choose_k(curve: DataFrame, method: str = "min_cost") -> DataFrame:
@@ -316,10 +323,14 @@ def choose_k(curve: DataFrame, method: str = "min_cost") -> DataFrame:
 
 
 def assign_with_models(compact: DataFrame, models: dict[str, object]) -> DataFrame:
-    """``corpus, doc_id, cluster`` using each corpus's fitted model (one transform per corpus)."""
+    """``corpus, doc_id, cluster`` using each corpus's fitted model (one transform per corpus);
+    every document of a ``SINGLE_CLUSTER`` corpus is in cluster 0."""
     parts = []
     for corpus, model in models.items():
         rows = compact.where(F.col("corpus") == corpus)
+        if model is SINGLE_CLUSTER:
+            parts.append(rows.select("corpus", "doc_id", F.lit(0).alias("cluster")))
+            continue
         parts.append(model.transform(rows).select("corpus", "doc_id",
                                                   F.col("cluster").cast("int")))
     if not parts:

@@ -83,9 +83,9 @@ def numeric_years(df: DataFrame, year_col: str = "year") -> DataFrame:
     return df.withColumn(year_col, year_number(year_col)).where(F.col(year_col).isNotNull())
 
 
-def latest_records(papers: DataFrame) -> DataFrame:
-    """One record per id: the greatest ``update_date`` (null lowest), then the greatest abstract
-    (null as empty), then the greatest category list.
+def latest_records(papers: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """One record per id (within ``keys``): the greatest ``update_date`` (null lowest), then the
+    greatest abstract (null as empty), then the greatest category list.
 
     A single partial aggregation per id, so a repeated id never gathers more than its own copies.
     """
@@ -96,7 +96,8 @@ def latest_records(papers: DataFrame) -> DataFrame:
             F.col("categories").alias("c"),
         )
     )
-    return papers.groupBy("id").agg(best.alias("_b")).select(
+    return papers.groupBy(*keys, "id").agg(best.alias("_b")).select(
+        *keys,
         F.col("id"),
         F.col("_b.a").alias("abstract"),
         F.col("_b.c").alias("categories"),
@@ -121,6 +122,15 @@ def corpus_abstracts(papers: DataFrame, archive: str = "cs") -> DataFrame:
     )
 
 
+def corpus_documents(records: DataFrame) -> DataFrame:
+    """``corpus, doc_id, abstract`` from records that already carry a ``corpus`` column (a folder
+    of per-corpus exports): the latest record of each id within each corpus, null abstract as
+    empty."""
+    latest = latest_records(records.select("corpus", "id", "update_date", "abstract",
+                                           "categories"), keys=("corpus",))
+    return latest.select("corpus", F.col("id").alias("doc_id"), "abstract")
+
+
 def sample_documents(docs: DataFrame, fraction: float = 0.5, seed: int = 1) -> DataFrame:
     """Repeatable Bernoulli sample of documents by a seeded hash of ``doc_id`` alone.
 

@@ -19,9 +19,11 @@ from paperlens.operators import keywords as K
 from paperlens.operators import papers as P
 from paperlens.operators import projection as PR
 from paperlens.operators import text as X
-from paperlens.session import cut_lineage
-from paperlens.sources.sinks import write_predictions, write_projection
-from paperlens.sources.tables import read_papers, read_table
+from paperlens.plans import bibliometrics as B
+from paperlens.session import cut_lineage, scratch_folder
+from paperlens.sources import predictions as SP
+from paperlens.sources.sinks import write_keywords, write_predictions, write_projection
+from paperlens.sources.tables import read_corpora, read_papers, read_table
 
 K_RANGE = range(2, 21)
 STAND_IN_K = 20
@@ -43,9 +45,14 @@ def _materialise(df: DataFrame) -> DataFrame:
 class Features:
     """Corpus documents, their term frequencies, sparse vectors and bucket vocabulary."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, archive: str = "cs"):
+    def __init__(self, spark: SparkSession, data_dir: str, archive: str = "cs",
+                 docs: DataFrame | None = None):
+        """Corpora of ``data_dir``'s snapshot (one per ``<archive>.`` tag), or the given ``docs``
+        (``corpus, doc_id, abstract``); the lemma and stop-word tables come from ``data_dir``."""
         self.spark = spark
-        self.docs = P.corpus_abstracts(read_papers(spark, data_dir), archive)
+        if docs is None:
+            docs = P.corpus_abstracts(read_papers(spark, data_dir), archive)
+        self.docs = docs
         tf = X.term_frequencies(
             self.docs, read_table(spark, data_dir, "lemma_forms"),
             read_table(spark, data_dir, "stop_words"),
@@ -135,14 +142,15 @@ def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = Features(spark, data_dir).materialise()
     models = fit_final(feats, M.choose_k(run_sweep(feats)))
     assigned = M.assign_with_models(feats.compact, models)
-    ks = spark.createDataFrame([(c, len(m.clusterCenters())) for c, m in models.items()],
+    ks = spark.createDataFrame([(c, 1 if m is M.SINGLE_CLUSTER else len(m.clusterCenters()))
+                                for c, m in models.items()],
                                "corpus string, k int")
     return assigned.groupBy("corpus", "cluster").agg(F.count(F.lit(1)).alias("n_docs")).join(
         ks, "corpus").select("corpus", "k", "cluster", "n_docs")
 
 
-def _discover(spark: SparkSession, data_dir: str):
-    feats = Features(spark, data_dir).materialise()
+def _discover(spark: SparkSession, data_dir: str, feats: Features | None = None):
+    feats = (feats or Features(spark, data_dir)).materialise()
     models = fit_final(feats, M.choose_k(run_sweep(feats)))
     assigned = M.assign_with_models(feats.compact, models)
     return feats, assigned
@@ -171,10 +179,11 @@ def centred_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_discovery(spark: SparkSession, data_dir: str, predictions_out: str | None = None,
-                    projection_out: str | None = None) -> DataFrame:
+                    projection_out: str | None = None, feats: Features | None = None
+                    ) -> DataFrame:
     """Per subcategory: pruned TF-IDF, k from the sweep, k-means, keyword predictions and the
     2-D projection. Returns ``corpus, doc_id, cluster, keywords, scores, X1, X2``."""
-    feats, assigned = _discover(spark, data_dir)
+    feats, assigned = _discover(spark, data_dir, feats)
     preds = M.document_keywords(feats.vectors, feats.vocabulary, assigned)
     coords = PR.project_2d(feats.vectors, center=False)
     result = preds.join(coords, ["corpus", "doc_id"], "left").select(
@@ -187,13 +196,39 @@ def topic_discovery(spark: SparkSession, data_dir: str, predictions_out: str | N
     return result
 
 
-def cs_topic_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """End to end: discover topics per computing subcategory, then report the 100 most frequent
-    alphabetic keywords of each corpus and of its three largest clusters."""
-    feats, assigned = _discover(spark, data_dir)
-    preds = M.document_keywords(feats.vectors, feats.vocabulary, assigned)
-    records = preds.select("corpus", "cluster", "keywords", "scores")
-    return K.keyword_report(records)
+def topic_discovery_from_corpora(spark: SparkSession, corpora_dir: str, lexicon_dir: str,
+                                 layout: str = "folders", predictions_out: str | None = None,
+                                 projection_out: str | None = None) -> DataFrame:
+    """Topic discovery over a folder of per-corpus exports (for example the output of
+    ``cs_subcategory_export``), each folder or file its own corpus; the lemma and stop-word
+    tables are read from ``lexicon_dir``. Same result columns as ``topic_discovery``."""
+    docs = P.corpus_documents(read_corpora(spark, corpora_dir, layout))
+    feats = Features(spark, lexicon_dir, docs=docs)
+    return topic_discovery(spark, lexicon_dir, predictions_out, projection_out, feats=feats)
+
+
+def cs_topic_report(spark: SparkSession, data_dir: str, export_dir: str | None = None,
+                    predictions_dir: str | None = None, out: str | None = None) -> DataFrame:
+    """End to end, as three jobs chained through files: export the computing records whole, one
+    folder per subcategory; discover topics in each exported corpus and write the keyword
+    predictions, one folder per corpus; read the predictions back and report the 100 most frequent
+    alphabetic keywords of each corpus and of its three largest clusters.
+
+    Folders not given are new folders under the shared checkpoint folder (kept: the returned
+    report reads them). With ``out`` the report is also written as CSV per corpus and scope.
+    """
+    export_dir = export_dir or scratch_folder(spark, "cs-export")
+    predictions_dir = predictions_dir or scratch_folder(spark, "cs-predictions")
+    B.cs_subcategory_export(spark, data_dir, out=export_dir)
+    docs = P.corpus_documents(read_corpora(spark, export_dir))
+    feats, assigned = _discover(spark, data_dir, Features(spark, data_dir, docs=docs))
+    write_predictions(M.document_keywords(feats.vectors, feats.vocabulary, assigned),
+                      predictions_dir)
+    lines = SP.read_prediction_folders(spark, predictions_dir)
+    report = K.keyword_report(SP.prediction_records(lines))
+    if out:
+        write_keywords(report, out)
+    return report
 
 
 __all__ = [
@@ -208,4 +243,5 @@ __all__ = [
     "kmeans_fit",
     "nearest_centre_assignment",
     "topic_discovery",
+    "topic_discovery_from_corpora",
 ]

@@ -9,7 +9,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from paperlens.functions.columns import corpus_name, submission_year
 from paperlens.sources.schema import PAPER_SCHEMA, TABLE_SCHEMAS
 
 
@@ -42,3 +45,46 @@ def read_papers_json(spark: SparkSession, path: str, schema=PAPER_SCHEMA) -> Dat
 def read_counts(spark: SparkSession, path: str, schema) -> DataFrame:
     """An earlier job's count table written as JSON Lines, read back with its declared schema."""
     return spark.read.schema(schema).json(path)
+
+
+def read_corpora(spark: SparkSession, folder: str, layout: str = "folders",
+                 category_col: str = "category", schema=PAPER_SCHEMA) -> DataFrame:
+    """Whole records of a folder of per-corpus JSON Lines, with a ``corpus`` column.
+
+    ``layout="folders"`` reads one sub-folder ``<category_col>=<tag>`` per corpus, as
+    ``export_by_category`` writes them; the corpus comes from partition discovery, so a filter on
+    it prunes whole folders. ``layout="files"`` reads every ``*.json`` file directly in ``folder``
+    as its own corpus, named by the file name without its last extension (``cs.PF.json`` is
+    ``cs.PF``). Both are one distributed scan with the declared schema.
+    """
+    if layout == "folders":
+        full = StructType(list(schema.fields) + [StructField(category_col, StringType())])
+        df = spark.read.schema(full).json(folder)
+        return df.withColumnRenamed(category_col, "corpus")
+    if layout == "files":
+        df = spark.read.schema(schema).option("pathGlobFilter", "*.json").json(folder)
+        return df.withColumn("corpus", corpus_name(F.col("_metadata.file_path")))
+    raise ValueError(f"unknown layout {layout}")
+
+
+def register_views(papers: DataFrame, prefix: str = "") -> list[str]:
+    """Expose the snapshot to SQL as three temporary views and return their names:
+
+    * ``<prefix>papers``: the records as they are,
+    * ``<prefix>paper_tags``: ``id, category, year``, one row per tag (split at every space),
+    * ``<prefix>paper_authors``: ``id, position, parts, year``, one row per author entry.
+
+    ``year`` is the first version's year as text. The views are plans, not copies; a query over
+    them is optimised together with the scan.
+    """
+    names = [f"{prefix}papers", f"{prefix}paper_tags", f"{prefix}paper_authors"]
+    papers.createOrReplaceTempView(names[0])
+    papers.select(
+        "id", F.explode(F.split("categories", " ")).alias("category"),
+        submission_year().alias("year"),
+    ).createOrReplaceTempView(names[1])
+    papers.select(
+        "id", F.posexplode("authors_parsed").alias("position", "parts"),
+        submission_year().alias("year"),
+    ).createOrReplaceTempView(names[2])
+    return names

@@ -146,3 +146,19 @@ def test_kmeans_recovers_separated_groups(spark):
     assert len({assigned[f"a{i}"] for i in range(6)}) == 1
     assert len({assigned[f"b{i}"] for i in range(6)}) == 1
     assert assigned["a0"] != assigned["b0"]
+
+
+def test_corpus_of_equal_documents_is_one_cluster(spark):
+    rows = [("s", f"s{i}", 8, [2], [1.5]) for i in range(3)]
+    rows += [("t", f"a{i}", 8, [0], [10.0 + i]) for i in range(3)]
+    rows += [("t", f"b{i}", 8, [5], [10.0 + i]) for i in range(3)]
+    vectors = spark.createDataFrame(
+        rows, "corpus string, doc_id string, size int, indices array<int>, values array<double>")
+    compact = M.compact_vectors(vectors)
+    curve = {(c, k): w for c, k, w in M.sweep_k(compact, ["s", "t"], ks=range(2, 4))}
+    assert curve[("s", 1)] == 0.0 and not any(c == "s" and k > 1 for c, k in curve)
+    assert {k for c, k in curve if c == "t"} == {2, 3}
+    models = {c: m for (c, _), m in M.fit_many(compact, [("s", 1), ("t", 2)]).items()}
+    assigned = {r["doc_id"]: r["cluster"] for r in M.assign_with_models(compact, models).collect()}
+    assert all(assigned[f"s{i}"] == 0 for i in range(3))
+    assert len({assigned[f"a{i}"] for i in range(3)} | {assigned[f"b{i}"] for i in range(3)}) == 2
