@@ -251,12 +251,14 @@ def fit_inputs(compact: DataFrame, rows: dict[str, int], parallelism: int = 16)
 
 def fit_many(compact: DataFrame, jobs: Iterable[tuple[str, int]], seed: int = 1,
              max_iter: int = 20, tol: float = 1e-4, parallelism: int = 16,
-             rows: dict[str, int] | None = None) -> dict:
+             rows: dict[str, int] | None = None, one_k_at_a_time: bool = False) -> dict:
     """Fit one model per ``(corpus, k)`` job, ``parallelism`` fits at a time.
 
     Returns ``{(corpus, k): model}``. Each fit is a distributed job over its corpus's cached rows;
-    the pool only overlaps the small per-iteration jobs of different fits. A job with k = 1 (a
-    corpus whose documents are all equal) needs no fit and maps to ``SINGLE_CLUSTER``.
+    the pool only overlaps the small per-iteration jobs of different fits. With
+    ``one_k_at_a_time`` each corpus fits its k values in order, one after the other, while
+    different corpora still run side by side. A job with k = 1 (a corpus whose documents are all
+    equal) needs no fit and maps to ``SINGLE_CLUSTER``.
     """
     jobs = list(jobs)
     single = {j: SINGLE_CLUSTER for j in jobs if j[1] < 2}
@@ -266,18 +268,28 @@ def fit_many(compact: DataFrame, jobs: Iterable[tuple[str, int]], seed: int = 1,
     if rows is None:
         rows = {c: n for c, (n, _) in corpus_sizes(compact).items()}
     inputs = fit_inputs(compact, {c: rows.get(c, 0) for c, _ in jobs}, parallelism)
+    def fit(j):
+        return j, _kmeans(j[1], seed, max_iter, tol).fit(inputs[j[0]])
+
+    def fit_in_order(corpus):
+        return [fit(j) for j in sorted(j for j in jobs if j[0] == corpus)]
+
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            models = pool.map(
-                lambda j: _kmeans(j[1], seed, max_iter, tol).fit(inputs[j[0]]), jobs)
-            return {**single, **dict(zip(jobs, models))}
+            if one_k_at_a_time:
+                done = [m for ms in pool.map(fit_in_order, sorted({c for c, _ in jobs}))
+                        for m in ms]
+            else:
+                done = list(pool.map(fit, jobs))
+            return {**single, **dict(done)}
     finally:
         for df in inputs.values():
             df.unpersist()
 
 
 def sweep_k(compact: DataFrame, corpora: Sequence[str], ks: Iterable[int] = range(2, 21),
-            seed: int = 1, max_iter: int = 20, tol: float = 1e-4, parallelism: int = 16):
+            seed: int = 1, max_iter: int = 20, tol: float = 1e-4, parallelism: int = 16,
+            one_k_at_a_time: bool = False):
     """Fit every k for every corpus and report ``corpus, k, wssse`` rows (a Python list).
 
     k is capped at the corpus's number of distinct vectors; an empty corpus is skipped. The cost
@@ -292,7 +304,8 @@ def sweep_k(compact: DataFrame, corpora: Sequence[str], ks: Iterable[int] = rang
             if k >= 1:
                 jobs.append((corpus, k))
     models = fit_many(compact, jobs, seed, max_iter, tol, parallelism,
-                      rows={c: n for c, (n, _) in sizes.items()})
+                      rows={c: n for c, (n, _) in sizes.items()},
+                      one_k_at_a_time=one_k_at_a_time)
     return [(c, k, 0.0 if m is SINGLE_CLUSTER else float(m.summary.trainingCost))
             for (c, k), m in models.items()]
 

@@ -85,12 +85,13 @@ def _curve(spark: SparkSession, rows) -> DataFrame:
 
 
 def run_sweep(feats: Features, ks: Iterable[int] = K_RANGE, max_iter: int = 20,
-              parallelism: int = 16, fraction: float = 0.5, seed: int = 1) -> DataFrame:
+              parallelism: int = 16, fraction: float = 0.5, seed: int = 1,
+              one_k_at_a_time: bool = False) -> DataFrame:
     """``corpus, k, wssse`` of k-means fits on each corpus's repeatable half sample."""
     sample = P.sample_documents(feats.compact, fraction, seed)
     sample = M.persist(sample)
     rows = M.sweep_k(sample, feats.corpora(), ks, seed=1, max_iter=max_iter,
-                     parallelism=parallelism)
+                     parallelism=parallelism, one_k_at_a_time=one_k_at_a_time)
     sample.unpersist()
     return _curve(feats.spark, rows)
 
@@ -128,8 +129,9 @@ def k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def k_sweep_sequential(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same sweep one fit at a time, capped at 10 iterations."""
-    return run_sweep(Features(spark, data_dir).materialise(), max_iter=10, parallelism=1)
+    """The same sweep with each corpus's k values fitted one at a time, in order, over its cached
+    sample and capped at 10 iterations; different corpora run side by side."""
+    return run_sweep(Features(spark, data_dir).materialise(), max_iter=10, one_k_at_a_time=True)
 
 
 def k_choice(spark: SparkSession, data_dir: str, method: str = "min_cost") -> DataFrame:

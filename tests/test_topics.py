@@ -162,3 +162,18 @@ def test_corpus_of_equal_documents_is_one_cluster(spark):
     assigned = {r["doc_id"]: r["cluster"] for r in M.assign_with_models(compact, models).collect()}
     assert all(assigned[f"s{i}"] == 0 for i in range(3))
     assert len({assigned[f"a{i}"] for i in range(3)} | {assigned[f"b{i}"] for i in range(3)}) == 2
+
+
+def test_sequential_sweep_fits_every_k_in_order(spark):
+    rows = [("t", f"a{i}", 8, [0], [10.0 + i]) for i in range(4)]
+    rows += [("t", f"b{i}", 8, [5], [10.0 + i]) for i in range(4)]
+    rows += [("u", f"c{i}", 8, [1, 2], [1.0, float(i)]) for i in range(5)]
+    vectors = spark.createDataFrame(
+        rows, "corpus string, doc_id string, size int, indices array<int>, values array<double>")
+    compact = M.compact_vectors(vectors)
+    both = [M.sweep_k(compact, ["t", "u"], ks=range(2, 5), max_iter=10, one_k_at_a_time=flag)
+            for flag in (False, True)]
+    assert sorted((c, k) for c, k, _ in both[0]) == sorted((c, k) for c, k, _ in both[1])
+    assert sorted((c, k) for c, k, _ in both[1]) == [("t", 2), ("t", 3), ("t", 4),
+                                                      ("u", 2), ("u", 3), ("u", 4)]
+    assert all(w >= 0 for _, _, w in both[1])
