@@ -170,6 +170,19 @@ def labelled_cs_subcategory_counts(spark: SparkSession, data_dir: str) -> DataFr
     return C.label_categories(counts, labels).select("category", "count", "label")
 
 
+def subcategory_label_trends(spark: SparkSession, data_dir: str, archive: str = "cs"
+                             ) -> DataFrame:
+    """Yearly tag-count series of every computing subcategory with its readable name attached
+    (null where none is known): ``category, label, year, count`` with integer years, ordered by
+    subcategory and year, for labelled trend charts."""
+    counts = C.cs_subcategory_year_counts(read_papers(spark, data_dir), archive)
+    series = T.year_series(counts, key="category")
+    labels = read_table(spark, data_dir, "category_labels")
+    return C.label_categories(series, labels).select(
+        "category", "label", F.col("year").cast("int"), "count"
+    ).orderBy("category", "year")
+
+
 # ---------------------------------------------------------------- rankings and trends
 
 def yearly_paper_series(spark: SparkSession, data_dir: str) -> DataFrame:

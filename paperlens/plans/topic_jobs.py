@@ -198,6 +198,12 @@ def topic_discovery(spark: SparkSession, data_dir: str, predictions_out: str | N
     return result
 
 
+def projection_with_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table behind the cluster scatter plot: each document's uncentred 2-D coordinates with
+    its k-means cluster, ``corpus, doc_id, X1, X2, cluster``."""
+    return topic_discovery(spark, data_dir).select("corpus", "doc_id", "X1", "X2", "cluster")
+
+
 def topic_discovery_from_corpora(spark: SparkSession, corpora_dir: str, lexicon_dir: str,
                                  layout: str = "folders", predictions_out: str | None = None,
                                  projection_out: str | None = None) -> DataFrame:
@@ -244,6 +250,7 @@ __all__ = [
     "k_sweep_sequential",
     "kmeans_fit",
     "nearest_centre_assignment",
+    "projection_with_clusters",
     "topic_discovery",
     "topic_discovery_from_corpora",
 ]

@@ -177,3 +177,13 @@ def test_sequential_sweep_fits_every_k_in_order(spark):
     assert sorted((c, k) for c, k, _ in both[1]) == [("t", 2), ("t", 3), ("t", 4),
                                                       ("u", 2), ("u", 3), ("u", 4)]
     assert all(w >= 0 for _, _, w in both[1])
+
+
+def test_projection_with_clusters_has_one_point_per_document(spark):
+    data = os.path.join(data_root(), "sf0.001")
+    got = TJ.projection_with_clusters(spark, data).collect()
+    docs = TJ.Features(spark, data).docs.select("corpus", "doc_id").collect()
+    assert sorted((r["corpus"], r["doc_id"]) for r in got) == sorted(
+        (r["corpus"], r["doc_id"]) for r in docs)
+    assert all(r["cluster"] is not None and r["cluster"] >= 0 for r in got)
+    assert all(r["X1"] is not None and r["X2"] is not None for r in got)
