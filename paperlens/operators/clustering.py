@@ -27,13 +27,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paperlens.operators.kernels import nearest_rows
+from paperlens.operators.kernels import lloyd_sums, nearest_rows, seeding_pick
 from paperlens.operators.text import to_ml_vectors
 
 # Largest dense centre table (all corpora, 8 bytes per coordinate) shipped to every task.
 MAX_BROADCAST_CENTRE_BYTES = 256 << 20
 # Rows per partition of a corpus's cached k-means input.
 ROWS_PER_FIT_TASK = 50_000
+# Largest set of dense centres (all fits of a batch of corpora) a lockstep sweep ships per pass.
+MAX_SWEEP_CENTRE_BYTES = 256 << 20
 # Stands for the model of a corpus whose documents are all equal: one cluster, nothing to fit.
 SINGLE_CLUSTER = "single-cluster"
 
@@ -310,6 +312,121 @@ def sweep_k(compact: DataFrame, corpora: Sequence[str], ks: Iterable[int] = rang
             for (c, k), m in models.items()]
 
 
+def _dense(indices, values, dim: int) -> np.ndarray:
+    out = np.zeros(dim)
+    out[np.asarray(indices, np.int64)] = values
+    return out
+
+
+def _sweep_batches(need: dict[str, int], budget: int) -> list[list[str]]:
+    out, cur, used = [], [], 0
+    for corpus in sorted(need):
+        if cur and used + need[corpus] > budget:
+            out.append(cur)
+            cur, used = [], 0
+        cur.append(corpus)
+        used += need[corpus]
+    if cur:
+        out.append(cur)
+    return out
+
+
+def sweep_k_lockstep(compact: DataFrame, corpora: Sequence[str],
+                     ks: Iterable[int] = range(2, 21), seed: int = 1, max_iter: int = 20,
+                     tol: float = 1e-4, max_centre_bytes: int = MAX_SWEEP_CENTRE_BYTES):
+    """The k sweep with every k of every corpus fitted at once: ``corpus, k, wssse`` rows.
+
+    Each pass over the (cached) sample serves all fits: one k-means++ draw per pass while seeding
+    (the first k draws seed the fit with k clusters, so seeding is shared by all k), then one Lloyd
+    step per pass, in which every task assigns its own documents to the nearest centre of each fit
+    in numpy and Spark sums the members per cluster. A sweep of k = 2..20 thus reads the sample
+    about 40 times instead of about 19 x 20 times. Centres are dense over a corpus's renumbered
+    buckets and are broadcast; corpora are grouped so the centres of a pass stay within
+    ``max_centre_bytes``, and a corpus whose centres alone exceed it is swept with MLlib instead.
+
+    Like MLlib, a fit stops when no centre moves more than ``tol``, an empty cluster keeps its
+    centre, and the reported cost is that of the last assignment. k is capped at the corpus's
+    number of distinct vectors; draws use a seeded hash of ``doc_id``, so reruns repeat.
+    """
+    spark = compact.sparkSession
+    sc = spark.sparkContext
+    sizes = corpus_sizes(compact)
+    dims = {r["corpus"]: int(r["dim"]) for r in
+            compact.groupBy("corpus").agg(F.max("dim").alias("dim")).collect()}
+    plan = {}
+    for corpus in corpora:
+        cap = sizes.get(corpus, (0, 0))[1]
+        chosen = sorted({min(k, cap) for k in ks if cap > 0})
+        if chosen:
+            plan[corpus] = chosen
+    need = {c: sum(ks_c) * dims[c] * 8 for c, ks_c in plan.items()}
+    alone = sorted(c for c in plan if need[c] > max_centre_bytes)
+    out = sweep_k(compact, alone, ks, seed, max_iter, tol) if alone else []
+    # Every pass runs numpy over all fits, so the sample is spread over at least one task per core.
+    parts = max(sc.defaultParallelism, compact.rdd.getNumPartitions())
+    vecs = persist(compact.select("corpus", "doc_id", "indices", "values")
+                   .repartition(parts, "doc_id"))
+    h = F.xxhash64(F.lit(int(seed)), F.col("doc_id"))
+    pick_schema = "corpus string, key double, indices array<int>, values array<double>"
+    sum_schema = "corpus string, k int, j int, d int, s double"
+    for batch in _sweep_batches({c: need[c] for c in plan if c not in alone}, max_centre_bytes):
+        firsts = (vecs.where(F.col("corpus").isin(batch)).groupBy("corpus")
+                  .agg(F.min_by(F.struct("indices", "values"), h).alias("p")).collect())
+        seeds = {r["corpus"]: [_dense(r["p"]["indices"], r["p"]["values"], dims[r["corpus"]])]
+                 for r in firsts}
+        wanted = {c: max(plan[c]) for c in batch}
+        for step in range(1, max(wanted.values())):
+            active = [c for c in batch if len(seeds[c]) < wanted[c]]
+            if not active:
+                break
+            model = sc.broadcast({c: np.array(seeds[c]) for c in active})
+            picks = (vecs.where(F.col("corpus").isin(active))
+                     .mapInPandas(partial(seeding_pick, model=model, salt=f"{seed}:{step}"),
+                                  pick_schema)
+                     .groupBy("corpus").agg(F.max_by(F.struct("indices", "values"), "key")
+                                            .alias("p")).collect())
+            model.destroy()
+            drawn = {r["corpus"]: r["p"] for r in picks}
+            for c in active:
+                if c in drawn:
+                    seeds[c].append(_dense(drawn[c]["indices"], drawn[c]["values"], dims[c]))
+                else:
+                    wanted[c] = len(seeds[c])
+        fits = {(c, k): np.array(seeds[c][: min(k, len(seeds[c]))]) for c in batch
+                for k in plan[c]}
+        cost = {}
+        active = set(fits)
+        for _ in range(max_iter):
+            if not active:
+                break
+            shipped = {}
+            for c, k in active:
+                shipped.setdefault(c, {})[k] = fits[(c, k)]
+            model = sc.broadcast(shipped)
+            sums = (vecs.where(F.col("corpus").isin(sorted(shipped)))
+                    .mapInPandas(partial(lloyd_sums, model=model), sum_schema)
+                    .groupBy("corpus", "k", "j", "d").agg(F.sum("s").alias("s")).toArrow().to_pandas())
+            model.destroy()
+            for (c, k), part in sums.groupby(["corpus", "k"]):
+                old = fits[(c, k)]
+                counts = np.zeros(len(old))
+                members = part[part["d"] == -1]
+                counts[members["j"].to_numpy()] = members["s"].to_numpy()
+                cost[(c, k)] = float(part.loc[part["d"] == -2, "s"].sum())
+                coords = part[part["d"] >= 0]
+                new = old.copy()
+                filled = counts > 0
+                new[filled] = 0.0
+                new[coords["j"].to_numpy(), coords["d"].to_numpy()] = (
+                    coords["s"].to_numpy() / counts[coords["j"].to_numpy()])
+                fits[(c, k)] = new
+                if ((new - old) ** 2).sum(axis=1).max() <= tol * tol:
+                    active.discard((c, k))
+        out += [(c, k, cost.get((c, k), 0.0)) for c in batch for k in plan[c]]
+    vecs.unpersist()
+    return out
+
+
 def choose_k(curve: DataFrame, method: str = "min_cost") -> DataFrame:
     """``corpus, k``: the k with the lowest cost (smallest k on ties), or with ``method="elbow"``
     the k whose point lies farthest below the chord from the first to the last point."""

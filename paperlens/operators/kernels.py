@@ -149,6 +149,101 @@ def nearest_rows(batches, model):
             yield pd.concat(parts, ignore_index=True)
 
 
+def _sq_distances(lens, idx, vals, cmat, c2):
+    """Squared distances (rows, k) of sparse rows to the dense centres ``cmat`` (k, dim) with
+    squared norms ``c2``, as ``|x|^2 + |c|^2 - 2 x.c`` over the rows' own entries, clamped at 0.
+    Memory is entries x k, never rows x dim."""
+    n = len(lens)
+    dots = np.zeros((n, cmat.shape[0]))
+    x2 = np.zeros(n)
+    if len(idx):
+        nz = lens > 0
+        starts = _starts(lens)
+        dots[nz] = np.add.reduceat(cmat[:, idx].T * vals[:, None], starts, axis=0)
+        x2[nz] = np.add.reduceat(vals * vals, starts)
+    return np.maximum(x2[:, None] + c2[None, :] - 2.0 * dots, 0.0)
+
+
+def _uniform(doc_ids, salt):
+    """Repeatable uniform numbers in (0, 1] from document ids and a salt."""
+    import zlib
+
+    return np.array([(zlib.crc32(f"{salt}:{d}".encode("utf-8")) + 1) / 4294967296.0
+                     for d in doc_ids])
+
+
+def seeding_pick(batches, model, salt):
+    """One k-means++ draw per corpus and batch: each document is weighted by its squared distance
+    to the nearest centre chosen so far, and the batch's best weighted-reservoir key is emitted.
+
+    ``model.value`` maps a corpus to the centres so far as rows of a dense matrix. Keys are
+    ``log(u) / w``; the largest key over all batches is a draw proportional to ``w``.
+    """
+    import pandas as pd
+
+    centres = model.value
+    for pdf in batches:
+        out = []
+        for corpus, grp in pdf.groupby("corpus", sort=False):
+            if corpus not in centres:
+                continue
+            cmat = centres[corpus]
+            lens, idx, vals = unpack(grp)
+            d = _sq_distances(lens, idx, vals, cmat, (cmat * cmat).sum(axis=1)).min(axis=1)
+            if not np.any(d > 0):
+                continue
+            u = _uniform(grp["doc_id"].to_numpy(), f"{salt}:{corpus}")
+            keys = np.full(len(d), -np.inf)
+            keys[d > 0] = np.log(u[d > 0]) / d[d > 0]
+            best = int(np.argmax(keys))
+            out.append((corpus, float(keys[best]),
+                        [int(i) for i in grp["indices"].iloc[best]],
+                        [float(v) for v in grp["values"].iloc[best]]))
+        if out:
+            yield pd.DataFrame(out, columns=["corpus", "key", "indices", "values"])
+
+
+def lloyd_sums(batches, model):
+    """One Lloyd step for many fits at once: every document joins its nearest centre in each fit
+    of its corpus, and the batch emits per ``(corpus, k, cluster)`` the member count (``d = -1``),
+    the members' squared distances (``d = -2``) and the members' coordinate sums (``d >= 0``).
+
+    ``model.value`` maps a corpus to ``{k: C_k}`` (dense centres as rows). Equal distances go to
+    the smaller cluster index.
+    """
+    import pandas as pd
+
+    fits = model.value
+    for pdf in batches:
+        parts = []
+        for corpus, grp in pdf.groupby("corpus", sort=False):
+            if corpus not in fits:
+                continue
+            lens, idx, vals = unpack(grp)
+            row_of_entry = np.repeat(np.arange(len(lens)), lens)
+            for k, cmat in fits[corpus].items():
+                d = _sq_distances(lens, idx, vals, cmat, (cmat * cmat).sum(axis=1))
+                near = np.argmin(d, axis=1)
+                ids = np.arange(cmat.shape[0])
+                counts = np.bincount(near, minlength=len(ids)).astype(np.float64)
+                costs = np.bincount(near, weights=d[np.arange(len(near)), near],
+                                    minlength=len(ids))
+                key = near[row_of_entry].astype(np.int64) * cmat.shape[1] + idx
+                uniq, inv = np.unique(key, return_inverse=True)
+                sums = np.bincount(inv, weights=vals, minlength=len(uniq))
+                frame = pd.DataFrame({
+                    "j": np.concatenate([ids, ids, uniq // cmat.shape[1]]).astype(np.int32),
+                    "d": np.concatenate([np.full(len(ids), -1), np.full(len(ids), -2),
+                                         uniq % cmat.shape[1]]).astype(np.int32),
+                    "s": np.concatenate([counts, costs, sums]),
+                })
+                frame.insert(0, "k", np.int32(k))
+                frame.insert(0, "corpus", corpus)
+                parts.append(frame)
+        if parts:
+            yield pd.concat(parts, ignore_index=True)
+
+
 # Tasks run these kernels from their pickled code, so executors need numpy and pandas but not this
 # package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -98,7 +98,7 @@ def project_2d(vectors: DataFrame, center: bool = False, block: int = BLOCK,
     fold_schema = "corpus string, j int, " + ", ".join(f"z{i} double" for i in range(block))
     final = {}
     for batch in _batches(sizes, block, max_block_bytes):
-        stats = col_sums.where(F.col("corpus").isin(batch)).toPandas()
+        stats = col_sums.where(F.col("corpus").isin(batch)).toArrow().to_pandas()
         state = {}
         for corpus in batch:
             rows = stats[stats["corpus"] == corpus].sort_values("bucket")
@@ -118,7 +118,7 @@ def project_2d(vectors: DataFrame, center: bool = False, block: int = BLOCK,
             part = vecs.where(F.col("corpus").isin(active)).mapInPandas(
                 partial(fold_block, model=model, width=block), fold_schema)
             total = part.groupBy("corpus", "j").agg(
-                *[F.sum(f"z{i}").alias(f"z{i}") for i in range(block)]).toPandas()
+                *[F.sum(f"z{i}").alias(f"z{i}") for i in range(block)]).toArrow().to_pandas()
             model.destroy()
             still = []
             for corpus in active:

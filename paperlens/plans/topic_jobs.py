@@ -87,11 +87,18 @@ def _curve(spark: SparkSession, rows) -> DataFrame:
 def run_sweep(feats: Features, ks: Iterable[int] = K_RANGE, max_iter: int = 20,
               parallelism: int = 16, fraction: float = 0.5, seed: int = 1,
               one_k_at_a_time: bool = False) -> DataFrame:
-    """``corpus, k, wssse`` of k-means fits on each corpus's repeatable half sample."""
+    """``corpus, k, wssse`` of k-means fits on each corpus's repeatable half sample.
+
+    By default all k of all corpora are fitted at once, one pass over the sample per step
+    (``sweep_k_lockstep``); ``one_k_at_a_time`` fits each k in turn with MLlib instead.
+    """
     sample = P.sample_documents(feats.compact, fraction, seed)
     sample = M.persist(sample)
-    rows = M.sweep_k(sample, feats.corpora(), ks, seed=1, max_iter=max_iter,
-                     parallelism=parallelism, one_k_at_a_time=one_k_at_a_time)
+    if one_k_at_a_time:
+        rows = M.sweep_k(sample, feats.corpora(), ks, seed=1, max_iter=max_iter,
+                         parallelism=parallelism, one_k_at_a_time=True)
+    else:
+        rows = M.sweep_k_lockstep(sample, feats.corpora(), ks, seed=1, max_iter=max_iter)
     sample.unpersist()
     return _curve(feats.spark, rows)
 

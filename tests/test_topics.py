@@ -187,3 +187,25 @@ def test_projection_with_clusters_has_one_point_per_document(spark):
         (r["corpus"], r["doc_id"]) for r in docs)
     assert all(r["cluster"] is not None and r["cluster"] >= 0 for r in got)
     assert all(r["X1"] is not None and r["X2"] is not None for r in got)
+
+
+@pytest.mark.parametrize("budget", [M.MAX_SWEEP_CENTRE_BYTES, 0])
+def test_lockstep_sweep_costs(spark, budget):
+    # Two tight groups in corpus t, five distinct points in u, three equal documents in s.
+    rows = [("t", f"a{i}", 8, [0], [10.0 + 0.1 * i]) for i in range(4)]
+    rows += [("t", f"b{i}", 8, [5], [10.0 + 0.1 * i]) for i in range(4)]
+    rows += [("u", f"c{i}", 8, [1, 2], [1.0, float(i)]) for i in range(5)]
+    rows += [("s", f"s{i}", 8, [3], [2.0]) for i in range(3)]
+    vectors = spark.createDataFrame(
+        rows, "corpus string, doc_id string, size int, indices array<int>, values array<double>")
+    compact = M.compact_vectors(vectors)
+    got = {(c, k): w for c, k, w in M.sweep_k_lockstep(compact, ["s", "t", "u"], ks=range(2, 9),
+                                                         max_centre_bytes=budget)}
+    assert sorted(got) == [("s", 1)] + [("t", k) for k in range(2, 9)] + [
+        ("u", k) for k in range(2, 6)]
+    assert got[("s", 1)] == 0.0
+    spread = 2 * sum((0.1 * i - 0.15) ** 2 for i in range(4))
+    assert got[("t", 2)] == pytest.approx(spread)
+    assert got[("t", 8)] == pytest.approx(0.0, abs=1e-12)
+    assert got[("u", 5)] == pytest.approx(0.0, abs=1e-12)
+    assert all(w >= 0 for w in got.values())
