@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+import zlib
 from functools import partial
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paperlens.operators.kernels import lloyd_sums, nearest_rows, seeding_pick
+from paperlens.operators.kernels import lloyd_sums, nearest_counts, nearest_rows, seeding_stats
 from paperlens.operators.text import to_ml_vectors
 
 # Largest dense centre table (all corpora, 8 bytes per coordinate) shipped to every task.
@@ -331,22 +332,95 @@ def _sweep_batches(need: dict[str, int], budget: int) -> list[list[str]]:
     return out
 
 
+def _local_kmeans(points: np.ndarray, weights: np.ndarray, k: int, rng, max_iter: int = 30
+                  ) -> np.ndarray:
+    """Weighted k-means++ on a small candidate set, then weighted Lloyd steps; all candidates
+    when there are at most k of them."""
+    if len(points) <= k:
+        return points.copy()
+    chosen = [int(rng.choice(len(points), p=weights / weights.sum()))]
+    d = ((points - points[chosen[0]]) ** 2).sum(axis=1)
+    while len(chosen) < k:
+        p = weights * d
+        if p.sum() <= 0:
+            break
+        nxt = int(rng.choice(len(points), p=p / p.sum()))
+        chosen.append(nxt)
+        d = np.minimum(d, ((points - points[nxt]) ** 2).sum(axis=1))
+    centres = points[chosen].copy()
+    for _ in range(max_iter):
+        near = np.argmin(((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2), axis=1)
+        moved = False
+        for j in range(len(centres)):
+            w = weights[near == j]
+            if w.sum() > 0:
+                new = (points[near == j] * w[:, None]).sum(axis=0) / w.sum()
+                moved = moved or not np.allclose(new, centres[j])
+                centres[j] = new
+        if not moved:
+            break
+    return centres
+
+
+def _seed_parallel(vecs: DataFrame, batch: list[str], plan: dict, dims: dict, h, seed: int,
+                   init_steps: int) -> dict:
+    """k-means|| seeding shared by all k of each corpus of ``batch``: a first document by a seeded
+    hash, ``init_steps`` rounds that each draw about ``2 * max(k)`` documents in proportion to
+    their squared distance (two passes per round), one pass weighting every candidate by the
+    documents nearest to it, and for each k weighted k-means++ over the candidates on the driver.
+    Returns ``{(corpus, k): centres}``."""
+    sc = vecs.sparkSession.sparkContext
+    stat_schema = "corpus string, key int, s double, indices array<int>, values array<double>"
+    mine = vecs.where(F.col("corpus").isin(batch))
+    firsts = mine.groupBy("corpus").agg(F.min_by(F.struct("indices", "values"), h).alias("p"))
+    cands = {r["corpus"]: [_dense(r["p"]["indices"], r["p"]["values"], dims[r["corpus"]])]
+             for r in firsts.collect()}
+    factor = {c: 2.0 * max(plan[c]) for c in batch}
+    for step in range(init_steps):
+        model = sc.broadcast({c: (np.array(cands[c]), None, factor[c]) for c in batch})
+        phi = {r["corpus"]: r["s"] for r in mine.mapInPandas(
+            partial(seeding_stats, model=model, salt=""), stat_schema)
+            .groupBy("corpus").agg(F.sum("s").alias("s")).collect()}
+        model.destroy()
+        model = sc.broadcast({c: (np.array(cands[c]), phi.get(c, 0.0), factor[c]) for c in batch})
+        for r in mine.mapInPandas(partial(seeding_stats, model=model, salt=f"{seed}:{step}"),
+                                  stat_schema).where("key = 1").collect():
+            cands[r["corpus"]].append(_dense(r["indices"], r["values"], dims[r["corpus"]]))
+        model.destroy()
+    cands = {c: np.unique(np.array(v), axis=0) for c, v in cands.items()}
+    model = sc.broadcast(cands)
+    counts = (mine.mapInPandas(partial(nearest_counts, model=model), "corpus string, j int, n long")
+              .groupBy("corpus", "j").agg(F.sum("n").alias("n")).collect())
+    model.destroy()
+    weights = {c: np.zeros(len(v)) for c, v in cands.items()}
+    for r in counts:
+        weights[r["corpus"]][r["j"]] = r["n"]
+    fits = {}
+    for c in batch:
+        for k in plan[c]:
+            rng = np.random.default_rng([int(seed), k, zlib.crc32(c.encode("utf-8"))])
+            fits[(c, k)] = _local_kmeans(cands[c], np.maximum(weights[c], 0.0), k, rng)
+    return fits
+
+
 def sweep_k_lockstep(compact: DataFrame, corpora: Sequence[str],
                      ks: Iterable[int] = range(2, 21), seed: int = 1, max_iter: int = 20,
-                     tol: float = 1e-4, max_centre_bytes: int = MAX_SWEEP_CENTRE_BYTES):
+                     tol: float = 1e-4, max_centre_bytes: int = MAX_SWEEP_CENTRE_BYTES,
+                     init_steps: int = 2):
     """The k sweep with every k of every corpus fitted at once: ``corpus, k, wssse`` rows.
 
-    Each pass over the (cached) sample serves all fits: one k-means++ draw per pass while seeding
-    (the first k draws seed the fit with k clusters, so seeding is shared by all k), then one Lloyd
-    step per pass, in which every task assigns its own documents to the nearest centre of each fit
-    in numpy and Spark sums the members per cluster. A sweep of k = 2..20 thus reads the sample
-    about 40 times instead of about 19 x 20 times. Centres are dense over a corpus's renumbered
+    Each pass over the (cached) sample serves all fits: k-means|| seeding shared by all k of a
+    corpus (about six passes, see ``_seed_parallel``), then one Lloyd step per pass, in which
+    every task assigns its own documents to the nearest centre of each fit in numpy and Spark sums
+    the members per cluster. A sweep of k = 2..20 thus reads the sample at most about 26 times
+    instead of about 19 x 25 times. Centres are dense over a corpus's renumbered
     buckets and are broadcast; corpora are grouped so the centres of a pass stay within
     ``max_centre_bytes``, and a corpus whose centres alone exceed it is swept with MLlib instead.
 
     Like MLlib, a fit stops when no centre moves more than ``tol``, an empty cluster keeps its
     centre, and the reported cost is that of the last assignment. k is capped at the corpus's
-    number of distinct vectors; draws use a seeded hash of ``doc_id``, so reruns repeat.
+    number of distinct vectors; draws use a seeded hash of ``doc_id`` and a seeded generator, so
+    reruns repeat.
     """
     spark = compact.sparkSession
     sc = spark.sparkContext
@@ -367,33 +441,9 @@ def sweep_k_lockstep(compact: DataFrame, corpora: Sequence[str],
     vecs = persist(compact.select("corpus", "doc_id", "indices", "values")
                    .repartition(parts, "doc_id"))
     h = F.xxhash64(F.lit(int(seed)), F.col("doc_id"))
-    pick_schema = "corpus string, key double, indices array<int>, values array<double>"
     sum_schema = "corpus string, k int, j int, d int, s double"
     for batch in _sweep_batches({c: need[c] for c in plan if c not in alone}, max_centre_bytes):
-        firsts = (vecs.where(F.col("corpus").isin(batch)).groupBy("corpus")
-                  .agg(F.min_by(F.struct("indices", "values"), h).alias("p")).collect())
-        seeds = {r["corpus"]: [_dense(r["p"]["indices"], r["p"]["values"], dims[r["corpus"]])]
-                 for r in firsts}
-        wanted = {c: max(plan[c]) for c in batch}
-        for step in range(1, max(wanted.values())):
-            active = [c for c in batch if len(seeds[c]) < wanted[c]]
-            if not active:
-                break
-            model = sc.broadcast({c: np.array(seeds[c]) for c in active})
-            picks = (vecs.where(F.col("corpus").isin(active))
-                     .mapInPandas(partial(seeding_pick, model=model, salt=f"{seed}:{step}"),
-                                  pick_schema)
-                     .groupBy("corpus").agg(F.max_by(F.struct("indices", "values"), "key")
-                                            .alias("p")).collect())
-            model.destroy()
-            drawn = {r["corpus"]: r["p"] for r in picks}
-            for c in active:
-                if c in drawn:
-                    seeds[c].append(_dense(drawn[c]["indices"], drawn[c]["values"], dims[c]))
-                else:
-                    wanted[c] = len(seeds[c])
-        fits = {(c, k): np.array(seeds[c][: min(k, len(seeds[c]))]) for c in batch
-                for k in plan[c]}
+        fits = _seed_parallel(vecs, batch, plan, dims, h, seed, init_steps)
         cost = {}
         active = set(fits)
         for _ in range(max_iter):

@@ -172,35 +172,58 @@ def _uniform(doc_ids, salt):
                      for d in doc_ids])
 
 
-def seeding_pick(batches, model, salt):
-    """One k-means++ draw per corpus and batch: each document is weighted by its squared distance
-    to the nearest centre chosen so far, and the batch's best weighted-reservoir key is emitted.
+def seeding_stats(batches, model, salt):
+    """One k-means|| pass per corpus and batch, against the candidate centres chosen so far.
 
-    ``model.value`` maps a corpus to the centres so far as rows of a dense matrix. Keys are
-    ``log(u) / w``; the largest key over all batches is a draw proportional to ``w``.
+    ``model.value`` maps a corpus to ``(C, phi, factor)``. With ``phi`` None the batch emits the
+    sum of squared distances to the nearest candidate (``key = -1``); otherwise it emits every
+    document drawn with probability ``min(1, factor * d^2 / phi)`` (``key = 1``), using a
+    repeatable uniform number per document and ``salt``.
     """
     import pandas as pd
 
-    centres = model.value
+    cands = model.value
     for pdf in batches:
         out = []
         for corpus, grp in pdf.groupby("corpus", sort=False):
-            if corpus not in centres:
+            if corpus not in cands:
                 continue
-            cmat = centres[corpus]
+            cmat, phi, factor = cands[corpus]
             lens, idx, vals = unpack(grp)
             d = _sq_distances(lens, idx, vals, cmat, (cmat * cmat).sum(axis=1)).min(axis=1)
-            if not np.any(d > 0):
+            if phi is None:
+                out.append((corpus, -1, float(d.sum()), [], []))
+                continue
+            if phi <= 0:
                 continue
             u = _uniform(grp["doc_id"].to_numpy(), f"{salt}:{corpus}")
-            keys = np.full(len(d), -np.inf)
-            keys[d > 0] = np.log(u[d > 0]) / d[d > 0]
-            best = int(np.argmax(keys))
-            out.append((corpus, float(keys[best]),
-                        [int(i) for i in grp["indices"].iloc[best]],
-                        [float(v) for v in grp["values"].iloc[best]]))
+            for r in np.flatnonzero(u < factor * d / phi):
+                out.append((corpus, 1, 0.0, [int(i) for i in grp["indices"].iloc[r]],
+                            [float(v) for v in grp["values"].iloc[r]]))
         if out:
-            yield pd.DataFrame(out, columns=["corpus", "key", "indices", "values"])
+            yield pd.DataFrame(out, columns=["corpus", "key", "s", "indices", "values"])
+
+
+def nearest_counts(batches, model):
+    """Per corpus and batch, how many documents have each candidate centre as their nearest
+    (equal distances go to the smaller index): rows ``corpus, j, n``."""
+    import pandas as pd
+
+    cands = model.value
+    for pdf in batches:
+        parts = []
+        for corpus, grp in pdf.groupby("corpus", sort=False):
+            if corpus not in cands:
+                continue
+            cmat = cands[corpus]
+            lens, idx, vals = unpack(grp)
+            near = np.argmin(_sq_distances(lens, idx, vals, cmat, (cmat * cmat).sum(axis=1)),
+                             axis=1)
+            n = np.bincount(near, minlength=cmat.shape[0])
+            parts.append(pd.DataFrame({"corpus": corpus, "j": np.arange(len(n), dtype=np.int32),
+                                       "n": n.astype(np.int64)}))
+        if parts:
+            yield pd.concat(parts, ignore_index=True)
 
 
 def lloyd_sums(batches, model):
