@@ -1,21 +1,24 @@
 """Rank-2 projection of each corpus's sparse document vectors (uncentred SVD or centred PCA).
 
 The top right singular vectors of each corpus's matrix ``A`` (documents x used buckets) come from
-block subspace iteration with a Rayleigh-Ritz step, all corpora of a batch at once:
+block Lanczos iteration on ``A^T A`` with full reorthogonalisation and thick restarts, all corpora
+of a batch at once:
 
 * A round is one distributed pass over the vectors. Every task multiplies its own documents by the
   current block and folds them back, ``Z_p = A_p^T (A_p V)``, with numpy over Arrow batches
   (``mapInPandas``); Spark sums the partial ``Z_p`` per ``(corpus, bucket)`` with a map-side partial
   aggregation and one shuffle. No task ever holds more than its own documents.
-* The block is indexed by the buckets a corpus uses, so it has at most 2^18 rows per corpus however
-  many documents there are. It is the only thing the driver holds (like the centres of an MLlib
-  k-means model) and is shipped to the tasks as a broadcast variable. Corpora are processed in
-  batches whose blocks together stay under ``max_block_bytes``.
+* Blocks are indexed by the buckets a corpus uses, so they have at most 2^18 rows per corpus however
+  many documents there are. The driver keeps the blocks multiplied so far and their products (at
+  most ``max_basis`` columns each, like the Krylov basis MLlib's ARPACK-based SVD keeps) and ships
+  only the newest block to the tasks as a broadcast variable. Corpora are processed in batches
+  whose bases together stay under ``max_block_bytes``.
 * Centring is implicit: with ``mu`` the corpus's mean vector over its ``m`` documents (zero vectors
   included), ``C^T C V = A^T A V - m mu (mu^T V)``, so the sparse entries stay sparse.
-* Each round the driver takes the Ritz pairs of the block and stops a corpus once the residuals of
-  its two leading Ritz vectors fall below ``tol`` times the largest Ritz value; otherwise the block
-  is re-orthonormalised and the next pass runs.
+* Each round the driver takes the Ritz pairs of the whole basis and stops a corpus once the
+  residuals of its two leading Ritz vectors fall below ``tol`` times the largest Ritz value;
+  otherwise the newest product, orthogonalised against the basis, is the next block. When the
+  basis is full it is cut back to its leading ``block`` Ritz vectors.
 
 Each direction is signed so its entry of largest magnitude is positive (ties: smaller bucket).
 Directions beyond the matrix's rank give 0. A last map-only pass computes ``X1, X2`` per document.
@@ -34,11 +37,13 @@ from paperlens.operators.clustering import vector_entries
 from paperlens.operators.kernels import fold_block, project_rows
 from paperlens.session import cut_lineage
 
-BLOCK = 32
+BLOCK = 16
+MAX_BASIS = 64
 MAX_ROUNDS = 300
 TOL = 1e-10
 MAX_BLOCK_BYTES = 256 << 20
 RANK_EPS = 1e-12
+TIE_RTOL = 1e-9
 
 
 def _batches(sizes: dict[str, int], width: int, budget: int) -> list[list[str]]:
@@ -56,6 +61,20 @@ def _batches(sizes: dict[str, int], width: int, budget: int) -> list[list[str]]:
     return out
 
 
+def _orthogonal_part(z: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """Orthonormal basis of the part of ``z``'s columns orthogonal to ``q`` (orthonormal
+    columns); directions below a relative 1e-10 of the largest are dropped."""
+    for _ in range(2):
+        if q.shape[1]:
+            z = z - q @ (q.T @ z)
+    if z.shape[1] == 0:
+        return z
+    u, sv, _ = np.linalg.svd(z, full_matrices=False)
+    if len(sv) == 0 or sv[0] <= 0:
+        return z[:, :0]
+    return u[:, sv > 1e-10 * sv[0]]
+
+
 def _ritz(v: np.ndarray, z: np.ndarray):
     """Ritz values (descending) and vectors of the block ``v`` given ``z = M v``."""
     h = v.T @ z
@@ -72,14 +91,16 @@ def _directions(v: np.ndarray, z: np.ndarray) -> np.ndarray:
     for j in range(min(2, len(vals))):
         if top > 0 and vals[j] > RANK_EPS * top:
             col = v @ vecs[:, j]
-            p = int(np.argmax(np.abs(col)))
+            # Magnitudes equal up to rounding are a tie, won by the smaller bucket.
+            mag = np.abs(col)
+            p = int(np.flatnonzero(mag >= mag.max() * (1.0 - TIE_RTOL))[0])
             d[:, j] = col if col[p] > 0 else -col
     return d
 
 
 def project_2d(vectors: DataFrame, center: bool = False, block: int = BLOCK,
                max_rounds: int = MAX_ROUNDS, tol: float = TOL,
-               max_block_bytes: int = MAX_BLOCK_BYTES) -> DataFrame:
+               max_block_bytes: int = MAX_BLOCK_BYTES, max_basis: int = MAX_BASIS) -> DataFrame:
     """``corpus, doc_id, X1, X2`` for every document of ``vectors`` (zero vectors included)."""
     spark = vectors.sparkSession
     sc = spark.sparkContext
@@ -97,7 +118,7 @@ def project_2d(vectors: DataFrame, center: bool = False, block: int = BLOCK,
 
     fold_schema = "corpus string, j int, " + ", ".join(f"z{i} double" for i in range(block))
     final = {}
-    for batch in _batches(sizes, block, max_block_bytes):
+    for batch in _batches(sizes, 2 * max(max_basis, block), max_block_bytes):
         stats = col_sums.where(F.col("corpus").isin(batch)).toArrow().to_pandas()
         state = {}
         for corpus in batch:
@@ -109,7 +130,8 @@ def project_2d(vectors: DataFrame, center: bool = False, block: int = BLOCK,
             mu = rows["s"].to_numpy(np.float64) / m[corpus] if center else None
             rng = np.random.default_rng(zlib.crc32(corpus.encode("utf-8")))
             v = np.linalg.qr(rng.standard_normal((n, min(block, n))))[0]
-            state[corpus] = {"buckets": buckets, "mu": mu, "v": v, "z": None, "zv": None}
+            state[corpus] = {"buckets": buckets, "mu": mu, "v": v,
+                             "q": np.zeros((n, 0)), "w": np.zeros((n, 0))}
         active = sorted(state)
         for _ in range(max_rounds):
             if not active:
@@ -129,18 +151,29 @@ def project_2d(vectors: DataFrame, center: bool = False, block: int = BLOCK,
                 z[rows["j"].to_numpy(np.int64)] = rows[[f"z{i}" for i in range(v.shape[1])]].to_numpy()
                 if s["mu"] is not None:
                     z -= m[corpus] * np.outer(s["mu"], s["mu"] @ v)
-                s["z"], s["zv"] = z, v
-                vals, vecs_ = _ritz(v, z)
+                s["q"] = np.hstack([s["q"], v])
+                s["w"] = np.hstack([s["w"], z])
+                vals, vecs_ = _ritz(s["q"], s["w"])
                 top = vals[0]
                 lead = vecs_[:, : min(2, len(vals))]
-                resid = np.linalg.norm(z @ lead - (v @ lead) * vals[: lead.shape[1]], axis=0)
+                resid = np.linalg.norm(
+                    s["w"] @ lead - (s["q"] @ lead) * vals[: lead.shape[1]], axis=0)
                 if top <= 0 or np.all(resid <= tol * top):
                     continue
-                s["v"] = np.linalg.qr(z)[0]
+                nxt = _orthogonal_part(z, s["q"])
+                if nxt.shape[1] == 0:
+                    continue
+                if s["q"].shape[1] + nxt.shape[1] > max_basis:
+                    keep = vecs_[:, :block]
+                    s["q"], s["w"] = s["q"] @ keep, s["w"] @ keep
+                    nxt = _orthogonal_part(nxt, s["q"])
+                    if nxt.shape[1] == 0:
+                        continue
+                s["v"] = nxt
                 still.append(corpus)
             active = still
         for corpus, s in state.items():
-            d = _directions(s["zv"], s["z"])
+            d = _directions(s["q"], s["w"])
             offset = s["mu"] @ d if s["mu"] is not None else np.zeros(2)
             final[corpus] = (s["buckets"], d, offset)
 
