@@ -102,3 +102,21 @@ def test_topic_report_chains_export_predictions_and_report(spark, scratch_dir):
     assert any(r["scope"] == "category" for r in rows)
     for r in rows:
         assert r["keyword"].isascii() and r["keyword"].isalpha() and 1 <= r["rank"] <= 100
+
+
+def test_keyword_report_reads_written_prediction_folders(spark, scratch_dir):
+    from paperlens.operators import keywords as K
+    from paperlens.plans import keyword_jobs as KJ
+    from paperlens.sources.sinks import write_predictions
+
+    rows = [("cs.DB", ["graph", "query", "3d"], [2.0, 1.0, 0.5], 0),
+            ("cs.DB", ["graph"], [1.0], 1), ("cs.DB", [], [], 1),
+            ("cs.PF", ["node", "graph"], [0.5, 0.2], 0)]
+    preds = spark.createDataFrame(
+        rows, "corpus string, keywords array<string>, scores array<double>, cluster int")
+    out = os.path.join(scratch_dir, "predictions")
+    write_predictions(preds, out)
+    got = KJ.keyword_report_from_files(spark, out, layout="folders")
+    want = K.keyword_report(preds)
+    assert sorted(got.collect()) == sorted(want.collect())
+    assert {r["corpus"] for r in got.collect()} == {"cs.DB", "cs.PF"}
