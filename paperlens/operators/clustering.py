@@ -457,18 +457,18 @@ def sweep_k_lockstep(compact: DataFrame, corpora: Sequence[str],
                     .mapInPandas(partial(lloyd_sums, model=model), sum_schema)
                     .groupBy("corpus", "k", "j", "d").agg(F.sum("s").alias("s")).toArrow().to_pandas())
             model.destroy()
-            for (c, k), part in sums.groupby(["corpus", "k"]):
+            jj, dd, ss = (sums[col].to_numpy() for col in ("j", "d", "s"))
+            for (c, k), pos in sums.groupby(["corpus", "k"]).indices.items():
+                k = int(k)
+                j, d, v = jj[pos], dd[pos], ss[pos]
                 old = fits[(c, k)]
                 counts = np.zeros(len(old))
-                members = part[part["d"] == -1]
-                counts[members["j"].to_numpy()] = members["s"].to_numpy()
-                cost[(c, k)] = float(part.loc[part["d"] == -2, "s"].sum())
-                coords = part[part["d"] >= 0]
+                counts[j[d == -1]] = v[d == -1]
+                cost[(c, k)] = float(v[d == -2].sum())
+                at = d >= 0
                 new = old.copy()
-                filled = counts > 0
-                new[filled] = 0.0
-                new[coords["j"].to_numpy(), coords["d"].to_numpy()] = (
-                    coords["s"].to_numpy() / counts[coords["j"].to_numpy()])
+                new[counts > 0] = 0.0
+                new[j[at], d[at]] = v[at] / counts[j[at]]
                 fits[(c, k)] = new
                 if ((new - old) ** 2).sum(axis=1).max() <= tol * tol:
                     active.discard((c, k))
