@@ -79,3 +79,31 @@ def test_registered_stream_jobs_match_batch(spark):
     lines = read_table(spark, data, "prediction_lines")
     assert spark_rows(SJ.stream_prediction_records(spark, data)) == spark_rows(
         SP.prediction_records(lines))
+
+
+def test_author_counts_with_rocksdb_state_survive_restart(spark, arriving):
+    from paperlens.session import DEFAULT_CONF
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    source, papers = arriving
+    root = tempfile.mkdtemp(prefix="paperlens-stream-")
+    out, ck = os.path.join(root, "out"), os.path.join(root, "ck")
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, DEFAULT_CONF[key])
+    try:
+        def start(max_files, available_now):
+            stream = S.paper_stream(spark, source, max_files)
+            return S.start_counts(stream, S.author_keys, out, ck, available_now=available_now,
+                                  processing_time=None if available_now else "0 seconds")
+
+        _run_in_two_sessions(spark, start)
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+    got = S.read_current_counts(spark, out, ["author"])
+    assert spark_rows(got) == spark_rows(C.papers_per_author(papers))
+    # RocksDB keeps its state snapshots as zip files in the checkpoint.
+    assert any(f.endswith(".zip") for _, _, files in os.walk(os.path.join(ck, "state"))
+               for f in files)
