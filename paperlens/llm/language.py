@@ -26,6 +26,7 @@ ROWS = 1 << 13
 WIDTHS = (3, 4)
 DIMENSIONS = 16
 TRAINING_TEXTS = 500
+STEADY = np.float32(4)
 
 
 def subwords(text: K.TextSlice, rows: int = ROWS) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +92,7 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def fit(shares: np.ndarray, labels: np.ndarray, languages: list[str], epochs: int = 30, batch: int = 16,
-        rate: float = 0.3, seed: int = 0) -> LanguageModel:
+        rate: float = 1.0, seed: int = 0) -> LanguageModel:
     """Train on four fifths of the rows and calibrate on the rest by a common factor on the logits."""
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(labels))
@@ -109,6 +110,8 @@ def fit(shares: np.ndarray, labels: np.ndarray, languages: list[str], epochs: in
             x = shares[rows] * scale
             hidden = x @ embed
             error = (softmax(hidden @ out + bias) - truth[rows]) / len(rows)
+            # Short texts have large averages; a step that grows with them would not converge.
+            error /= np.maximum(1, np.square(x).sum(axis=1, keepdims=True) / STEADY)
             back = error @ out.T
             out -= step * (hidden.T @ error)
             bias -= step * error.sum(axis=0)
@@ -171,7 +174,7 @@ def _predict(model: LanguageModel, text_at: int):
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text",
-                      least_score: float = 0.5) -> DataFrame:
+                      least_score: float = 0.4) -> DataFrame:
     """``(<id_col>, lang_pred, score, accepted)`` for every row of ``docs``, from its whole text.
 
     ``score`` is the calibrated chance that ``lang_pred`` is right; below ``least_score`` the document
