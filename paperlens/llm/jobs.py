@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,13 @@ from paperlens.llm.language import identify_language, train_language_model
 from paperlens.llm.mixing import mix_sources
 from paperlens.llm.near_duplicates import near_duplicates
 from paperlens.llm.packing import pack_documents
+from paperlens.llm.page_text import extract_page_text
 from paperlens.llm.quality import count_quality_model, judge_quality
 from paperlens.llm.repeated_passages import remove_repeated_passages
+from paperlens.llm.token_counts import count_tokens, read_vocabulary
+from paperlens.llm.vector_search import quantize, top_k
+from paperlens.llm.web_archive import archive_index, write_archives
+from paperlens.session import scratch_folder
 from paperlens.sources import read_table
 
 
@@ -53,3 +60,30 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     found = identify_language(docs, train_language_model(docs.where(~held_out())))
     return found.withColumn("held_out", F.coalesce(held_out(), F.lit(False)))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without menus, adverts and comments."""
+    return extract_page_text(read_table(spark, data_dir, "pages"))
+
+
+def page_archive(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Archive all pages as WARC files, equal payloads once, and list what the archives hold.
+
+    ``archive_dir`` must be new; by default it is a folder under the shared checkpoint folder.
+    """
+    archive_dir = archive_dir or scratch_folder(spark, "page-archive")
+    write_archives(read_table(spark, data_dir, "pages"), archive_dir)
+    return archive_index(spark, archive_dir)
+
+
+def token_counts(spark: SparkSession, data_dir: str, vocabulary_file: str | None = None) -> DataFrame:
+    """Tokens of every document in a public vocabulary, by default the one in ``TOKENIZER_DIR``."""
+    file = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return count_tokens(read_table(spark, data_dir, "documents"), read_vocabulary(file))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest neighbours, by whole-number inner product, of every twentieth vector."""
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("embedding", quantize(F.col("embedding")))
+    return top_k(vectors, F.col("vec_id") % 20 == 0, k=20)
