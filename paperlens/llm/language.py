@@ -22,10 +22,10 @@ from pyspark.sql.window import Window
 from paperlens.llm import text_kernel as K
 
 UNKNOWN = "und"
-ROWS = 1 << 13
+ROWS = 1 << 12
 WIDTHS = (3, 4)
 DIMENSIONS = 16
-TRAINING_TEXTS = 500
+TRAINING_TEXTS = 300
 STEADY = np.float32(4)
 
 

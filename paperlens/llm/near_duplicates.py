@@ -27,8 +27,10 @@ from paperlens.llm import text_kernel as K
 from paperlens.llm.components import connected_components
 from paperlens.llm.workspace import Workspace
 
-BINS = 128
-BAND = 4
+#: 64 bands of 8 bins: two sets at the threshold of 0.8 share a bucket but for 8 cases in a million, at
+#: 0.5 only one pair in five does.
+BINS = 512
+BAND = 8
 CENTRE_GROWTH = 8
 
 
@@ -50,13 +52,16 @@ def sketch_bins(values: np.ndarray, bounds: np.ndarray, bins: int = BINS) -> np.
     empty = np.flatnonzero(~filled & np.repeat(np.diff(bounds) > 0, bins))
     attempt = 0
     while len(empty):
-        attempt += 1
-        own = (empty % bins).astype(np.uint64)
-        donor = K.mix(own + np.uint64(attempt * bins)) % np.uint64(bins)
-        at = empty - empty % bins + donor.astype(np.int64)
-        found = filled[at]
-        sketch[empty[found]] = source[at[found]]
+        # The fewer bins are left, the more donors are tried at once; the first filled one counts.
+        tries = attempt + 1 + np.arange(min(max(100_000 // len(empty), 1), 1000))
+        own = (empty % bins)[:, None]
+        donor = K.mix((own + tries * bins).astype(np.uint64)) % np.uint64(bins)
+        at = empty[:, None] - own + donor.astype(np.int64)
+        hit = filled[at]
+        first_hit, found = hit.argmax(axis=1), hit.any(axis=1)
+        sketch[empty[found]] = source[at[found, first_hit[found]]]
         empty = empty[~found]
+        attempt = int(tries[-1])
     return sketch.reshape(rows, bins)
 
 
@@ -160,12 +165,14 @@ def _confirmed_links(rows: DataFrame, compared: DataFrame, work: Workspace, widt
     sets = work.save(
         rows.join(members.select("id").distinct(), "id", "left_semi")
         .mapInArrow(_sets(width), "id long, shingles array<long>"), "sets")
-    links, step, centres = None, 0, 1
+    component, step, centres = None, 0, 1
     pairs = members.where("id != centre").select("id", "centre").distinct()
     while True:
         found = work.save(_confirm(pairs, sets, percent), f"links-{step}")
-        links = found if links is None else links.union(found)
-        component = work.save(connected_components(links, work, f"round-{step}"), f"component-{step}")
+        if component is None or not found.isEmpty():
+            if component is not None:
+                found = found.union(component.select(F.col("component").alias("a"), F.col("vertex").alias("b")))
+            component = work.save(connected_components(found, work, f"round-{step}"), f"component-{step}")
         members = _unsettled(members, component, work, step)
         if members.isEmpty():
             return component
