@@ -2,10 +2,10 @@
 
 Lines are hashed in units. A repeated passage often starts in the middle of a line, so a line is cut
 further where the hash of two neighbouring words is a local minimum, about every seven words: the same
-words are cut at the same places whatever stands around them. Units are normalised (case, white space), their digests grouped over all
-documents, and each digest belongs to the earliest document that has it. A later document loses a
-stretch of text when all units in it are repeats and together have at least ``min_words`` words, so
-phrases that many texts share by chance stay.
+words are cut at the same places whatever stands around them. Units are normalised (case, white space),
+their digests grouped over all documents, and each digest belongs to the earliest document that has it. A
+later document loses a stretch of text when all units in it are repeats and together have at least
+``min_words`` words, so phrases that many texts share by chance stay.
 """
 
 from __future__ import annotations
@@ -41,12 +41,14 @@ def units(text: K.TextSlice, words: K.Words, hasher: K.SequenceHasher, reach: in
     lines = np.concatenate([[0], np.cumsum(text.data == ord("\n"))])[words.start]
     opens = np.ones(n, bool)
     opens[1:] = (words.row[1:] != words.row[:-1]) | (lines[1:] != lines[:-1])
-    pair = np.zeros(n + 2 * reach, np.uint64) + np.uint64(0xFFFFFFFFFFFFFFFF)
-    pair[reach + 1 : reach + n] = K.mix(words.hash[:-1] * K.BASE + words.hash[1:])
-    own = pair[reach : reach + n]
-    lowest = np.ones(n, bool)
-    for i in range(1, reach + 1):
-        lowest &= (own < pair[reach - i : reach - i + n]) & (own <= pair[reach + i : reach + i + n])
+    pair = np.full(n, np.iinfo(np.uint64).max)
+    pair[1:][~opens[1:]] = K.mix(words.hash[:-1] * K.BASE + words.hash[1:])[~opens[1:]]
+    # Only words of the same line count as neighbours, so equal lines are cut alike.
+    line, lowest = np.cumsum(opens), ~opens
+    for i in range(1, min(reach, n - 1) + 1):
+        near = line[i:] == line[:-i]
+        lowest[i:] &= ~near | (pair[i:] < pair[:-i])
+        lowest[:-i] &= ~near | (pair[:-i] <= pair[i:])
     opens |= lowest
     place = np.arange(n)
     since = place - np.maximum.accumulate(np.where(opens, place, 0))
