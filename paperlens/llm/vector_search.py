@@ -23,6 +23,8 @@ from paperlens.llm.workspace import Workspace
 PIVOTS = 32
 CANDIDATE_BLOCK = 1 << 14
 QUERY_BLOCK = 1 << 10
+#: Blocks that even a small table is cut into, so that several tasks share the search.
+LEAST_BLOCKS = 16
 
 
 def quantize(embedding: Column, scale: int = 64) -> Column:
@@ -112,7 +114,7 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec_i
                            queries.alias("asks")).dropna().groupBy("id").agg(F.min("vector").alias("vector"), F.max("asks").alias("asks")))
     rows = work.save(rows, "vectors")
     total, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
-    candidate_blocks, query_blocks = total // CANDIDATE_BLOCK + 1, asking // QUERY_BLOCK + 1
+    candidate_blocks, query_blocks = total // CANDIDATE_BLOCK + LEAST_BLOCKS, asking // QUERY_BLOCK + 1
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     block = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     candidates = rows.select("id", "vector", F.lit(False).alias("asks"), block(candidate_blocks).alias("part"),
