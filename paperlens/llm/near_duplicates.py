@@ -6,13 +6,15 @@
 2. Texts with equal sets collapse to one representative; only those are compared.
 3. Bands of the sketch name buckets. A bucket of n members gives n - 1 candidate pairs, all with the
    same centre, instead of n * n / 2. Each pair is confirmed on the full sets.
-4. A centre has then been compared with its whole bucket and leaves it. What remains is looked at again
-   only while a bucket still holds members of different components, with more centres each time. So no
-   link between members of a bucket is lost, and copies of one text never form all their pairs.
+4. While a bucket still spans several components, members outside its largest one become its next
+   centres, more of them each time. So no link between members of a bucket is lost, and copies of one
+   text never form all their pairs. One bit per bin of the sketch, the marks, tells most dissimilar
+   pairs before their full sets are read.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 
@@ -74,6 +76,12 @@ def band_keys(sketch: np.ndarray, band: int = BAND) -> np.ndarray:
     return keys
 
 
+def sketch_marks(sketch: np.ndarray) -> np.ndarray:
+    """One bit for every bin of each sketch, 64 to a number; equal bins have equal bits, others by chance."""
+    bits = K.mix(sketch + np.arange(1, sketch.shape[1] + 1, dtype=np.uint64) * K.BASE) & np.uint64(1)
+    return np.packbits(bits.astype(bool), axis=1).view(np.uint64)
+
+
 def _list_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.view(np.int64)))
 
@@ -91,16 +99,17 @@ def _sketches(width: int):
             for part, values, bounds in _shingle_sets(batch.column(1), width):
                 sizes = np.diff(bounds)
                 sums = np.concatenate([[np.uint64(0)], np.cumsum(K.mix(values + K.BASE))])
-                keys = band_keys(sketch_bins(values, bounds))
-                bands = np.arange(part.rows + 1) * keys.shape[1]
+                sketch = sketch_bins(values, bounds)
+                keys, marks = band_keys(sketch), sketch_marks(sketch)
+                bands, words = (np.arange(part.rows + 1) * found.shape[1] for found in (keys, marks))
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(part.first, part.rows),
                     pa.array(sizes.astype(np.int64)),
                     pa.array(np.diff(sums[bounds]).view(np.int64)),
                     pa.array(np.bitwise_xor.reduceat(np.append(values, np.uint64(0)), bounds[:-1])
                              .view(np.int64)),
-                    _list_column(keys.ravel(), bands),
-                ], ["id", "n_shingles", "sum_key", "xor_key", "buckets"])
+                    _list_column(keys.ravel(), bands), _list_column(marks.ravel(), words),
+                ], ["id", "n_shingles", "sum_key", "xor_key", "buckets", "marks"])
 
     return run
 
@@ -131,7 +140,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     sketches = work.save(
         rows.mapInArrow(_sketches(shingle_words),
-                        "id long, n_shingles long, sum_key long, xor_key long, buckets array<long>"),
+                        "id long, n_shingles long, sum_key long, xor_key long, buckets array<long>, "
+                        "marks array<long>"),
         "sketches")
     same_set = ["n_shingles", "sum_key", "xor_key"]
     copies = work.save(
@@ -159,44 +169,61 @@ def _confirmed_links(rows: DataFrame, compared: DataFrame, work: Workspace, widt
                      percent: int) -> DataFrame:
     """Components over all confirmed links between the members of a common bucket."""
     members = compared.select("id", F.explode("buckets").alias("bucket")).distinct()
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("centre"))
-    members = members.join(shared.where("n > 1"), "bucket")
-    members = work.save(members.select("bucket", "id", "centre"), "members-0")
-    sets = work.save(
-        rows.join(members.select("id").distinct(), "id", "left_semi")
-        .mapInArrow(_sets(width), "id long, shingles array<long>"), "sets")
-    component, step, centres = None, 0, 1
-    pairs = members.where("id != centre").select("id", "centre").distinct()
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = work.save(members.join(shared.select("bucket"), "bucket", "left_semi"), "members")
+    sketched = members.select("id").distinct()
+    marks = work.save(compared.select("id", "marks").dropDuplicates(["id"]).join(sketched, "id", "left_semi"), "marks")
+    sets = work.save(rows.join(sketched, "id", "left_semi").mapInArrow(_sets(width), "id long, shingles array<long>"),
+                     "sets")
+    component = done = None
+    step, most = 0, 1
     while True:
-        found = work.save(_confirm(pairs, sets, percent), f"links-{step}")
-        if component is None or not found.isEmpty():
-            if component is not None:
-                found = found.union(component.select(F.col("component").alias("a"), F.col("vertex").alias("b")))
-            component = work.save(connected_components(found, work, f"round-{step}"), f"component-{step}")
-        members = _unsettled(members, component, work, step)
-        if members.isEmpty():
-            return component
-        step, centres = step + 1, centres * CENTRE_GROWTH
-        # The lowest members of each bucket are its next centres, each compared with all above it.
-        order = Window.partitionBy("bucket").orderBy("id")
-        lowest = (members.withColumn("n", F.row_number().over(order)).where(F.col("n") <= centres)
-                  .select("bucket", F.col("id").alias("centre"), F.col("component").alias("of")))
-        lowest = work.save(lowest, f"centres-{step}")
-        pairs = (members.join(lowest, "bucket").where("id > centre and component != of")
-                 .select("id", "centre").distinct())
-        members = (members.select("bucket", "id")
-                   .join(lowest.select("bucket", F.col("centre").alias("id")), ["bucket", "id"], "left_anti"))
-
-
-def _unsettled(members: DataFrame, component: DataFrame, work: Workspace, step: int) -> DataFrame:
-    """Members, without the centres done, of the buckets that still span several components."""
-    if "centre" in members.columns:
-        members = members.where("id != centre").select("bucket", "id")
-    members = (members.join(component.withColumnRenamed("vertex", "id"), "id", "left")
-               .select("bucket", "id", F.coalesce("component", "id").alias("component")))
-    spans = (members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low != high").select("bucket"))
-    return work.save(members.join(spans, "bucket", "left_semi"), f"members-{step + 1}")
+        placed = members.withColumn("component", F.col("id")) if component is None else (
+            members.join(component.withColumnRenamed("vertex", "id"), "id", "left")
+            .select("bucket", "id", F.coalesce("component", "id").alias("component")))
+        placed = work.save(placed, f"placed-{step}")
+        centres = work.save(_next_centres(placed, done, most), f"centres-{step}")
+        if centres.isEmpty():
+            return component or connected_components(centres.select(F.col("id").alias("a"), F.col("id").alias("b")),
+                                                     work, "nothing")
+        found = _confirm(_similar_marks(centres, placed, marks, percent), sets, percent)
+        if component is not None:
+            found = found.union(component.select(F.col("component").alias("a"), F.col("vertex").alias("b")))
+        component = work.save(connected_components(found, work, f"round-{step}"), f"component-{step}")
+        done = centres.select("bucket", "id") if done is None else done.union(centres.select("bucket", "id"))
+        step, most = step + 1, most * CENTRE_GROWTH
+
+
+def _next_centres(placed: DataFrame, done: DataFrame | None, most: int) -> DataFrame:
+    """Up to ``most`` members of each bucket that are outside its largest component and not yet ``done``.
+
+    Once all of them have been compared with the whole bucket, none of its links is missing.
+    """
+    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    largest = parts.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("largest"),
+                                          F.count("*").alias("parts")).where("parts > 1")
+    outside = placed.join(largest.select("bucket", "largest"), "bucket").where("component != largest")
+    if done is not None:
+        outside = outside.join(done, ["bucket", "id"], "left_anti")
+    order = Window.partitionBy("bucket").orderBy("id")
+    return (outside.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
+            .select("bucket", "id", "component"))
+
+
+def _similar_marks(centres: DataFrame, placed: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(id, centre)`` of one bucket, not yet in one component, whose marks differ in few bits."""
+    apart = (1 - percent / 100) / 2
+    # One pair at the threshold in 300,000 differs in more bits than this by chance.
+    limit = math.ceil(BINS * apart + 4.5 * math.sqrt(BINS * apart * (1 - apart)))
+    centres = centres.join(marks.select("id", F.col("marks").alias("centre_marks")), "id").select(
+        F.col("bucket").alias("of_bucket"), F.col("id").alias("centre"), F.col("component").alias("of"),
+        "centre_marks")
+    members = (placed.join(centres.select(F.col("of_bucket").alias("bucket")).distinct(), "bucket", "left_semi")
+               .join(marks, "id"))
+    bits = sum(F.bit_count(F.col("marks")[i].bitwiseXOR(F.col("centre_marks")[i])) for i in range(BINS // 64))
+    near = ((F.col("bucket") == F.col("of_bucket")) & (F.col("component") != F.col("of")) & (bits <= limit))
+    return (members.join(centres, near)
+            .select(F.greatest("id", "centre").alias("id"), F.least("id", "centre").alias("centre")).distinct())
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
