@@ -172,7 +172,8 @@ def _confirmed_links(rows: DataFrame, compared: DataFrame, work: Workspace, widt
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = work.save(members.join(shared.select("bucket"), "bucket", "left_semi"), "members")
     sketched = members.select("id").distinct()
-    marks = work.save(compared.select("id", "marks").dropDuplicates(["id"]).join(sketched, "id", "left_semi"), "marks")
+    marks = work.save(compared.select("id", "marks", "buckets").dropDuplicates(["id"])
+                      .join(sketched, "id", "left_semi"), "marks")
     sets = work.save(rows.join(sketched, "id", "left_semi").mapInArrow(_sets(width), "id long, shingles array<long>"),
                      "sets")
     component = done = None
@@ -211,17 +212,22 @@ def _next_centres(placed: DataFrame, done: DataFrame | None, most: int) -> DataF
 
 
 def _similar_marks(centres: DataFrame, placed: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(id, centre)`` of one bucket, not yet in one component, whose marks differ in few bits."""
+    """Pairs ``(id, centre)`` of one bucket, not yet in one component, whose marks differ in few bits.
+
+    A pair that meets in several buckets comes from the lowest one, of those where the centre is one.
+    """
     apart = (1 - percent / 100) / 2
     # One pair at the threshold in 300,000 differs in more bits than this by chance.
     limit = math.ceil(BINS * apart + 4.5 * math.sqrt(BINS * apart * (1 - apart)))
-    centres = centres.join(marks.select("id", F.col("marks").alias("centre_marks")), "id").select(
+    leads = centres.groupBy("id").agg(F.collect_set("bucket").alias("leads"))
+    centres = centres.join(leads, "id").join(marks.select("id", F.col("marks").alias("centre_marks")), "id").select(
         F.col("bucket").alias("of_bucket"), F.col("id").alias("centre"), F.col("component").alias("of"),
-        "centre_marks")
+        "leads", "centre_marks")
     members = (placed.join(centres.select(F.col("of_bucket").alias("bucket")).distinct(), "bucket", "left_semi")
                .join(marks, "id"))
     bits = sum(F.bit_count(F.col("marks")[i].bitwiseXOR(F.col("centre_marks")[i])) for i in range(BINS // 64))
-    near = ((F.col("bucket") == F.col("of_bucket")) & (F.col("component") != F.col("of")) & (bits <= limit))
+    near = ((F.col("bucket") == F.col("of_bucket")) & (F.col("component") != F.col("of")) & (bits <= limit)
+            & (F.array_min(F.array_intersect("buckets", "leads")) == F.col("bucket")))
     return (members.join(centres, near)
             .select(F.greatest("id", "centre").alias("id"), F.least("id", "centre").alias("centre")).distinct())
 
