@@ -296,7 +296,7 @@ def sweep_k(compact: DataFrame, corpora: Sequence[str], ks: Iterable[int] = rang
     """Fit every k for every corpus and report ``corpus, k, wssse`` rows (a Python list).
 
     k is capped at the corpus's number of distinct vectors; an empty corpus is skipped. The cost
-    is the fitted model's training cost; a corpus of equal documents has the one point k = 1 at
+    is that of the final centres; a corpus of equal documents has the one point k = 1 at
     cost 0.
     """
     sizes = corpus_sizes(compact)
@@ -309,8 +309,11 @@ def sweep_k(compact: DataFrame, corpora: Sequence[str], ks: Iterable[int] = rang
     models = fit_many(compact, jobs, seed, max_iter, tol, parallelism,
                       rows={c: n for c, (n, _) in sizes.items()},
                       one_k_at_a_time=one_k_at_a_time)
-    return [(c, k, 0.0 if m is SINGLE_CLUSTER else float(m.summary.trainingCost))
-            for (c, k), m in models.items()]
+    costs = {job: 0.0 for job, m in models.items() if m is SINGLE_CLUSTER}
+    for corpus in sorted({c for c, _ in models.keys() - costs.keys()}):
+        costs |= centre_costs(compact, {job: np.array(m.clusterCenters()) for job, m in models.items()
+                                        if job[0] == corpus and job not in costs})
+    return [(c, k, costs[c, k]) for c, k in models]
 
 
 def _dense(indices, values, dim: int) -> np.ndarray:
@@ -319,19 +322,37 @@ def _dense(indices, values, dim: int) -> np.ndarray:
     return out
 
 
-def _sweep_batches(need: dict[str, int], budget: int) -> list[list[str]]:
-    out, cur, used = [], [], 0
-    for corpus in sorted(need):
-        if cur and used + need[corpus] > budget:
-            out.append(cur)
-            cur, used = [], 0
-        cur.append(corpus)
-        used += need[corpus]
-    if cur:
-        out.append(cur)
+def _sweep_batches(need: dict[tuple[str, int], int], budget: int) -> list[dict[str, list[int]]]:
+    """Fits ``(corpus, k)`` grouped so that the centres of a group, in bytes, stay within ``budget``.
+
+    A fit larger than that is a group of its own; one fit has at most k rows of 2^18 numbers.
+    """
+    out, used = [], 0
+    for corpus, k in sorted(need):
+        if not out or used + need[corpus, k] > budget:
+            out.append({})
+            used = 0
+        out[-1].setdefault(corpus, []).append(k)
+        used += need[corpus, k]
     return out
 
 
+def centre_costs(vectors: DataFrame, fits: dict[tuple[str, int], np.ndarray]) -> dict[tuple[str, int], float]:
+    """Squared distances of all documents to the nearest centre, summed, for every fit in one pass.
+
+    ``fits`` maps ``(corpus, k)`` to dense centres over the buckets of ``compact_vectors``.
+    """
+    shipped: dict[str, dict[int, np.ndarray]] = {}
+    for (corpus, k), centres in fits.items():
+        shipped.setdefault(corpus, {})[k] = centres
+    model = vectors.sparkSession.sparkContext.broadcast(shipped)
+    rows = (vectors.select("corpus", "doc_id", "indices", "values").where(F.col("corpus").isin(sorted(shipped)))
+            .mapInPandas(partial(lloyd_sums, model=model), "corpus string, k int, j int, d int, s double")
+            .where("d = -2").groupBy("corpus", "k").agg(F.sum("s").alias("cost")).collect())
+    model.destroy()
+    return {(r["corpus"], r["k"]): max(r["cost"], 0.0) for r in rows}
+
+
 def _local_kmeans(points: np.ndarray, weights: np.ndarray, k: int, rng, max_iter: int = 30
                   ) -> np.ndarray:
     """Weighted k-means++ on a small candidate set, then weighted Lloyd steps; all candidates
@@ -362,16 +383,17 @@ def _local_kmeans(points: np.ndarray, weights: np.ndarray, k: int, rng, max_iter
     return centres
 
 
-def _seed_parallel(vecs: DataFrame, batch: list[str], plan: dict, dims: dict, h, seed: int,
+def _seed_parallel(vecs: DataFrame, batch: dict[str, list[int]], plan: dict, dims: dict, h, seed: int,
                    init_steps: int) -> dict:
     """k-means|| seeding shared by all k of each corpus of ``batch``: a first document by a seeded
     hash, ``init_steps`` rounds that each draw about ``2 * max(k)`` documents in proportion to
     their squared distance (two passes per round), one pass weighting every candidate by the
     documents nearest to it, and for each k weighted k-means++ over the candidates on the driver.
+    ``plan`` has all k of a corpus and ``batch`` those to seed now, so batches do not change the result.
     Returns ``{(corpus, k): centres}``."""
     sc = vecs.sparkSession.sparkContext
     stat_schema = "corpus string, key int, s double, indices array<int>, values array<double>"
-    mine = vecs.where(F.col("corpus").isin(batch))
+    mine = vecs.where(F.col("corpus").isin(sorted(batch)))
     firsts = mine.groupBy("corpus").agg(F.min_by(F.struct("indices", "values"), h).alias("p"))
     cands = {r["corpus"]: [_dense(r["p"]["indices"], r["p"]["values"], dims[r["corpus"]])]
              for r in firsts.collect()}
@@ -397,7 +419,7 @@ def _seed_parallel(vecs: DataFrame, batch: list[str], plan: dict, dims: dict, h,
         weights[r["corpus"]][r["j"]] = r["n"]
     fits = {}
     for c in batch:
-        for k in plan[c]:
+        for k in batch[c]:
             rng = np.random.default_rng([int(seed), k, zlib.crc32(c.encode("utf-8"))])
             fits[(c, k)] = _local_kmeans(cands[c], np.maximum(weights[c], 0.0), k, rng)
     return fits
@@ -414,11 +436,11 @@ def sweep_k_lockstep(compact: DataFrame, corpora: Sequence[str],
     every task assigns its own documents to the nearest centre of each fit in numpy and Spark sums
     the members per cluster. A sweep of k = 2..20 thus reads the sample at most about 26 times
     instead of about 19 x 25 times. Centres are dense over a corpus's renumbered
-    buckets and are broadcast; corpora are grouped so the centres of a pass stay within
-    ``max_centre_bytes``, and a corpus whose centres alone exceed it is swept with MLlib instead.
+    buckets and are broadcast; fits are grouped so the centres of a pass stay within
+    ``max_centre_bytes``. The grouping has no influence on the result.
 
-    Like MLlib, a fit stops when no centre moves more than ``tol``, an empty cluster keeps its
-    centre, and the reported cost is that of the last assignment. k is capped at the corpus's
+    Like MLlib, a fit stops when no centre moves more than ``tol`` and an empty cluster keeps its
+    centre. The reported cost is that of the final centres. k is capped at the corpus's
     number of distinct vectors; draws use a seeded hash of ``doc_id`` and a seeded generator, so
     reruns repeat.
     """
@@ -433,18 +455,16 @@ def sweep_k_lockstep(compact: DataFrame, corpora: Sequence[str],
         chosen = sorted({min(k, cap) for k in ks if cap > 0})
         if chosen:
             plan[corpus] = chosen
-    need = {c: sum(ks_c) * dims[c] * 8 for c, ks_c in plan.items()}
-    alone = sorted(c for c in plan if need[c] > max_centre_bytes)
-    out = sweep_k(compact, alone, ks, seed, max_iter, tol) if alone else []
+    need = {(c, k): k * dims[c] * 8 for c in plan for k in plan[c]}
+    out = []
     # Every pass runs numpy over all fits, so the sample is spread over at least one task per core.
     parts = max(sc.defaultParallelism, compact.rdd.getNumPartitions())
     vecs = persist(compact.select("corpus", "doc_id", "indices", "values")
                    .repartition(parts, "doc_id"))
     h = F.xxhash64(F.lit(int(seed)), F.col("doc_id"))
     sum_schema = "corpus string, k int, j int, d int, s double"
-    for batch in _sweep_batches({c: need[c] for c in plan if c not in alone}, max_centre_bytes):
+    for batch in _sweep_batches(need, max_centre_bytes):
         fits = _seed_parallel(vecs, batch, plan, dims, h, seed, init_steps)
-        cost = {}
         active = set(fits)
         for _ in range(max_iter):
             if not active:
@@ -464,7 +484,6 @@ def sweep_k_lockstep(compact: DataFrame, corpora: Sequence[str],
                 old = fits[(c, k)]
                 counts = np.zeros(len(old))
                 counts[j[d == -1]] = v[d == -1]
-                cost[(c, k)] = float(v[d == -2].sum())
                 at = d >= 0
                 new = old.copy()
                 new[counts > 0] = 0.0
@@ -472,7 +491,7 @@ def sweep_k_lockstep(compact: DataFrame, corpora: Sequence[str],
                 fits[(c, k)] = new
                 if ((new - old) ** 2).sum(axis=1).max() <= tol * tol:
                     active.discard((c, k))
-        out += [(c, k, cost.get((c, k), 0.0)) for c in batch for k in plan[c]]
+        out += [(c, k, cost) for (c, k), cost in sorted(centre_costs(vecs, fits).items())]
     vecs.unpersist()
     return out
 

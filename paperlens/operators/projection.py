@@ -172,6 +172,8 @@ def project_2d(vectors: DataFrame, center: bool = False, block: int = BLOCK,
                 s["v"] = nxt
                 still.append(corpus)
             active = still
+        if active:
+            raise RuntimeError(f"the projection of {', '.join(active)} did not converge in {max_rounds} rounds")
         for corpus, s in state.items():
             d = _directions(s["q"], s["w"])
             offset = s["mu"] @ d if s["mu"] is not None else np.zeros(2)

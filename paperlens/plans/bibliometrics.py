@@ -17,7 +17,7 @@ from paperlens.operators import counts as C
 from paperlens.operators import papers as P
 from paperlens.operators import trends as T
 from paperlens.sources.sinks import export_by_category, write_jsonl
-from paperlens.sources.tables import read_papers, read_table
+from paperlens.sources.tables import read_papers, read_table, read_whole_papers
 
 
 # ---------------------------------------------------------------- flattened inputs
@@ -106,13 +106,13 @@ def cs_subcategory_year_counts(spark: SparkSession, data_dir: str, out: str | No
 
 def category_papers(spark: SparkSession, data_dir: str, category: str = "cs.DB") -> DataFrame:
     """Whole records carrying one subcategory tag."""
-    return P.filter_category(read_papers(spark, data_dir), category)
+    return P.filter_category(read_whole_papers(spark, data_dir), category)
 
 
 def cs_paper_export(spark: SparkSession, data_dir: str, out: str | None = None,
                     archive: str = "cs") -> DataFrame:
     """Whole records with a computing tag; written as JSON Lines to ``out`` when given."""
-    result = P.filter_archive(read_papers(spark, data_dir), archive)
+    result = P.filter_archive(read_whole_papers(spark, data_dir), archive)
     if out:
         write_jsonl(result, out)
     return result
@@ -122,7 +122,7 @@ def cs_subcategory_export(spark: SparkSession, data_dir: str, out: str | None =
                           archive: str = "cs") -> DataFrame:
     """Records per computing subcategory; with ``out``, each subcategory's whole records are
     written to their own folder ``<out>/category=<tag>`` (cross-listed records to each)."""
-    papers = read_papers(spark, data_dir)
+    papers = read_whole_papers(spark, data_dir)
     if out:
         prefix = f"{archive}."
         tagged = P.filter_archive(papers, archive).withColumn(

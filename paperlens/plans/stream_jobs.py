@@ -11,8 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from paperlens.session import scratch_folder
-from paperlens.sources.schema import PAPER_SCHEMA
-from paperlens.sources.tables import table_path
+from paperlens.sources.tables import read_whole_papers, table_path
 from paperlens.streaming import jobs as S
 
 
@@ -49,10 +48,11 @@ def stream_cs_paper_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving computing records appended, whole and exactly once, to a JSON Lines folder."""
     root = scratch_folder(spark, "cs-paper-export")
     out = os.path.join(root, "out")
-    q = S.start_archive_export(S.paper_stream(spark, *_src(data_dir, "paper_meta")), out,
-                               os.path.join(root, "checkpoint"))
+    schema = read_whole_papers(spark, data_dir).schema
+    papers = S.paper_stream(spark, *_src(data_dir, "paper_meta"), schema=schema)
+    q = S.start_archive_export(papers, out, os.path.join(root, "checkpoint"))
     q.awaitTermination()
-    return spark.read.schema(PAPER_SCHEMA).json(out)
+    return spark.read.schema(schema).json(out)
 
 
 def stream_prediction_records(spark: SparkSession, data_dir: str) -> DataFrame:

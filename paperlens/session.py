@@ -41,7 +41,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Streaming progress and lineage cuts go under it, never to a machine-local temporary folder.
     It is ``spark.checkpoint.dir`` when set, else the context's checkpoint folder, else Spark's
-    default streaming checkpoint location, else a folder inside the session's warehouse.
+    default streaming checkpoint location. A local session may have none of them and uses a folder
+    inside its warehouse; on a cluster that folder may not be shared, so a setting is required.
     """
     root = (
         spark.conf.get("spark.checkpoint.dir", None)
@@ -49,6 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         or spark.conf.get("spark.sql.streaming.checkpointLocation", None)
     )
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_paperlens_checkpoints"
     return root

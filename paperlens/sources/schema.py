@@ -34,6 +34,9 @@ PAPER_SCHEMA = StructType(
     ]
 )
 
+# Fields that public JSON dumps name with hyphens instead of underscores.
+HYPHENED_FIELDS = ("journal_ref", "report_no")
+
 # Raw lines of clustering result files.
 PREDICTION_LINE_SCHEMA = StructType(
     [

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from paperlens.functions.columns import corpus_name, submission_year
-from paperlens.sources.schema import PAPER_SCHEMA, TABLE_SCHEMAS
+from paperlens.sources.schema import HYPHENED_FIELDS, PAPER_SCHEMA, TABLE_SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -34,12 +34,24 @@ def read_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "paper_meta")
 
 
+def read_whole_papers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metadata snapshot with every column its files have, for exports of whole records."""
+    return spark.read.parquet(table_path(data_dir, "paper_meta"))
+
+
 def read_papers_json(spark: SparkSession, path: str, schema=PAPER_SCHEMA) -> DataFrame:
-    """A JSON Lines metadata dump. With ``schema=None`` the schema is inferred (an extra pass)."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
+    """A JSON Lines metadata dump. With ``schema=None`` the schema is inferred (an extra pass).
+
+    Public dumps spell some fields with a hyphen (``journal-ref``); their values come out under the
+    declared name.
+    """
+    if schema is None:
+        return spark.read.json(path)
+    hyphened = {f.name: f.name.replace("_", "-") for f in schema.fields if f.name in HYPHENED_FIELDS}
+    both = StructType([*schema.fields, *(StructField(name, StringType()) for name in hyphened.values())])
+    return spark.read.schema(both).json(path).select(
+        *(F.coalesce(f.name, F.col(f"`{hyphened[f.name]}`")).alias(f.name) if f.name in hyphened else F.col(f.name)
+          for f in schema.fields))
 
 
 def read_counts(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -47,9 +47,12 @@ def source_of(table_file_or_folder: str) -> tuple[str, str | None]:
 
 
 def paper_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                 file_filter: str | None = None) -> DataFrame:
-    """Metadata records arriving as Parquet files under the folder ``path``."""
-    return _stream(spark, PAPER_SCHEMA, path, max_files_per_trigger, file_filter)
+                 file_filter: str | None = None, schema=PAPER_SCHEMA) -> DataFrame:
+    """Metadata records arriving as Parquet files under the folder ``path``.
+
+    A stream needs its schema in advance; pass the files' own to keep columns beyond the declared ones.
+    """
+    return _stream(spark, schema, path, max_files_per_trigger, file_filter)
 
 
 def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,

@@ -209,3 +209,20 @@ def test_lockstep_sweep_costs(spark, budget):
     assert got[("t", 8)] == pytest.approx(0.0, abs=1e-12)
     assert got[("u", 5)] == pytest.approx(0.0, abs=1e-12)
     assert all(w >= 0 for w in got.values())
+
+
+def test_sweep_costs_are_those_of_the_final_centres_in_any_batches(spark):
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(60, 6)).round(3)
+    rows = [(c, f"{c}{i}", 6, list(range(6)), [float(x) for x in p]) for c in "tu" for i, p in enumerate(points)]
+    vectors = spark.createDataFrame(
+        rows, "corpus string, doc_id string, size int, indices array<int>, values array<double>")
+    compact = M.compact_vectors(vectors)
+    centres = points[:4] + 0.1
+    nearest = ((points[:, None] - centres[None]) ** 2).sum(axis=2).min(axis=1).sum()
+    assert M.centre_costs(compact, {("t", 4): centres}) == {("t", 4): pytest.approx(nearest)}
+    curves = [{(c, k): w for c, k, w in M.sweep_k_lockstep(compact, ["t", "u"], ks=range(2, 6), max_iter=n,
+                                                             max_centre_bytes=size)}
+              for n in (1, 3) for size in (M.MAX_SWEEP_CENTRE_BYTES, 200)]
+    assert curves[0] == pytest.approx(curves[1]) and curves[2] == pytest.approx(curves[3])
+    assert all(curves[2][job] <= curves[0][job] + 1e-9 for job in curves[0])
