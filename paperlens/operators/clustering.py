@@ -216,7 +216,7 @@ def distinct_vector_counts(compact: DataFrame) -> dict[str, int]:
 def corpus_sizes(compact: DataFrame) -> dict[str, tuple[int, int]]:
     """``{corpus: (rows, distinct vectors)}`` in one aggregation (one row per corpus)."""
     rows = (
-        compact.groupBy("corpus", "indices", "values").agg(F.count(F.lit(1)).alias("n"))
+        compact.groupBy("corpus", F.xxhash64("indices", "values").alias("vector")).agg(F.count(F.lit(1)).alias("n"))
         .groupBy("corpus").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct"))
         .collect()
     )
@@ -459,8 +459,9 @@ def sweep_k_lockstep(compact: DataFrame, corpora: Sequence[str],
     out = []
     # Every pass runs numpy over all fits, so the sample is spread over at least one task per core.
     parts = max(sc.defaultParallelism, compact.rdd.getNumPartitions())
+    # Sorted by corpus, cached blocks without any of a pass's corpora are skipped.
     vecs = persist(compact.select("corpus", "doc_id", "indices", "values")
-                   .repartition(parts, "doc_id"))
+                   .repartition(parts, "doc_id").sortWithinPartitions("corpus", "doc_id"))
     h = F.xxhash64(F.lit(int(seed)), F.col("doc_id"))
     sum_schema = "corpus string, k int, j int, d int, s double"
     for batch in _sweep_batches(need, max_centre_bytes):

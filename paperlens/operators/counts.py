@@ -60,21 +60,25 @@ def prefix_category_year_counts(
     """``main_category, year, count`` with each tag labelled by the first listed prefix it starts
     with (plain text, so ``math`` listed first claims ``math-ph`` tags); unmatched tags drop.
 
-    Without ``prefixes`` the main categories in ``main_category_counts`` order are used; that list
-    is one row per main category, so it is small and collected once to build the expression.
+    Without ``prefixes`` the main categories in ``main_category_counts`` order are used. Tags are
+    counted first, so only one row per tag and year is labelled.
     """
+    counts = _count(paper_tag_years(papers).select("category", "year"), "category", "year")
     if prefixes is None:
-        prefixes = [r["main_category"] for r in main_category_counts(papers).collect()]
-    if not prefixes:
-        tags = paper_tag_years(papers).where(F.lit(False))
-        return _count(tags.select(F.col("category").alias("main_category"), "year"),
-                      "main_category", "year")
-    tags = paper_tag_years(papers).select(
-        classify_prefix("category", prefixes).alias("main_category"), "year"
-    )
-    return _count(tags.where(F.col("main_category").isNotNull()), "main_category", "year").orderBy(
-        F.asc("main_category"), F.asc_nulls_first("year")
-    )
+        listed = counts.groupBy(main_category("category").alias("main_category")).agg(F.sum("count").alias("tags"))
+        starts = counts.select("category").distinct().select(
+            "category", F.explode(F.sequence(F.lit(0), F.length("category"))).alias("n")
+        ).select("category", F.left("category", "n").alias("main_category"))
+        first = F.min(F.struct((-F.col("tags")).alias("order"), "main_category"))["main_category"]
+        labels = starts.join(listed, "main_category").groupBy("category").agg(first.alias("main_category"))
+        labelled = counts.join(labels, "category")
+    elif prefixes:
+        labelled = counts.withColumn("main_category", classify_prefix("category", prefixes))
+    else:
+        labelled = counts.withColumn("main_category", F.lit(None).cast("string"))
+    return (labelled.where(F.col("main_category").isNotNull()).groupBy("main_category", "year")
+            .agg(F.sum("count").alias("count"))
+            .orderBy(F.asc("main_category"), F.asc_nulls_first("year")))
 
 
 def subcategories(papers: DataFrame, archive: str = "cs") -> DataFrame:

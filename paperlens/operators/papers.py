@@ -111,8 +111,10 @@ def corpus_abstracts(papers: DataFrame, archive: str = "cs") -> DataFrame:
     is a corpus. A null abstract becomes the empty string.
     """
     prefix = f"{archive}."
-    # The latest record decides the tags, so every record takes part in the choice.
-    latest = latest_records(papers.select("id", "update_date", "abstract", "categories"))
+    # The latest record decides the tags, so every record of a paper that ever had one takes part.
+    tagged = papers.where(F.col("categories").contains(prefix)).select("id").distinct()
+    records = papers.select("id", "update_date", "abstract", "categories").join(tagged, "id", "left_semi")
+    latest = latest_records(records)
     latest = latest.where(F.col("categories").contains(prefix))
     tags = F.array_distinct(F.filter(category_tags(), lambda t: t.startswith(prefix)))
     return latest.select(

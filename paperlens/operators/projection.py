@@ -33,9 +33,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperlens.operators.clustering import vector_entries
+from paperlens.operators.clustering import persist, vector_entries
 from paperlens.operators.kernels import fold_block, project_rows
-from paperlens.session import cut_lineage
+from paperlens.session import save_by
 
 BLOCK = 16
 MAX_BASIS = 64
@@ -101,15 +101,18 @@ def _directions(v: np.ndarray, z: np.ndarray) -> np.ndarray:
 def project_2d(vectors: DataFrame, center: bool = False, block: int = BLOCK,
                max_rounds: int = MAX_ROUNDS, tol: float = TOL,
                max_block_bytes: int = MAX_BLOCK_BYTES, max_basis: int = MAX_BASIS) -> DataFrame:
-    """``corpus, doc_id, X1, X2`` for every document of ``vectors`` (zero vectors included)."""
+    """``corpus, doc_id, X1, X2`` for every document of ``vectors`` (zero vectors included).
+
+    Each batch of corpora reads its own vectors once and caches them for its rounds, so pass a written
+    table, best one with a folder per corpus (``paperlens.session.save_by``).
+    """
     spark = vectors.sparkSession
     sc = spark.sparkContext
-    vecs = cut_lineage(vectors.select("corpus", "doc_id", "indices", "values"))
+    vecs = vectors.select("corpus", "doc_id", "indices", "values")
     # Per corpus and used bucket: the column sum (for the mean); per corpus: document count.
-    col_sums = cut_lineage(
+    col_sums = save_by(
         vector_entries(vecs).where(F.col("value") != 0)
-        .groupBy("corpus", "bucket").agg(F.sum("value").alias("s"))
-    )
+        .groupBy("corpus", "bucket").agg(F.sum("value").alias("s")), "corpus")
     m = {r["corpus"]: r["m"] for r in vecs.groupBy("corpus").agg(F.count(F.lit(1)).alias("m"))
          .collect()}
     sizes = {c: 0 for c in m}
@@ -133,11 +136,15 @@ def project_2d(vectors: DataFrame, center: bool = False, block: int = BLOCK,
             state[corpus] = {"buckets": buckets, "mu": mu, "v": v,
                              "q": np.zeros((n, 0)), "w": np.zeros((n, 0))}
         active = sorted(state)
+        batch_vecs = vecs.where(F.col("corpus").isin(active))
+        if batch_vecs.rdd.getNumPartitions() < sc.defaultParallelism:
+            batch_vecs = batch_vecs.repartition(sc.defaultParallelism)
+        batch_vecs = persist(batch_vecs)
         for _ in range(max_rounds):
             if not active:
                 break
             model = sc.broadcast({c: (state[c]["buckets"], state[c]["v"]) for c in active})
-            part = vecs.where(F.col("corpus").isin(active)).mapInPandas(
+            part = batch_vecs.where(F.col("corpus").isin(active)).mapInPandas(
                 partial(fold_block, model=model, width=block), fold_schema)
             total = part.groupBy("corpus", "j").agg(
                 *[F.sum(f"z{i}").alias(f"z{i}") for i in range(block)]).toArrow().to_pandas()
@@ -172,6 +179,7 @@ def project_2d(vectors: DataFrame, center: bool = False, block: int = BLOCK,
                 s["v"] = nxt
                 still.append(corpus)
             active = still
+        batch_vecs.unpersist()
         if active:
             raise RuntimeError(f"the projection of {', '.join(active)} did not converge in {max_rounds} rounds")
         for corpus, s in state.items():

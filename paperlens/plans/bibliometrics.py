@@ -8,6 +8,7 @@ counts) take that output as a DataFrame, so one plan covers the chain.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,15 @@ from paperlens.operators import trends as T
 from paperlens.sources.sinks import export_by_category, write_jsonl
 from paperlens.sources.tables import read_papers, read_table, read_whole_papers
 
+log = logging.getLogger(__name__)
+
+
+def report_shape(name: str, df: DataFrame) -> None:
+    """Log the number of records and columns of ``df`` and the type of each column."""
+    shape = C.dataset_shape(df).first()
+    fields = "\n".join(f"  {f.name}: {f.dataType.simpleString()}" for f in df.schema.fields)
+    log.info("%s: %d records, %d columns\n%s", name, shape["n_rows"], shape["n_columns"], fields)
+
 
 # ---------------------------------------------------------------- flattened inputs
 
@@ -38,7 +48,7 @@ def paper_year_counts(spark: SparkSession, data_dir: str, out: str | None = None
     """Records per first-version year; written as JSON Lines to ``out`` when given."""
     result = C.papers_per_year(read_papers(spark, data_dir))
     if out:
-        write_jsonl(result, out, single_file=True)
+        write_jsonl(result, out, single_file=True, sort_by=["year"])
     return result
 
 
@@ -62,7 +72,7 @@ def main_category_counts(spark: SparkSession, data_dir: str, out: str | None = N
     """Tag occurrences per main category, largest first."""
     result = C.main_category_counts(read_papers(spark, data_dir))
     if out:
-        write_jsonl(result, out, single_file=True)
+        write_jsonl(result, out, single_file=True, sort_by=[F.desc("count"), "main_category"])
     return result
 
 
@@ -80,7 +90,7 @@ def main_category_year_counts(spark: SparkSession, data_dir: str, out: str | Non
                              "left_semi").orderBy(F.asc("main_category"),
                                                   F.asc_nulls_first("year"))
     if out:
-        write_jsonl(result, out, single_file=True)
+        write_jsonl(result, out, single_file=True, sort_by=["main_category", "year"])
     return result
 
 
@@ -100,7 +110,7 @@ def cs_subcategory_year_counts(spark: SparkSession, data_dir: str, out: str | No
     """Subcategory tag occurrences per year, restricted to the archive's subcategory list."""
     result = C.cs_subcategory_year_counts(read_papers(spark, data_dir), archive)
     if out:
-        write_jsonl(result, out, single_file=True)
+        write_jsonl(result, out, single_file=True, sort_by=["category", "year"])
     return result
 
 
@@ -111,8 +121,10 @@ def category_papers(spark: SparkSession, data_dir: str, category: str = "cs.DB")
 
 def cs_paper_export(spark: SparkSession, data_dir: str, out: str | None = None,
                     archive: str = "cs") -> DataFrame:
-    """Whole records with a computing tag; written as JSON Lines to ``out`` when given."""
+    """Whole records with a computing tag; written as JSON Lines to ``out`` when given. Their number
+    and columns are logged."""
     result = P.filter_archive(read_whole_papers(spark, data_dir), archive)
+    report_shape(f"{archive} records", result)
     if out:
         write_jsonl(result, out)
     return result
@@ -143,9 +155,10 @@ def snapshot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-column count, mean, stddev, min, approximate quartiles and max of the scalar columns.
 
     Numeric statistics use the values that convert to a double; the quartiles are Spark's
-    approximate percentiles.
+    approximate percentiles. The number of records and the schema are logged.
     """
     papers = read_papers(spark, data_dir)
+    report_shape("snapshot", papers)
     scalar = [f.name for f in papers.schema.fields if f.dataType.simpleString() == "string"]
     return papers.select(*scalar).summary(
         "count", "mean", "stddev", "min", "25%", "50%", "75%", "max"

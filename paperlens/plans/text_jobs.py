@@ -64,10 +64,12 @@ def lemmatized_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tf(spark: SparkSession, data_dir: str, reused: bool = False):
-    """Corpus documents and term frequencies. ``reused`` writes the frequencies once (to the
-    shared checkpoint folder) for plans that read them twice, for document frequencies and for
-    the weights, instead of tokenizing every abstract twice."""
+    """Corpus documents and term frequencies. ``reused`` writes both once (to the shared checkpoint
+    folder) for plans that read them twice, for document frequencies and for the weights, instead
+    of gathering and tokenizing every abstract twice."""
     docs = corpus_docs(spark, data_dir)
+    if reused:
+        docs = cut_lineage(docs)
     tf = X.term_frequencies(docs, *_lexicon(spark, data_dir))
     return docs, cut_lineage(tf) if reused else tf
 
@@ -107,5 +109,5 @@ def pruned_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """One pruned sparse TF-IDF vector over 2^18 buckets per document, empty ones included."""
-    docs, tf = _tf(spark, data_dir)
+    docs, tf = _tf(spark, data_dir, reused=True)
     return X.document_vectors(docs, cut_lineage(X.hashed_term_frequencies(tf)))

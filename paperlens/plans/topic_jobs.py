@@ -1,9 +1,9 @@
 """Topic discovery per computing subcategory: TF-IDF vectors, choice of k, k-means, keyword
 predictions and a 2-D projection, plus the end-to-end report.
 
-The vectors are materialised once per run (checkpointed into the session's shared checkpoint folder
-when one is set, else persisted) because every later step - the k sweep, the final fits, the
-assignments and the projection - reads them again.
+Documents, terms and vectors are written once per run, the vectors in one folder per corpus, because
+every later step - the k sweep, the final fits, the assignments and the projection - reads them
+again, mostly one corpus at a time.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from paperlens.operators import papers as P
 from paperlens.operators import projection as PR
 from paperlens.operators import text as X
 from paperlens.plans import bibliometrics as B
-from paperlens.session import cut_lineage, scratch_folder
+from paperlens.session import cut_lineage, save_by, scratch_folder
 from paperlens.sources import predictions as SP
 from paperlens.sources.sinks import write_keywords, write_predictions, write_projection
 from paperlens.sources.tables import read_corpora, read_papers, read_table
@@ -37,11 +37,6 @@ _CURVE_SCHEMA = StructType(
 )
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a reused intermediate (see ``paperlens.session.cut_lineage``)."""
-    return cut_lineage(df)
-
-
 class Features:
     """Corpus documents, their term frequencies, sparse vectors and bucket vocabulary."""
 
@@ -53,26 +48,26 @@ class Features:
         if docs is None:
             docs = P.corpus_abstracts(read_papers(spark, data_dir), archive)
         self.docs = docs
-        tf = X.term_frequencies(
-            self.docs, read_table(spark, data_dir, "lemma_forms"),
-            read_table(spark, data_dir, "stop_words"),
-        )
+        self.lexicon = read_table(spark, data_dir, "lemma_forms"), read_table(spark, data_dir, "stop_words")
+        tf = X.term_frequencies(self.docs, *self.lexicon)
         self.vocabulary = X.bucket_vocabulary(tf)
-        self.hashed = X.hashed_term_frequencies(tf)
-        self.vectors = X.document_vectors(self.docs, self.hashed)
+        self.vectors = X.document_vectors(self.docs, X.hashed_term_frequencies(tf))
         self._compact = None
 
     def materialise(self) -> "Features":
-        """Write the hashed term frequencies and the vectors once: the frequencies feed both the
-        document frequencies and the weights, and every later step reads the vectors again."""
-        self.hashed = _materialise(self.hashed)
-        self.vectors = _materialise(X.document_vectors(self.docs, self.hashed))
+        """Write documents, term frequencies and vectors once, so that each abstract is read and
+        tokenized a single time."""
+        self.docs = cut_lineage(self.docs)
+        tf = cut_lineage(X.term_frequencies(self.docs, *self.lexicon))
+        self.vocabulary = X.bucket_vocabulary(tf)
+        hashed = cut_lineage(X.hashed_term_frequencies(tf))
+        self.vectors = save_by(X.document_vectors(self.docs, hashed), "corpus", "doc_id")
         return self
 
     @property
     def compact(self) -> DataFrame:
         if self._compact is None:
-            self._compact = _materialise(M.compact_vectors(self.vectors))
+            self._compact = save_by(M.compact_vectors(self.vectors), "corpus", "doc_id")
         return self._compact
 
     def corpora(self) -> list[str]:
@@ -208,7 +203,9 @@ def topic_discovery(spark: SparkSession, data_dir: str, predictions_out: str | N
 def projection_with_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table behind the cluster scatter plot: each document's uncentred 2-D coordinates with
     its k-means cluster, ``corpus, doc_id, X1, X2, cluster``."""
-    return topic_discovery(spark, data_dir).select("corpus", "doc_id", "X1", "X2", "cluster")
+    feats, assigned = _discover(spark, data_dir)
+    coords = PR.project_2d(feats.vectors, center=False)
+    return coords.join(assigned, ["corpus", "doc_id"]).select("corpus", "doc_id", "X1", "X2", "cluster")
 
 
 def topic_discovery_from_corpora(spark: SparkSession, corpora_dir: str, lexicon_dir: str,
@@ -239,7 +236,7 @@ def cs_topic_report(spark: SparkSession, data_dir: str, export_dir: str | None =
     feats, assigned = _discover(spark, data_dir, Features(spark, data_dir, docs=docs))
     write_predictions(M.document_keywords(feats.vectors, feats.vocabulary, assigned),
                       predictions_dir)
-    lines = SP.read_prediction_folders(spark, predictions_dir)
+    lines = SP.read_prediction_folders(spark, predictions_dir, numbered=False)
     report = K.keyword_report(SP.prediction_records(lines))
     if out:
         write_keywords(report, out)

@@ -71,19 +71,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df):
-    """Materialise a reused intermediate and cut its lineage.
+    """Write a reused intermediate once under the checkpoint folder and return the written table.
 
-    With a checkpoint folder the rows are written there (``DataFrame.checkpoint``), so a lost
-    executor never forces the whole plan to rerun; without one they are persisted in memory and on
-    disk, and lost blocks are recomputed from the plan.
+    A lost executor then never forces the plan behind it to rerun, and readers take only the columns
+    they need.
     """
-    from pyspark import StorageLevel
-
-    spark = df.sparkSession
-    if spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+    path = scratch_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def save_by(df, column: str, *order: str):
+    """Write a reused table once, in one folder per value of ``column``, and return the written table.
+
+    A filter on ``column`` then reads the folders of its values only. Large values are spread over
+    several files, each sorted by ``column`` and ``order``.
+    """
+    path = scratch_folder(df.sparkSession, f"by-{column}")
+    df.hint("rebalance", column).sortWithinPartitions(column, *order).write.partitionBy(column).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -14,13 +14,14 @@ def write_jsonl(df: DataFrame, path: str, single_file: bool = False, sort_by=Non
     """Overwrite ``path`` with JSON Lines.
 
     ``sort_by`` keeps rows in that order across part files (a global range-partitioned sort, so part
-    0 holds the first rows); ``single_file`` gathers a small result into one part file.
+    0 holds the first rows); ``single_file`` gathers a small result into one part file, sorted there.
     """
     out = df
-    if sort_by is not None:
-        out = out.orderBy(*sort_by)
     if single_file:
-        out = out.coalesce(1)
+        out = out.repartition(1)
+        out = out if sort_by is None else out.sortWithinPartitions(*sort_by)
+    elif sort_by is not None:
+        out = out.orderBy(*sort_by)
     out.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
 
 

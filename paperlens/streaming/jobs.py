@@ -4,9 +4,10 @@ Sources are file streams of arriving Parquet files (new metadata records, new re
 query keeps its progress in a checkpoint folder, so a stopped job restarts where it left off.
 
 * Counts are stateful streaming aggregations in update mode: each micro-batch emits only the keys
-  whose totals changed. ``foreachBatch`` writes those rows to ``<out>/batch=<id>``, replacing that
+  whose totals changed. ``foreachBatch`` writes those rows to ``<out>/changes/batch=<id>``, replacing that
   folder if the batch is replayed after a failure, so the output is exactly once. The current table
-  is the latest total per key (``read_current_counts``). Records are combined map-side before the
+  is the latest total per key (``read_current_counts``). Every ``FULL_EVERY`` batches the whole table
+  is written as well, so that a reader needs one such table and the changes after it. Records are combined map-side before the
   shuffle, so a very hot key (one collaboration authoring a tenth of all records) is pre-aggregated
   in every task. No record is ever dropped for being late: there is no event-time watermark, and
   the state holds one row per key.
@@ -28,6 +29,9 @@ from paperlens.sources import predictions as SP
 from paperlens.sources.schema import PAPER_SCHEMA, PREDICTION_LINE_SCHEMA
 
 
+FULL_EVERY = 50
+
+
 def _stream(spark: SparkSession, schema, path: str, max_files_per_trigger: int | None,
             file_filter: str | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
@@ -82,13 +86,17 @@ def author_keys(papers: DataFrame) -> DataFrame:
 
 def start_counts(stream: DataFrame, keys: Callable[[DataFrame], DataFrame], out: str,
                  checkpoint: str, available_now: bool = True,
-                 processing_time: str | None = None) -> StreamingQuery:
-    """Start a running count per key of ``keys(stream)``; changed totals go to ``out``."""
+                 processing_time: str | None = None, full_every: int = FULL_EVERY) -> StreamingQuery:
+    """Start a running count per key of ``keys(stream)``; changed totals go to ``out``, and all totals
+    after every ``full_every`` batches."""
     keyed = keys(stream)
     counts = keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("count"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
+        batch.write.mode("overwrite").parquet(os.path.join(out, "changes", f"batch={batch_id}"))
+        if (batch_id + 1) % full_every == 0:
+            totals = read_current_counts(batch.sparkSession, out, keyed.columns, before=batch_id)
+            totals.write.mode("overwrite").parquet(os.path.join(out, "totals", f"batch={batch_id}"))
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -102,9 +110,23 @@ def start_counts(stream: DataFrame, keys: Callable[[DataFrame], DataFrame], out:
     return writer.start()
 
 
-def read_current_counts(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """The current total per key: the value written by the latest batch that changed it."""
-    written = spark.read.parquet(out)
+def _full_batches(spark: SparkSession, out: str) -> list[int]:
+    """Batches after which all totals were written to the end."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(out, "totals", "batch=*", "_SUCCESS"))
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    return [int(f.getPath().getParent().getName().removeprefix("batch=")) for f in found or []]
+
+
+def read_current_counts(spark: SparkSession, out: str, keys: list[str], before: int | None = None) -> DataFrame:
+    """The current total per key: the value written by the latest batch that changed it.
+
+    Starts from the last whole table, of those written ``before`` a batch if one is given.
+    """
+    written = spark.read.parquet(os.path.join(out, "changes"))
+    full = max((b for b in _full_batches(spark, out) if before is None or b < before), default=None)
+    if full is not None:
+        totals = spark.read.parquet(os.path.join(out, "totals", f"batch={full}")).withColumn("batch", F.lit(full))
+        written = written.where(F.col("batch") > full).unionByName(totals)
     latest = F.max(F.struct(F.col("batch"), F.col("count"))).getField("count")
     return written.groupBy(*keys).agg(latest.alias("count"))
 

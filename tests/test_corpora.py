@@ -12,6 +12,7 @@ from paperlens.operators import counts as C
 from paperlens.operators import papers as P
 from paperlens.plans import bibliometrics as B
 from paperlens.plans import topic_jobs as TJ
+from paperlens.session import save_by
 from paperlens.sources import predictions as SP
 from paperlens.sources.sinks import export_by_category
 from paperlens.sources.tables import read_corpora, read_papers_json, register_views
@@ -120,3 +121,26 @@ def test_keyword_report_reads_written_prediction_folders(spark, scratch_dir):
     want = K.keyword_report(preds)
     assert sorted(got.collect()) == sorted(want.collect())
     assert {r["corpus"] for r in got.collect()} == {"cs.DB", "cs.PF"}
+
+
+def test_lines_of_a_file_read_in_splits_keep_their_numbers(spark, scratch_dir):
+    values = [f'{{"cluster": {i}}}' if i % 7 else "" for i in range(400)]
+    with open(os.path.join(scratch_dir, "cs.AI.json"), "w", newline="") as f:
+        f.write("\r\n".join(values) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        lines = SP.read_prediction_files(spark, scratch_dir)
+        got = sorted((r["line_no"], r["value"]) for r in lines.collect())
+        assert spark.read.text(scratch_dir).rdd.getNumPartitions() > 3
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == list(enumerate(values, 1))
+
+
+def test_a_filter_on_corpus_reads_its_folder_only(spark):
+    rows = spark.createDataFrame([("cs.AI", "a", 1), ("cs.DB", "b", 2)], "corpus string, doc_id string, n int")
+    saved = save_by(rows, "corpus", "doc_id")
+    one = saved.where("corpus = 'cs.DB'")
+    assert saved.columns == rows.columns and [tuple(r) for r in one.collect()] == [("cs.DB", "b", 2)]
+    assert "PartitionFilters: [isnotnull(corpus" in one._jdf.queryExecution().executedPlan().toString()

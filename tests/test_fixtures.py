@@ -174,8 +174,8 @@ def test_keyword_rankings(spark, result_folder):
 def test_writers_round_trip(spark, papers, scratch_dir, result_folder):
     counts = C.main_category_counts(papers)
     out = os.path.join(scratch_dir, "counts")
-    write_jsonl(counts, out, single_file=True)
-    write_jsonl(counts, out, single_file=True)
+    write_jsonl(counts, out, single_file=True, sort_by=[F.desc("count"), "main_category"])
+    write_jsonl(counts, out, single_file=True, sort_by=[F.desc("count"), "main_category"])
     back = spark.read.schema("main_category string, count long").json(out)
     assert sorted(back.collect()) == sorted(counts.collect())
     assert [r["main_category"] for r in back.collect()][0] == "cs"

@@ -48,9 +48,10 @@ def test_counts_survive_restart(spark, arriving, keys, names, batch):
     def start(max_files, available_now):
         stream = S.paper_stream(spark, source, max_files)
         return S.start_counts(stream, keys, out, ck, available_now=available_now,
-                              processing_time=None if available_now else "0 seconds")
+                              processing_time=None if available_now else "0 seconds", full_every=2)
 
     _run_in_two_sessions(spark, start)
+    assert os.path.exists(os.path.join(out, "totals", "batch=1", "_SUCCESS"))
     got = S.read_current_counts(spark, out, names)
     assert spark_rows(got) == spark_rows(batch(papers))
 
@@ -107,3 +108,18 @@ def test_author_counts_with_rocksdb_state_survive_restart(spark, arriving):
     # RocksDB keeps its state snapshots as zip files in the checkpoint.
     assert any(f.endswith(".zip") for _, _, files in os.walk(os.path.join(ck, "state"))
                for f in files)
+
+
+def test_whole_tables_replace_earlier_changes(spark):
+    out = tempfile.mkdtemp(prefix="paperlens-stream-")
+
+    def write(kind, batch, rows):
+        path = os.path.join(out, kind, f"batch={batch}")
+        spark.createDataFrame(rows, "year string, count long").write.parquet(path)
+
+    write("changes", 0, [("2001", 1), ("2002", 1)])
+    write("changes", 1, [("2001", 4)])
+    write("totals", 1, [("2001", 4), ("2002", 7)])
+    write("changes", 2, [("2003", 2), ("2001", 5)])
+    assert spark_rows(S.read_current_counts(spark, out, ["year"])) == [("2001", 5), ("2002", 7), ("2003", 2)]
+    assert spark_rows(S.read_current_counts(spark, out, ["year"], before=1)) == [("2001", 5), ("2002", 1), ("2003", 2)]
