@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from paperlens.operators import counts as C
 from paperlens.operators import papers as P
+from paperlens.operators import quality_report as Q
+from paperlens.operators import relations as R
 from paperlens.operators import trends as T
+from paperlens.session import scratch_folder
 from paperlens.sources.sinks import export_by_category, write_jsonl
 from paperlens.sources.tables import read_papers, read_table, read_whole_papers
 
@@ -261,3 +264,28 @@ def category_by_year_matrix(spark: SparkSession, data_dir: str, n: int = 5, star
     return T.category_by_year_matrix(
         C.cs_subcategory_year_counts(papers), C.subcategory_counts(papers), n, start, end
     )
+
+
+# ---------------------------------------------------------------- relations and data quality
+
+def category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly research fields overlap, from papers listed under two tags at once."""
+    return R.category_overlap(read_papers(spark, data_dir))
+
+
+def collaboration_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors who write together, with their number of shared papers and the years these span."""
+    return R.collaboration_network(read_papers(spark, data_dir))
+
+
+def snapshot_quality_report(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Records that other jobs would lose or miscount, by cause.
+
+    Those records are written whole, with the names of their problems, to the new folder
+    ``quarantine``, by default one under the shared checkpoint folder.
+    """
+    papers = read_whole_papers(spark, data_dir)
+    quarantine = quarantine or scratch_folder(spark, "quarantined-papers")
+    flagged = Q.with_problems(papers, read_table(spark, data_dir, "category_labels"))
+    flagged.where("size(problems) > 0").write.parquet(quarantine)
+    return Q.count_problems(spark.read.parquet(quarantine), papers.count())
