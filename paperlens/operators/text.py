@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
+from paperlens.functions.columns import is_ascii_word
+
 # Maximal runs of letters and numbers, or one character that is neither nor white space.
 TOKEN_PATTERN = r"(?U)[\p{L}\p{N}]+|[^\p{L}\p{N}\s]"
 NUM_FEATURES = 1 << 18
@@ -196,3 +198,27 @@ def to_ml_vectors(vectors: DataFrame, size_col: str = "size", out: str = "featur
     )
     js = F.to_json(F.struct(body.alias("v")))
     return vectors.withColumn(out, F.from_json(js, _VECTOR_SCHEMA).getField("v"))
+
+
+def emerging_terms(docs: DataFrame, tf: DataFrame, years: DataFrame, early: tuple[int, int] = (2014, 2019),
+                   recent: tuple[int, int] = (2020, 2024), top_n: int = 100) -> DataFrame:
+    """``corpus, rank, term, early_docs, recent_docs, rise``: the terms on the rise in every corpus.
+
+    ``rise`` is a term's share of the recent documents minus its share of the early ones. Only terms of
+    ASCII letters with a positive rise are listed, ties in term order. ``years`` has ``id, year``.
+    """
+    is_early, is_recent = (F.col("year").between(*span) for span in (early, recent))
+    dated = docs.select("corpus", "doc_id").join(
+        years.where(is_early | is_recent).select(F.col("id").alias("doc_id"), is_recent.alias("_recent")), "doc_id")
+    counts = [F.count_if(~F.col("_recent")), F.count_if("_recent")]
+    totals = dated.groupBy("corpus").agg(counts[0].alias("_early"), counts[1].alias("_late"))
+    found = (tf.where(is_ascii_word(F.col("term"))).join(dated, ["corpus", "doc_id"]).groupBy("corpus", "term")
+             .agg(counts[0].alias("early_docs"), counts[1].alias("recent_docs"))
+             .join(totals.where("_early > 0 and _late > 0"), "corpus"))
+    # The rise times both totals is a whole number, so equal rises tie exactly.
+    scaled = F.col("recent_docs") * F.col("_early") - F.col("early_docs") * F.col("_late")
+    order = Window.partitionBy("corpus").orderBy(F.desc("_scaled"), "term")
+    return (found.withColumn("_scaled", scaled).where("_scaled > 0").withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= top_n)
+            .select("corpus", "rank", "term", "early_docs", "recent_docs",
+                    (F.col("recent_docs") / F.col("_late") - F.col("early_docs") / F.col("_early")).alias("rise")))

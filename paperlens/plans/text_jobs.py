@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paperlens.operators import papers as P
 from paperlens.operators import text as X
+from paperlens.operators.relations import paper_years
 from paperlens.session import cut_lineage
 from paperlens.sources.tables import read_papers, read_table
 
@@ -22,6 +23,7 @@ ORACLE_CHECKED = [
     "term_idf",
     "tfidf_weights",
     "pruned_weights",
+    "emerging_terms",
 ]
 
 
@@ -111,3 +113,9 @@ def document_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """One pruned sparse TF-IDF vector over 2^18 buckets per document, empty ones included."""
     docs, tf = _tf(spark, data_dir, reused=True)
     return X.document_vectors(docs, cut_lineage(X.hashed_term_frequencies(tf)))
+
+
+def emerging_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms whose share of abstracts rose most from 2014-2019 to 2020-2024, per subcategory."""
+    docs, tf = _tf(spark, data_dir, reused=True)
+    return X.emerging_terms(docs, tf, paper_years(read_papers(spark, data_dir)))
