@@ -43,6 +43,19 @@ def test_phrases_that_texts_share_stay(spark):
     assert {(r.doc_id, r.text) for r in out.collect()} == set(rows)
 
 
+def test_short_lines_go_as_whole_lines_only(spark):
+    rng = random.Random(6)
+    line, tiny = words(rng, 9), words(rng, 3)
+    rows = [(i, f"{words(rng, 30)}\n{line}\n{tiny}\n{words(rng, 30)}") for i in range(1, 20)]
+    rows += [(0, f"{words(rng, 12)} {line} {words(rng, 12)}"), (20, f"{line.upper()}\n{words(rng, 12)} {line}\n{line}")]
+    out = {r.doc_id: r for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    before = dict(rows)
+    assert all(out[i].text == rest(before[i], out[i].removed_spans) for i in before)
+    assert out[0].text == before[0] and out[1].text == before[1]
+    assert all(out[i].text == before[i].replace(line + "\n", "") for i in range(2, 20))
+    assert out[20].text == before[20].split("\n")[1] + "\n"
+
+
 def test_odd_rows(spark):
     long_text = words(random.Random(5), 50)
     rows = [(1, None, "k"), (2, "", "k"), (3, long_text, "k"), (3, long_text, "k"), (4, long_text, None),
