@@ -3,12 +3,14 @@
 The text blocks of a page are grouped by their path, the tags from the root down to the block. Menus and
 notices share paths with little text and few sentences; the paragraphs of an article share one with much
 of both. For each path the length and the punctuation of its blocks are averaged, smoothed with the
-neighbours in the page, and fused into one score; blocks on paths above a threshold are the content.
+neighbours in the page, and fused into one score. The box that holds all paths above a threshold holds the
+content: all its blocks stay but for lists of links, so that headings and short items are not lost.
 Elements that by name are never content (navigation, forms, adverts, comments ...) are left out first.
 """
 
 from __future__ import annotations
 
+import os
 import re
 import sys
 from collections import defaultdict
@@ -40,17 +42,24 @@ NOT_CONTENT = set("""ad ads advert adverts advertisement banner breadcrumb bread
     popup promo promoted related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar
     widget complementary contentinfo search""".split())
 LANDMARKS = set("article main".split())
+# Elements that lay out a page; all others are parts of the text that stands in them.
+BOXES = set("html body div td th center".split())
 PUNCTUATION = re.compile(r"[.,;:!?、。，！？]")
 SPACE = re.compile(r"\s+")
 
 NEIGHBOURS = 2
 THRESHOLD = 0.25
+#: The score of a paragraph of 100 characters with one mark: from here on a path counts whatever the richest has.
+PROSE = 200.0
 
 
-def text_blocks(html: str) -> list[tuple[str, str, int, bool]]:
-    """``(path, text, characters in links, inside an article)`` of each text block outside NEVER elements."""
-    stack: list[tuple[str, str, bool]] = []
-    blocks: list[tuple[str, str, int, bool]] = []
+def text_blocks(html: str) -> list[tuple[str, str, int, bool, tuple[int, ...]]]:
+    """``(path, text, characters in links, inside an article, boxes)`` of each block that is not left out.
+
+    ``boxes`` has the places in the page where the BOXES around the block begin, from the outside in.
+    """
+    stack: list[tuple[str, str, bool, int]] = []
+    blocks: list[tuple[str, str, int, bool, tuple[int, ...]]] = []
     parts: list[str] = []
     links = at = 0
 
@@ -58,8 +67,9 @@ def text_blocks(html: str) -> list[tuple[str, str, int, bool]]:
         nonlocal links
         text = SPACE.sub(" ", unescape("".join(parts))).strip()
         if text:
-            path = "/".join(name for tag, name, _ in stack if tag not in INLINE)
-            blocks.append((path, text, min(links, len(text)), any(t in LANDMARKS for t, _, _ in stack)))
+            path = "/".join(name for tag, name, _, _ in stack if tag not in INLINE)
+            boxes = tuple(place for tag, _, _, place in stack if tag in BOXES)
+            blocks.append((path, text, min(links, len(text)), any(t[0] in LANDMARKS for t in stack), boxes))
         parts.clear()
         links = 0
 
@@ -67,7 +77,7 @@ def text_blocks(html: str) -> list[tuple[str, str, int, bool]]:
         nonlocal links
         if text and not (stack and stack[-1][2]):
             parts.append(text)
-            if any(tag == "a" for tag, _, _ in stack):
+            if any(element[0] == "a" for element in stack):
                 links += len(text)
 
     while at < len(html):
@@ -92,7 +102,7 @@ def text_blocks(html: str) -> list[tuple[str, str, int, bool]]:
             at = end.end() if end else len(html)
         elif tag not in VOID:
             _close_implied(stack, tag)
-            stack.append(_element(stack, tag, found["attributes"]))
+            stack.append((*_element(stack, tag, found["attributes"]), at))
     add(html[at:])
     close_block()
     return blocks
@@ -117,7 +127,7 @@ def _element(stack: list, tag: str, attributes: str) -> tuple[str, str, bool]:
     words = set(re.split(r"[^a-z]+", names))
     skipped = bool(stack) and stack[-1][2]
     skipped |= tag in NEVER or not words.isdisjoint(NOT_CONTENT) and tag not in ("html", "body")
-    skipped |= tag == "header" and not any(t in LANDMARKS for t, _, _ in stack)
+    skipped |= tag == "header" and not any(element[0] in LANDMARKS for element in stack)
     skipped |= bool(attributes) and HIDDEN.search(attributes) is not None
     return tag, f"{tag}.{names}" if names else tag, skipped
 
@@ -125,10 +135,10 @@ def _element(stack: list, tag: str, attributes: str) -> tuple[str, str, bool]:
 def main_text(html: str | None) -> str:
     """The content blocks of a page, one per line; empty for null and for a page without content."""
     blocks = text_blocks(html or "")
-    plain = [len(text) - links for _, text, links, _ in blocks]
-    stops = [len(PUNCTUATION.findall(text)) for _, text, _, _ in blocks]
+    plain = [len(text) - links for _, text, links, _, _ in blocks]
+    stops = [len(PUNCTUATION.findall(text)) for _, text, _, _, _ in blocks]
     paths: dict[str, list[int]] = defaultdict(list)
-    for i, (path, _, _, _) in enumerate(blocks):
+    for i, (path, *_) in enumerate(blocks):
         paths[path].append(i)
 
     def nearby(values: list[int], i: int) -> float:
@@ -142,11 +152,24 @@ def main_text(html: str | None) -> str:
         # A path whose text is mostly links is a list of links wherever it stands.
         linked = 2 * sum(plain[i] for i in members) < sum(len(blocks[i][1]) for i in members)
         score[path] = 0.0 if linked else length * (1 + marks)
-    inside = [path for path, members in paths.items() if blocks[members[0]][3] and score[path] > 0]
-    # Within an article every path with text of its own is content; elsewhere only the richest are.
-    least = THRESHOLD * max(score.values(), default=0.0)
-    content = set(inside) if inside else {path for path in paths if score[path] > 0 and score[path] >= least}
-    return "\n".join(text for path, text, _, _ in blocks if path in content)
+    own = [block for block in blocks if score[block[0]] > 0]
+    # Within an article every path with text of its own is content; elsewhere all in the box of the richest is.
+    content = [block for block in own if block[3]] or _in_main_box(own, score)
+    return "\n".join(text for _, text, *_ in content)
+
+
+def _in_main_box(blocks: list, score: dict[str, float]) -> list:
+    """The blocks in the box that holds all paths with a high score.
+
+    A box around it takes its place when text stands directly in that one too, as the main text may begin
+    there and go on in smaller boxes.
+    """
+    least = min(THRESHOLD * max(score.values(), default=0.0), PROSE)
+    rich = [boxes for path, _, _, _, boxes in blocks if score[path] >= least]
+    shared = os.path.commonprefix(rich)
+    direct = {boxes for *_, boxes in blocks}
+    main = next((shared[:n] for n in range(len(shared)) if shared[:n] in direct), shared)
+    return [block for block in blocks if block[4][: len(main)] == main]
 
 
 def extract_page_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -34,6 +34,20 @@ def test_the_article_stays_and_what_surrounds_it_goes(frame):
     assert main_text(page(AROUND.format(story=story))) == "\n".join(["Flood in town", *STORY])
 
 
+@pytest.mark.parametrize("long_block", ["<blockquote>{}</blockquote>", '<div class="quote"><p>{}</p></div>', "<pre>{}</pre>"])
+@pytest.mark.parametrize("paragraph", ["<p>{}</p>", '<div class="par">{}</div>'])
+@pytest.mark.parametrize("times", [25, 1000])
+def test_one_long_block_does_not_displace_the_others(long_block, paragraph, times):
+    lines = [" ".join(STORY) + f" Day {i}." for i in range(20)]
+    long_text = " ".join(STORY[:1] * times)
+    items = ["First", "Second"]
+    story = ("<h1>Flood in town</h1>" + "".join(map(paragraph.format, lines[:10])) + long_block.format(long_text)
+             + "<ul><li>First</li><li>Second</li></ul>" + "".join(map(paragraph.format, lines[10:])))
+    links = '<div class="more"><a href="/x">More of this</a></div>'
+    html = page(AROUND.format(story=f'<div class="text">{story}{links}</div>') + "<div><div>Printed in town</div></div>")
+    assert main_text(html) == "\n".join(["Flood in town", *lines[:10], long_text, *items, *lines[10:]])
+
+
 def test_white_space_references_and_unclosed_tags():
     html = page("<article><p>A &amp;amp; <b>bold</b>\n\t word&nbsp;here<br>next<p>Second &lt;p&gt;, <i>open. <p>Third, end.")
     assert main_text(html) == "A &amp; bold word here next\nSecond <p>, open.\nThird, end."
