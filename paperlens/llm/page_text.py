@@ -36,12 +36,17 @@ RAW = set("script style template noscript iframe textarea title svg math object
 INLINE = set("""a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span
     strike strong sub sup time tt u var wbr br img""".split())
 NEVER = set("nav footer aside form button dialog menu head".split())
-# Words in class, id and role that mark an element as not being content.
+# Names in class, id and role that mark an element as not being content.
 NOT_CONTENT = set("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie
     cookies consent disqus footer masthead menu modal nav navbar navigation newsletter notice notices pagination
     popup promo promoted related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar
     widget complementary contentinfo search""".split())
+# Words that may stand with them in a name; with any other word the name says something else: has-sidebar.
+PLAIN_WORDS = set("area bar block box button buttons container inner item items links list section site slot wrapper".split())
+# What readers write and what else there is to read is often made of article elements, too.
+OTHER_ARTICLES = set("comment comments disqus related replies reply".split())
 LANDMARKS = set("article main".split())
+BY_NAME, FOR_GOOD = 1, 2
 # Elements that lay out a page; all others are parts of the text that stands in them.
 BOXES = set("html body div td th center".split())
 PUNCTUATION = re.compile(r"[.,;:!?、。，！？]")
@@ -58,7 +63,7 @@ def text_blocks(html: str) -> list[tuple[str, str, int, bool, tuple[int, ...]]]:
 
     ``boxes`` has the places in the page where the BOXES around the block begin, from the outside in.
     """
-    stack: list[tuple[str, str, bool, int]] = []
+    stack: list[tuple[str, str, int, int]] = []
     blocks: list[tuple[str, str, int, bool, tuple[int, ...]]] = []
     parts: list[str] = []
     links = at = 0
@@ -121,17 +126,35 @@ def _close_implied(stack: list, tag: str) -> None:
             return
 
 
-def _element(stack: list, tag: str, attributes: str) -> tuple[str, str, bool]:
-    """Tag, path step and whether text below it is left out."""
+def _element(stack: list, tag: str, attributes: str) -> tuple[str, str, int]:
+    """Tag, path step and whether text below it is left out.
+
+    What is left out BY_NAME comes back in an article or main element below, unless that is part of
+    another article.
+    """
     names = " ".join("".join(found) for found in NAMES.findall(attributes)).lower()
-    words = set(re.split(r"[^a-z]+", names))
-    skipped = bool(stack) and stack[-1][2]
-    skipped |= tag in NEVER or not words.isdisjoint(NOT_CONTENT) and tag not in ("html", "body")
-    skipped |= tag == "header" and not any(element[0] in LANDMARKS for element in stack)
-    skipped |= bool(attributes) and HIDDEN.search(attributes) is not None
+    marks = _marks(names) if tag not in ("html", "body") else set()
+    around = {element[0] for element in stack}
+    skipped = stack[-1][2] if stack else 0
+    if tag in NEVER and tag != "form" or attributes and HIDDEN.search(attributes) or marks & OTHER_ARTICLES:
+        skipped = FOR_GOOD
+    elif tag in LANDMARKS and "article" not in around:
+        skipped = FOR_GOOD if skipped == FOR_GOOD else 0
+    elif marks or tag == "form" or tag == "header" and around.isdisjoint(LANDMARKS):
+        skipped = max(skipped, BY_NAME)
     return tag, f"{tag}.{names}" if names else tag, skipped
 
 
+def _marks(names: str) -> set[str]:
+    """The words of NOT_CONTENT in those names that have no other meaning."""
+    found: set[str] = set()
+    for name in names.split():
+        words = set(re.split(r"[^a-z]+", name)) - {""}
+        if words <= NOT_CONTENT | PLAIN_WORDS:
+            found |= words & NOT_CONTENT
+    return found
+
+
 def main_text(html: str | None) -> str:
     """The content blocks of a page, one per line; empty for null and for a page without content."""
     blocks = text_blocks(html or "")

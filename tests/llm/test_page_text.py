@@ -48,6 +48,22 @@ def test_one_long_block_does_not_displace_the_others(long_block, paragraph, time
     assert main_text(html) == "\n".join(["Flood in town", *lines[:10], long_text, *items, *lines[10:]])
 
 
+@pytest.mark.parametrize("frame", [
+    '<div class="layout has-sidebar">{}</div>',
+    '<main class="with-banner">{}</main>',
+    '<article class="post category-social">{}</article>',
+    '<article class="social">{}</article>',
+    '<div class="sidebar"><p>Not this, reader.</p><main>{}</main></div>',
+    '<main><div class="widget"><article>{}</article></div></main>',
+    '<form id="page"><article>{}</article></form>',
+])
+def test_names_of_wrappers_do_not_hide_the_article(frame):
+    story = frame.format("".join(f"<p>{line}</p>" for line in STORY))
+    comments = '<section id="comments"><article class="comment"><p>I was there, too.</p></article></section>'
+    html = page(AROUND.format(story=story) + comments + '<div class="ad-slot"><p>Buy boats, now.</p></div>')
+    assert main_text(html) == "\n".join(STORY)
+
+
 def test_white_space_references_and_unclosed_tags():
     html = page("<article><p>A &amp;amp; <b>bold</b>\n\t word&nbsp;here<br>next<p>Second &lt;p&gt;, <i>open. <p>Third, end.")
     assert main_text(html) == "A &amp; bold word here next\nSecond <p>, open.\nThird, end."
