@@ -6,7 +6,7 @@ returns the place of each text in the training sequences.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperlens.llm.jobs import held_out
@@ -19,33 +19,67 @@ from paperlens.llm.workspace import Workspace
 from paperlens.sources import read_table
 
 
+def text_digest() -> Column:
+    """A short stand-in for the text; null and empty texts differ."""
+    return F.coalesce(F.md5("text"), F.lit("null"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is recognised; texts without a letter or with an unsure result go."""
-    found = identify_language(docs, train_language_model(docs.where(~held_out())))
-    rejected = found.where("not accepted").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    """Documents whose language is recognised; texts without a letter or with an unsure result go.
+
+    Each row is judged by its own text, also where ids are missing or shared.
+    """
+    model = train_language_model(docs.where(~held_out()))
+    rows = docs.withColumn("_row", F.struct(*docs.columns))
+    return identify_language(rows, model, id_col="_row").where("accepted").select("_row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares at least 80% of its five-word shingles."""
-    dropped = near_duplicates(docs, shingle_words=5, similarity_percent=80).where("not kept").select("doc_id")
-    return docs.join(dropped.distinct(), "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """One document of each group that shares at least 80% of its five-word shingles.
+
+    Different texts that share an id are compared as documents of their own, after all others. Documents
+    without an id are not compared. Rows that repeat both id and text are kept once.
+    """
+    digest = F.xxhash64("text")
+    shared = Workspace(spark, "shared-ids").save(
+        docs.where("doc_id is not null").groupBy("doc_id")
+        .agg(F.min(digest).alias("low"), F.max(digest).alias("high")).where("low != high").select("doc_id"), "ids")
+    key = F.col("doc_id")
+    if not shared.isEmpty():
+        docs = docs.join(shared.withColumn("_shared", F.lit(True)), "doc_id", "left").select(*docs.columns, "_shared")
+        # Above all usual ids, so that of a group the document with an id of its own is kept.
+        own = F.xxhash64("doc_id", "text").bitwiseAND((1 << 62) - 1) + F.lit(1 << 62)
+        key = F.when(F.col("_shared"), own).otherwise(key)
+    columns = [c for c in docs.columns if c != "_shared"]
+    docs = docs.withColumn("_key", key)
+    found = near_duplicates(docs, id_col="_key", shingle_words=5, similarity_percent=80)
+    dropped = found.where("not kept").select("_key").distinct()
+    return docs.join(dropped, "_key", "left_anti").dropDuplicates(["doc_id", "text"]).select(*columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages that an earlier one has; those with nothing else left go."""
+    """Documents without passages that an earlier one has; those with nothing else left go.
+
+    Texts that share an id count as one document; one without an id only loses what it repeats itself.
+    """
     cut = remove_repeated_passages(docs).withColumn("n_chars", F.char_length("text").cast("long"))
     return cut.where("size(removed_spans) = 0 or trim(text) != ''").select(*docs.columns)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The mixed corpus: documents repeated or left out so that each source comes near its target."""
-    mixed = take_mix(docs, mix_sources(docs))
-    return mixed.withColumn("n_chars", F.char_length("text").cast("long"))
+    """The mixed corpus: documents repeated or left out so that each source comes near its target.
+
+    Documents are told apart by id and text, so those without an id or with a shared one take part.
+    """
+    # A missing id adds nothing to the key.
+    keyed = docs.withColumn("_key", F.concat_ws(" ", F.col("doc_id").cast("string"), text_digest()))
+    # Equal rows have a row each in the mix, and each of those takes the text once.
+    mixed = take_mix(keyed.dropDuplicates(["_key"]), mix_sources(keyed, id_col="_key"), id_col="_key")
+    return mixed.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training sequence and the place in it of every piece of text."""
+    """The training sequence and the place in it of every piece of text, with or without an id of its own."""
     return pack_documents(docs)
 
 
