@@ -129,12 +129,16 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
                          texts_per_language: int = TRAINING_TEXTS) -> LanguageModel:
     """A model from at most ``texts_per_language`` whole texts of each language, drawn by text hash.
 
-    Rows without text or language are left out; without any, every prediction is ``und``. The driver
+    Copies of a text count once, so that a large group of them cannot fill the sample. Rows without text or language are left out; without any, every prediction is ``und``. The driver
     gets one fixed-size vector per drawn text and trains there.
     """
     rows = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")).dropna()
-    draw = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    sample = (rows.withColumn("n", F.row_number().over(draw)).where(F.col("n") <= texts_per_language)
+    rows = rows.withColumn("draw", F.xxhash64("text"))
+    order = Window.partitionBy("lang").orderBy("draw")
+    # As few rows as the driver gets vectors, so they can be sent to every task.
+    drawn = (rows.select("lang", "draw").distinct().withColumn("n", F.row_number().over(order))
+             .where(F.col("n") <= texts_per_language).drop("n"))
+    sample = (rows.join(F.broadcast(drawn), ["lang", "draw"]).groupBy("lang", "draw").agg(F.first("text").alias("text"))
               .select("lang", "text").mapInArrow(_counts, "lang string, share binary").toArrow())
     # Sorted, so that the same texts give the same model whatever order they arrive in.
     drawn = sorted(zip(sample["lang"].to_pylist(), sample["share"].to_pylist()))

@@ -1,5 +1,6 @@
 """Language identification: accuracy on texts it did not learn from, and odd rows."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from paperlens.llm.jobs import document_languages, held_out
@@ -37,3 +38,11 @@ def test_odd_rows(spark):
     nothing = docs.limit(0)
     assert identify_language(nothing, train_language_model(nothing)).count() == 0
     assert {r.lang_pred for r in identify_language(docs, train_language_model(nothing)).collect()} == {"und"}
+
+
+def test_copies_of_a_text_take_one_place_in_the_sample(spark):
+    texts = [(f"{word} number {i}", lang) for lang, word in (("en", "river"), ("de", "Fluss")) for i in range(20)]
+    schema = "text string, lang string"
+    once = train_language_model(spark.createDataFrame(texts, schema), texts_per_language=10)
+    often = train_language_model(spark.createDataFrame(texts * 5, schema), texts_per_language=10)
+    assert np.array_equal(once.weights, often.weights)
