@@ -27,8 +27,10 @@ def held_out(id_col: str = "doc_id") -> Column:
 
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document lies in the packed training sequences."""
-    return pack_documents(read_table(spark, data_dir, "documents"))
+    """Where each document lies in the packed training sequences, near duplicates in different ones."""
+    docs = read_table(spark, data_dir, "documents")
+    groups = near_duplicates(docs).where("doc_id is not null").select("doc_id", "component_id").distinct()
+    return pack_documents(docs.join(groups, "doc_id", "left"), cluster=F.col("component_id"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

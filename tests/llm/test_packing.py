@@ -3,6 +3,8 @@
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from paperlens.llm.packing import best_fit, pack_documents
 
 
@@ -65,3 +67,20 @@ def test_odd_tables(spark):
     rows = [(1, "a b", "x", "", "")] * 3 + [(None, "a b", None, "", "")]
     out = pack_documents(spark.createDataFrame(rows, schema)).collect()
     assert len(out) == 4 and len({r.sequence for r in out}) == 4
+
+
+def test_near_copies_and_pieces_of_one_document_stay_apart(spark):
+    rows = [(i // 2, f"text number {i}", None, i % 3) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, near int")
+    ids, near = defaultdict(list), defaultdict(list)
+    for r in pack_documents(docs).collect():
+        ids[r.sequence].append(r.doc_id)
+    for r in pack_documents(docs.withColumn("doc_id", F.expr("cast(split(text, ' ')[2] as long)")), cluster=F.col("near")).collect():
+        near[r.sequence].append(r.doc_id % 3)
+    assert all(len(set(held)) == len(held) for held in [*ids.values(), *near.values()])
+
+
+def test_large_ids_stay_exact_beside_missing_ones(spark):
+    rows = [((1 << 60) + 1, "a b", "x"), (None, "c d", "y"), ((1 << 60) + 3, "e", None)]
+    out = pack_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id for r in out} == {r[0] for r in rows}
