@@ -62,4 +62,21 @@ def corpus_name(path: Column | str) -> Column:
 
 def is_ascii_word(word: Column) -> Column:
     """True for a non-empty word made only of ASCII letters (case kept)."""
-    return word.rlike(r"^[A-Za-z]+$")
+    return word.rlike(r"^[A-Za-z]+\z")
+
+
+def is_json_object(text: Column) -> Column:
+    """True if the text is exactly one JSON object, false otherwise and for null."""
+    keys = F.json_object_keys(text)
+    # Text after the object, further objects included, would end or lengthen these wrappers.
+    alone = ((F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+             & (F.size(F.json_object_keys(F.concat(F.lit('{"r":'), text, F.lit("}")))) == 1))
+    return F.coalesce(keys.isNotNull() & alone, F.lit(False))
+
+
+def created_date(created: Column | str) -> Column:
+    """The day in ``Mon, 2 Apr 2007 19:18:42 GMT`` or ``2007-04-02``, as written; anything else is null."""
+    created = _col(created)
+    long_form = F.regexp_extract(created, r"^[A-Z][a-z]{2}, (\d{1,2} [A-Z][a-z]{2} \d{4}) \d{2}:\d{2}:\d{2} GMT\z", 1)
+    return F.when(created.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(created, "yyyy-MM-dd")).when(
+        long_form != "", F.try_to_date(long_form, "d MMM yyyy"))
