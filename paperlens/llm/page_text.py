@@ -10,11 +10,11 @@ Elements that by name are never content (navigation, forms, adverts, comments ..
 
 from __future__ import annotations
 
-import os
 import re
 import sys
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -24,7 +24,8 @@ from pyspark.sql.types import StringType
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)"
-    r"(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.DOTALL)
+    # A quote opens a value only after an equals sign; anywhere else it is a character like any other.
+    r"(?P<attributes>(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*)(?:>|\Z)", re.DOTALL)
 NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 HIDDEN = re.compile(r"(?:^|\s)(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*[\"']?true|style\s*=\s*[\"'][^\"']*display\s*:\s*none)",
                     re.IGNORECASE)
@@ -32,9 +33,11 @@ HIDDEN = re.compile(r"(?:^|\s)(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*[\"']?true
 # Elements without an end tag, whose content is not text, that stand inside a line of text, and that never
 # hold content.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-RAW = set("script style template noscript iframe textarea title svg math object select".split())
+RAW = set("script style template noscript iframe textarea title svg object select annotation annotation-xml".split())
 INLINE = set("""a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span
-    strike strong sub sup time tt u var wbr br img""".split())
+    strike strong sub sup time tt u var wbr br img math semantics mrow mi mn mo ms mtext mspace mstyle mfrac msqrt
+    mroot msub msup msubsup munder mover munderover""".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 NEVER = set("nav footer aside form button dialog menu head".split())
 # Names in class, id and role that mark an element as not being content.
 NOT_CONTENT = set("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie
@@ -58,13 +61,97 @@ THRESHOLD = 0.25
 PROSE = 200.0
 
 
-def text_blocks(html: str) -> list[tuple[str, str, int, bool, tuple[int, ...]]]:
-    """``(path, text, characters in links, inside an article, boxes)`` of each block that is not left out.
+class Block(NamedTuple):
+    """A block of text: its path, the characters of it in links, the elements around it and the innermost box."""
 
-    ``boxes`` has the places in the page where the BOXES around the block begin, from the outside in.
+    path: int
+    text: str
+    links: int
+    around: frozenset[str]
+    box: int
+
+
+class _Element(NamedTuple):
+    tag: str
+    path: int
+    skipped: int
+    box: int
+
+
+class _Page:
+    """The open elements while a page is read, and the boxes found so far.
+
+    Boxes are numbered as they begin; those inside box ``b`` are ``b + 1`` to ``ends[b] - 1``. Everything that is asked
+    of the open elements is kept up to date as they open and close, so deep nesting costs no more than flat text.
     """
-    stack: list[tuple[str, str, int, int]] = []
-    blocks: list[tuple[str, str, int, bool, tuple[int, ...]]] = []
+
+    def __init__(self) -> None:
+        self.open = [_Element("", 0, 0, 0)]
+        self.count: Counter[str] = Counter()
+        self.places: dict[str, list[int]] = defaultdict(list)
+        self.blocks_at = [0]
+        self.paths: dict[tuple[int, str], int] = {}
+        self.parents, self.ends = [0], [0]
+
+    def push(self, tag: str, attributes: str) -> None:
+        top = self.open[-1]
+        name, skipped = self._judge(tag, attributes)
+        path, box = top.path, top.box
+        if tag not in INLINE:
+            path = self.paths.setdefault((path, name), len(self.paths) + 1)
+            self.blocks_at.append(len(self.open))
+        if tag in BOXES:
+            self.parents.append(box)
+            self.ends.append(0)
+            box = len(self.parents) - 1
+        self.places[tag].append(len(self.open))
+        self.count[tag] += 1
+        self.open.append(_Element(tag, path, skipped, box))
+
+    def cut(self, depth: int) -> None:
+        """Close the element at ``depth`` and all in it."""
+        while len(self.open) > depth:
+            element = self.open.pop()
+            self.count[element.tag] -= 1
+            self.places[element.tag].pop()
+            if self.blocks_at[-1] == len(self.open):
+                self.blocks_at.pop()
+            if element.tag in BOXES:
+                self.ends[element.box] = len(self.parents)
+
+    def close(self, tag: str) -> None:
+        if self.count[tag]:
+            self.cut(self.places[tag][-1])
+
+    def close_implied(self, tag: str) -> None:
+        """A new block ends an open paragraph, a new item or cell the one before it."""
+        ends = {"li": "li", "dt": "dd", "dd": "dt", "tr": "tr", "td": "td", "th": "th", "option": "option"}
+        last = self.open[self.blocks_at[-1]].tag
+        if tag not in INLINE and (last == "p" or tag in ends and last in (tag, ends[tag])):
+            self.cut(self.blocks_at[-1])
+
+    def _judge(self, tag: str, attributes: str) -> tuple[str, int]:
+        """The element's step in a path and whether text in it is left out.
+
+        What is left out BY_NAME comes back in an article or main element below, unless that is part of
+        another article.
+        """
+        names = " ".join("".join(found) for found in NAMES.findall(attributes)).lower()
+        marks = _marks(names) if tag not in ("html", "body") else set()
+        skipped = self.open[-1].skipped
+        if tag in NEVER and tag != "form" or attributes and HIDDEN.search(attributes) or marks & OTHER_ARTICLES:
+            skipped = FOR_GOOD
+        elif tag in LANDMARKS and not self.count["article"]:
+            skipped = FOR_GOOD if skipped == FOR_GOOD else 0
+        elif marks or tag == "form" or tag == "header" and not any(self.count[name] for name in LANDMARKS):
+            skipped = max(skipped, BY_NAME)
+        return f"{tag}.{names}" if names else tag, skipped
+
+
+def text_blocks(html: str) -> tuple[list[Block], _Page]:
+    """The blocks of text that are not left out, in page order, and the boxes that they stand in."""
+    page = _Page()
+    blocks: list[Block] = []
     parts: list[str] = []
     links = at = 0
 
@@ -72,17 +159,16 @@ def text_blocks(html: str) -> list[tuple[str, str, int, bool, tuple[int, ...]]]:
         nonlocal links
         text = SPACE.sub(" ", unescape("".join(parts))).strip()
         if text:
-            path = "/".join(name for tag, name, _, _ in stack if tag not in INLINE)
-            boxes = tuple(place for tag, _, _, place in stack if tag in BOXES)
-            blocks.append((path, text, min(links, len(text)), any(t[0] in LANDMARKS for t in stack), boxes))
+            around = frozenset(tag for tag in LANDMARKS | HEADINGS if page.count[tag])
+            blocks.append(Block(page.open[-1].path, text, min(links, len(text)), around, page.open[-1].box))
         parts.clear()
         links = 0
 
     def add(text: str) -> None:
         nonlocal links
-        if text and not (stack and stack[-1][2]):
+        if text and not page.open[-1].skipped:
             parts.append(text)
-            if any(element[0] == "a" for element in stack):
+            if page.count["a"]:
                 links += len(text)
 
     while at < len(html):
@@ -94,55 +180,23 @@ def text_blocks(html: str) -> list[tuple[str, str, int, bool, tuple[int, ...]]]:
         tag = (found["tag"] or "").lower()
         if not tag:
             continue
-        if tag not in INLINE:
+        if tag not in INLINE and tag not in RAW:
             close_block()
         elif tag == "br":
             add("\n")
         if found["end"]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if depth is not None:
-                del stack[depth:]
+            page.close(tag)
         elif tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
         elif tag not in VOID:
-            _close_implied(stack, tag)
-            stack.append((*_element(stack, tag, found["attributes"]), at))
+            page.close_implied(tag)
+            page.push(tag, found["attributes"])
     add(html[at:])
     close_block()
-    return blocks
-
-
-def _close_implied(stack: list, tag: str) -> None:
-    """A new block ends an open paragraph, a new item or cell the one before it."""
-    ends = {"li": "li", "dt": "dd", "dd": "dt", "tr": "tr", "td": "td", "th": "th", "option": "option"}
-    if tag in INLINE:
-        return
-    for i in range(len(stack) - 1, -1, -1):
-        if stack[i][0] == "p" or stack[i][0] in (tag, ends.get(tag)) and tag in ends:
-            del stack[i:]
-            return
-        if stack[i][0] not in INLINE:
-            return
-
-
-def _element(stack: list, tag: str, attributes: str) -> tuple[str, str, int]:
-    """Tag, path step and whether text below it is left out.
-
-    What is left out BY_NAME comes back in an article or main element below, unless that is part of
-    another article.
-    """
-    names = " ".join("".join(found) for found in NAMES.findall(attributes)).lower()
-    marks = _marks(names) if tag not in ("html", "body") else set()
-    around = {element[0] for element in stack}
-    skipped = stack[-1][2] if stack else 0
-    if tag in NEVER and tag != "form" or attributes and HIDDEN.search(attributes) or marks & OTHER_ARTICLES:
-        skipped = FOR_GOOD
-    elif tag in LANDMARKS and "article" not in around:
-        skipped = FOR_GOOD if skipped == FOR_GOOD else 0
-    elif marks or tag == "form" or tag == "header" and around.isdisjoint(LANDMARKS):
-        skipped = max(skipped, BY_NAME)
-    return tag, f"{tag}.{names}" if names else tag, skipped
+    page.cut(1)
+    page.ends[0] = len(page.parents)
+    return blocks, page
 
 
 def _marks(names: str) -> set[str]:
@@ -157,12 +211,12 @@ def _marks(names: str) -> set[str]:
 
 def main_text(html: str | None) -> str:
     """The content blocks of a page, one per line; empty for null and for a page without content."""
-    blocks = text_blocks(html or "")
-    plain = [len(text) - links for _, text, links, _, _ in blocks]
-    stops = [len(PUNCTUATION.findall(text)) for _, text, _, _, _ in blocks]
-    paths: dict[str, list[int]] = defaultdict(list)
-    for i, (path, *_) in enumerate(blocks):
-        paths[path].append(i)
+    blocks, page = text_blocks(html or "")
+    plain = [len(block.text) - block.links for block in blocks]
+    stops = [len(PUNCTUATION.findall(block.text)) for block in blocks]
+    paths: dict[int, list[int]] = defaultdict(list)
+    for i, block in enumerate(blocks):
+        paths[block.path].append(i)
 
     def nearby(values: list[int], i: int) -> float:
         window = values[max(0, i - NEIGHBOURS) : i + NEIGHBOURS + 1]
@@ -173,26 +227,39 @@ def main_text(html: str | None) -> str:
         length = sum(nearby(plain, i) for i in members) / len(members)
         marks = sum(nearby(stops, i) for i in members) / len(members)
         # A path whose text is mostly links is a list of links wherever it stands.
-        linked = 2 * sum(plain[i] for i in members) < sum(len(blocks[i][1]) for i in members)
+        linked = 2 * sum(plain[i] for i in members) < sum(len(blocks[i].text) for i in members)
         score[path] = 0.0 if linked else length * (1 + marks)
-    own = [block for block in blocks if score[block[0]] > 0]
-    # Within an article every path with text of its own is content; elsewhere all in the box of the richest is.
-    content = [block for block in own if block[3]] or _in_main_box(own, score)
-    return "\n".join(text for _, text, *_ in content)
+    if not any(score.values()):
+        return ""
+    # Everything in an article is content, linked headings and references too. Beside an article,
+    # and in the box of the richest path where there is none, lists of links are not.
+    article = "article" if any("article" in block.around and score[block.path] for block in blocks) else "main"
+    content = [block for block in blocks
+               if article in block.around or block.around & LANDMARKS and score[block.path]]
+    if not any(score[block.path] for block in content):
+        content = _in_main_box([b for b in blocks if score[b.path] or b.around & HEADINGS], score, page)
+    return "\n".join(block.text for block in content)
 
 
-def _in_main_box(blocks: list, score: dict[str, float]) -> list:
-    """The blocks in the box that holds all paths with a high score.
+def _in_main_box(blocks: list[Block], score: dict[int, float], page: _Page) -> list[Block]:
+    """The blocks in the smallest box that holds all paths with a high score.
 
     A box around it takes its place when text stands directly in that one too, as the main text may begin
     there and go on in smaller boxes.
     """
-    least = min(THRESHOLD * max(score.values(), default=0.0), PROSE)
-    rich = [boxes for path, _, _, _, boxes in blocks if score[path] >= least]
-    shared = os.path.commonprefix(rich)
-    direct = {boxes for *_, boxes in blocks}
-    main = next((shared[:n] for n in range(len(shared)) if shared[:n] in direct), shared)
-    return [block for block in blocks if block[4][: len(main)] == main]
+    least = min(THRESHOLD * max(score.values()), PROSE)
+    rich = [block.box for block in blocks if score[block.path] >= least]
+    direct = {block.box for block in blocks if score[block.path]}
+    # What holds the first and the last box holds all between them.
+    main, last = min(rich), max(rich)
+    while not main <= last < page.ends[main]:
+        main = page.parents[main]
+    outer = main
+    while outer:
+        outer = page.parents[outer]
+        if outer in direct:
+            main = outer
+    return [block for block in blocks if main <= block.box < page.ends[main]]
 
 
 def extract_page_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

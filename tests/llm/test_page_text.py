@@ -1,5 +1,7 @@
 """Main text of pages: the article and nothing around it."""
 
+import time
+
 import pytest
 
 from paperlens.llm.page_text import extract_page_text, main_text
@@ -69,6 +71,28 @@ def test_white_space_references_and_unclosed_tags():
     assert main_text(html) == "A &amp; bold word here next\nSecond <p>, open.\nThird, end."
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<p title=it's>One, two.</p><p>It's three.</p>", "One, two.\nIt's three."),
+    ('<p>A <img alt="5" tall"> tree, seen.</p>', "A tree, seen."),
+    ("<p title='a>b' data-x = \"c>d\">One, two.</p>", "One, two."),
+    ('<h2><a href="/x">A linked heading</a></h2><p>One, two.</p>', "A linked heading\nOne, two."),
+    ('<p>One, two.</p><ol><li><a href="/1">First source</a></li><li><a href="/2">Second source</a></li></ol>',
+     "One, two.\nFirst source\nSecond source"),
+    ("<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds, <svg><path/></svg>always.</p>",
+     "So x=2 holds, always."),
+    ("<p>One<script>var a = '<p>';</script>, two.</p>", "One, two."),
+])
+def test_markup_inside_an_article(html, text):
+    assert main_text(page(f"<nav><a href='/'>Home</a></nav><article>{html}</article><p>It's over.</p>")) == text
+
+
+@pytest.mark.parametrize("tag", ["span", "div", "ul"])
+def test_time_does_not_grow_with_open_elements(tag):
+    start = time.perf_counter()
+    text = main_text(page("<article>" + f"<{tag}>One, two. " * 20000 + "<div>x</div>" * 20000 + "</article>"))
+    assert text.count("One, two.") == 20000 and time.perf_counter() - start < 3
+
+
 @pytest.mark.parametrize("html", [None, "", "   ", "<", "<!-- open", "<script>x", "<nav><a href='/'>Home</a></nav>"])
 def test_pages_without_content_are_empty(html):
     assert main_text(html).strip("<") == ""
