@@ -12,7 +12,7 @@ from paperlens.llm.mixing import mix_sources
 from paperlens.llm.near_duplicates import near_duplicates
 from paperlens.llm.packing import pack_documents
 from paperlens.llm.page_text import extract_page_text
-from paperlens.llm.quality import count_quality_model, judge_quality
+from paperlens.llm.quality import count_quality_model, draw_ids, judge_quality
 from paperlens.llm.repeated_passages import remove_repeated_passages
 from paperlens.llm.token_counts import count_tokens, read_vocabulary
 from paperlens.llm.vector_search import quantize, top_k
@@ -50,10 +50,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Surface counts and a verdict for every document; documents labelled as good are the trusted text."""
-    docs = read_table(spark, data_dir, "documents")
-    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("_good"))
-    model = count_quality_model(docs.join(good.distinct(), "doc_id", "left"), F.col("_good"))
+    """Surface counts and a verdict for every document; documents labelled as good are the trusted text.
+
+    Ids of a bounded number of them are sent to the tasks that count, so texts are never shuffled.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    good = draw_ids(read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id"))
+    marked = docs.join(F.broadcast(good.withColumn("good", F.lit(True))), "doc_id", "left")
+    model = count_quality_model(marked, F.col("good"))
     return judge_quality(docs, model)
 
 

@@ -28,6 +28,8 @@ LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 #: A text below it uses n-grams that are, on average, much rarer in trusted text than in the corpus.
 LEAST_LIKENESS = -0.5
+#: About as many trusted documents are drawn at most; their ids are sent to every task.
+TRUSTED_DOCS = 100_000
 
 
 def ngrams(text: K.TextSlice, rows: int = ROWS) -> tuple[np.ndarray, np.ndarray]:
@@ -65,6 +67,13 @@ class QualityModel:
     threshold: float = LEAST_LIKENESS
 
 
+def draw_ids(ids: DataFrame, most: int = TRUSTED_DOCS) -> DataFrame:
+    """All distinct ids of a one-column table, or about ``most`` of them, drawn by hash, if there are more."""
+    ids = ids.where(F.col(ids.columns[0]).isNotNull()).distinct()
+    share = min(1.0, most / max(ids.count(), 1))
+    return ids.where(F.pmod(F.xxhash64(ids.columns[0]), F.lit(1 << 40)) < int(share * (1 << 40)))
+
+
 def count_quality_model(docs: DataFrame, trusted: Column, text_col: str = "text",
                         threshold: float = LEAST_LIKENESS) -> QualityModel:
     """Count both multinomials over all of ``docs``; ``trusted`` marks the rows of the first.

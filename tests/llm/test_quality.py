@@ -1,12 +1,15 @@
 """Surface counts against plain Python, and verdicts on good and foreign text."""
 
+import math
 import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from paperlens.llm.quality import count_quality_model, judge_quality
+from paperlens.llm.quality import LEAST_LIKENESS, ROWS, count_quality_model, draw_ids, judge_quality, ngrams
+from paperlens.llm.text_kernel import text_slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -54,3 +57,26 @@ def test_text_unlike_the_trusted_is_not_kept(spark):
 def test_odd_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, likeness string")
     assert judge_quality(docs, count_quality_model(docs, F.lit(None).cast("boolean"))).count() == 0
+
+
+def test_likeness_is_the_mean_log_ratio_of_both_multinomials(spark):
+    rng = random.Random(4)
+    rows = [(i, " ".join(rng.choices(["on", "stone", "é", "river", "to"], k=30)), i % 3 == 0) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
+    grams = {i: [int(g) for g in ngrams(next(text_slices(pa.array([text]))))[1]] for i, text, _ in rows}
+    corpus = Counter(g for i, _, _ in rows for g in grams[i])
+    trusted = Counter(g for i, _, good in rows if good for g in grams[i])
+    ratio = lambda g: (math.log((trusted[g] + 1) / (sum(trusted.values()) + ROWS))
+                       - math.log((corpus[g] + 1) / (sum(corpus.values()) + ROWS)))
+    for r in judge_quality(docs, count_quality_model(docs, F.col("good"))).collect():
+        expected = sum(map(ratio, grams[r.doc_id])) / len(grams[r.doc_id])
+        assert abs(r.likeness - expected) < 1e-4
+        assert r.kept == (not r.base_failed and r.likeness >= LEAST_LIKENESS)
+
+
+def test_a_bounded_number_of_ids_is_drawn(spark):
+    ids = spark.range(5000).union(spark.range(5000)).union(spark.createDataFrame([(None,)], "id long"))
+    assert draw_ids(ids).count() == 5000
+    few = sorted(r.id for r in draw_ids(ids, most=500).collect())
+    assert 350 < len(few) < 650 and few == sorted(r.id for r in draw_ids(ids.repartition(7), most=500).collect())
+    assert draw_ids(ids.limit(0)).count() == 0
