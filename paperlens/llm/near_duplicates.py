@@ -4,12 +4,11 @@
    cut into bins, the smallest value of each bin. Empty bins borrow from a filled bin chosen by a hash
    of the empty bin's number (optimal densification), so short texts are compared without bias.
 2. Texts with equal sets collapse to one representative; only those are compared.
-3. Bands of the sketch name buckets. A bucket of n members gives n - 1 candidate pairs, all with the
-   same centre, instead of n * n / 2. Each pair is confirmed on the full sets.
-4. While a bucket still spans several components, members outside its largest one become its next
-   centres, more of them each time. So no link between members of a bucket is lost, and copies of one
-   text never form all their pairs. One bit per bin of the sketch, the marks, tells most dissimilar
-   pairs before their full sets are read.
+3. Bands of the sketch name buckets. The members of a bucket form a star: each is compared with the
+   smallest one, the centre, so n members give n - 1 pairs and not n * n / 2. A pair is confirmed on the full sets;
+   one bit per bin of the sketch, the marks, tells most dissimilar pairs before.
+4. Where a star falls into several components, links between its members may still be missing. They
+   are found without comparing all pairs, see ``_missing_pairs``.
 """
 
 from __future__ import annotations
@@ -23,7 +22,6 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from paperlens.llm import text_kernel as K
 from paperlens.llm.components import connected_components
@@ -33,7 +31,8 @@ from paperlens.llm.workspace import Workspace
 #: 0.5 only one pair in five does.
 BINS = 512
 BAND = 8
-CENTRE_GROWTH = 8
+#: A shingle that more members of a star have belongs to its core.
+CORE = 16
 
 
 def sketch_bins(values: np.ndarray, bounds: np.ndarray, bins: int = BINS) -> np.ndarray:
@@ -168,68 +167,88 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def _confirmed_links(rows: DataFrame, compared: DataFrame, work: Workspace, width: int,
                      percent: int) -> DataFrame:
     """Components over all confirmed links between the members of a common bucket."""
-    members = compared.select("id", F.explode("buckets").alias("bucket")).distinct()
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = work.save(members.join(shared.select("bucket"), "bucket", "left_semi"), "members")
-    sketched = members.select("id").distinct()
-    marks = work.save(compared.select("id", "marks", "buckets").dropDuplicates(["id"])
-                      .join(sketched, "id", "left_semi"), "marks")
-    sets = work.save(rows.join(sketched, "id", "left_semi").mapInArrow(_sets(width), "id long, shingles array<long>"),
-                     "sets")
-    component = done = None
-    step, most = 0, 1
-    while True:
-        placed = members.withColumn("component", F.col("id")) if component is None else (
-            members.join(component.withColumnRenamed("vertex", "id"), "id", "left")
-            .select("bucket", "id", F.coalesce("component", "id").alias("component")))
-        placed = work.save(placed, f"placed-{step}")
-        centres = work.save(_next_centres(placed, done, most), f"centres-{step}")
-        if centres.isEmpty():
-            return component or connected_components(centres.select(F.col("id").alias("a"), F.col("id").alias("b")),
-                                                     work, "nothing")
-        found = _confirm(_similar_marks(centres, placed, marks, percent), sets, percent)
-        if component is not None:
-            found = found.union(component.select(F.col("component").alias("a"), F.col("vertex").alias("b")))
-        component = work.save(connected_components(found, work, f"round-{step}"), f"component-{step}")
-        done = centres.select("bucket", "id") if done is None else done.union(centres.select("bucket", "id"))
-        step, most = step + 1, most * CENTRE_GROWTH
-
-
-def _next_centres(placed: DataFrame, done: DataFrame | None, most: int) -> DataFrame:
-    """Up to ``most`` members of each bucket that are outside its largest component and not yet ``done``.
-
-    Once all of them have been compared with the whole bucket, none of its links is missing.
-    """
-    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    largest = parts.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("largest"),
-                                          F.count("*").alias("parts")).where("parts > 1")
-    outside = placed.join(largest.select("bucket", "largest"), "bucket").where("component != largest")
-    if done is not None:
-        outside = outside.join(done, ["bucket", "id"], "left_anti")
-    order = Window.partitionBy("bucket").orderBy("id")
-    return (outside.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
-            .select("bucket", "id", "component"))
-
-
-def _similar_marks(centres: DataFrame, placed: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(id, centre)`` of one bucket, not yet in one component, whose marks differ in few bits.
-
-    A pair that meets in several buckets comes from the lowest one, of those where the centre is one.
+    members = compared.select("id", F.explode("buckets").alias("bucket"))
+    centres = (members.groupBy("bucket").agg(F.min("id").alias("centre"), F.max("id").alias("last"))
+               .where("centre != last").select("bucket", "centre"))
+    stars = work.save(members.join(centres, "bucket").where("id != centre").select("id", "centre").distinct(), "stars")
+    ids = stars.select("id").union(stars.select("centre")).distinct()
+    marks = work.save(compared.select("id", "marks").join(ids, "id", "left_semi"), "marks")
+    sets = work.save(rows.join(ids, "id", "left_semi").mapInArrow(_sets(width), "id long, shingles array<long>")
+                     .withColumn("row", F.monotonically_increasing_id()), "sets")
+    links = _confirm(_similar_marks(stars, marks, percent), sets, percent)
+    component = work.save(connected_components(links, work, "stars"), "star-components")
+    missing = work.save(_missing_pairs(stars, component, sets, work, percent), "missing")
+    links = _confirm(_similar_marks(missing, marks, percent), sets, percent)
+    known = component.select(F.col("component").alias("a"), F.col("vertex").alias("b"))
+    return connected_components(known.union(links), work, "all")
+
+
+def _missing_pairs(stars: DataFrame, component: DataFrame, sets: DataFrame, work: Workspace, percent: int) -> DataFrame:
+    """Pairs ``(id, centre)`` of one star in different components that can still be similar enough.
+
+    One of the two is outside the star's largest component. Shingles that more than ``CORE`` members have are the
+    star's core. Two similar sets share a shingle outside the core, or all they share lies in it.
+
+    * The first kind meets on such a shingle. It is enough to look at the rarest ones of each set, as
+      many as a similar set can lack, and one more. Each leads to at most ``CORE`` others.
+    * For the second kind, what either set has of the core must make up the shared part that the threshold asks for.
+      Sets that differ from the core too much for that drop out. The others meet by size, and only those
+      that do share enough of the core come out.
+
+    So a large group of near copies that no longer resemble each other does not give all their pairs.
     """
+    placed = work.save(
+        stars.select("centre", "id").union(stars.select("centre", F.col("centre")).distinct())
+        .join(component.withColumnRenamed("vertex", "id"), "id", "left")
+        .select("centre", "id", F.coalesce("component", "id").alias("component")), "placed")
+    parts = placed.groupBy("centre", "component").agg(F.count("*").alias("n"))
+    largest = parts.groupBy("centre").agg(F.max(F.struct("n", "component"))["component"].alias("largest"),
+                                          F.count("*").alias("parts"), F.sum("n").alias("members"))
+    open_stars = largest.where("parts > 1 and members > 2").select(F.col("centre").alias("star"), "largest")
+    placed = work.save(placed.withColumnRenamed("centre", "star").join(open_stars, "star").join(sets, "id").select(
+        "star", "id", "row", "component", (F.col("component") != F.col("largest")).alias("outside"),
+        F.size("shingles").cast("long").alias("n"), "shingles"), "open")
+    spread = placed.select("star", "row", F.explode("shingles").alias("shingle"))
+    seldom = spread.groupBy("star", "shingle").agg(F.count("*").alias("times")).where(F.col("times") <= CORE)
+    rare_first = spread.join(seldom, ["star", "shingle"]).groupBy("star", "row").agg(
+        F.sort_array(F.collect_list(F.struct("times", "shingle")))["shingle"].alias("rare"))
+    lacking = F.floor((100 - percent) * F.col("n") / 100).cast("int") + 1
+    rare = F.coalesce("rare", F.array().cast("array<long>"))
+    # Sharing s of n and m shingles reaches the threshold when (100 + percent) * s >= percent * (n + m).
+    most = F.floor((100 + percent) * (F.col("n") - F.size(rare)) / percent) - F.col("n")
+    least = F.greatest(F.ceil(percent * F.col("n") / 100), F.lit(1))
+    known = work.save(placed.join(rare_first, ["star", "row"], "left").select(
+        "star", "id", "component", "outside", "n", least.alias("least"), most.alias("most"),
+        F.when(most >= least, F.array_except("shingles", rare)).alias("core"),
+        F.slice(rare, F.lit(1), lacking).alias("rare")), "known")
+
+    side = lambda df, end: df.select("star", *(F.col(c).alias(c + end) for c in df.columns if c != "star"))
+    rare = known.select("star", "id", "component", "outside", F.explode("rare").alias("shingle"))
+    apart = F.col("component") != F.col("component_2")
+    pair = [F.greatest("id", "id_2").alias("id"), F.least("id", "id_2").alias("centre")]
+    by_shingle = (rare.where("outside").join(side(rare, "_2").withColumnRenamed("shingle_2", "shingle"), ["star", "shingle"])
+                  .where(apart).select(*pair))
+
+    size_class = lambda n: F.floor(F.log2(n) * 8)
+    inside = known.where("core is not null").select("star", "id", "component", "outside", "n", "least", "most", "core")
+    sized = inside.where("outside").withColumn("class", F.explode(F.sequence(size_class(F.col("least")), size_class(F.col("most")))))
+    others = side(inside.withColumn("class", size_class(F.col("n"))), "_2").withColumnRenamed("class_2", "class")
+    shared = F.size(F.array_intersect("core", "core_2"))
+    by_size = sized.join(others, ["star", "class"]).where(
+        apart & (F.col("n_2") <= F.col("most")) & (F.col("n") <= F.col("most_2"))
+        & ((100 + percent) * shared >= percent * (F.col("n") + F.col("n_2")))).select(*pair)
+    return by_shingle.union(by_size).distinct()
+
+
+def _similar_marks(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(id, centre)`` whose marks differ in few bits."""
     apart = (1 - percent / 100) / 2
     # One pair at the threshold in 300,000 differs in more bits than this by chance.
     limit = math.ceil(BINS * apart + 4.5 * math.sqrt(BINS * apart * (1 - apart)))
-    leads = centres.groupBy("id").agg(F.collect_set("bucket").alias("leads"))
-    centres = centres.join(leads, "id").join(marks.select("id", F.col("marks").alias("centre_marks")), "id").select(
-        F.col("bucket").alias("of_bucket"), F.col("id").alias("centre"), F.col("component").alias("of"),
-        "leads", "centre_marks")
-    members = (placed.join(centres.select(F.col("of_bucket").alias("bucket")).distinct(), "bucket", "left_semi")
-               .join(marks, "id"))
+    both = (pairs.join(marks, "id")
+            .join(marks.select(F.col("id").alias("centre"), F.col("marks").alias("centre_marks")), "centre"))
     bits = sum(F.bit_count(F.col("marks")[i].bitwiseXOR(F.col("centre_marks")[i])) for i in range(BINS // 64))
-    near = ((F.col("bucket") == F.col("of_bucket")) & (F.col("component") != F.col("of")) & (bits <= limit)
-            & (F.array_min(F.array_intersect("buckets", "leads")) == F.col("bucket")))
-    return (members.join(centres, near)
-            .select(F.greatest("id", "centre").alias("id"), F.least("id", "centre").alias("centre")).distinct())
+    return both.where(bits <= limit).select("id", "centre").distinct()
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

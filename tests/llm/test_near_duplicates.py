@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from paperlens.llm.near_duplicates import near_duplicates
+from paperlens.llm.workspace import Workspace
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -78,3 +79,25 @@ def test_odd_rows(spark):
     assert out == sorted([(1, 2, 1, True), (1, 2, 1, True), (None, 2, None, True), (2, 0, 2, True),
                           (3, 0, 3, True), (4, 2, 1, False)], key=str)
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_compared_pairs_grow_with_the_group_not_with_its_square(spark, monkeypatch):
+    counts = {}
+    save = Workspace.save
+
+    def counting(self, df, name):
+        saved = save(self, df, name)
+        counts[name] = saved.count()
+        return saved
+
+    monkeypatch.setattr(Workspace, "save", counting)
+    seen = []
+    for n in (300, 1200):
+        rng = random.Random(n)
+        base = [f"w{i}" for i in range(100)]
+        # Half of these near copies differ from the base in so many words that they are linked with no other.
+        rows = [(i, " ".join(f"x{rng.random()}" if rng.random() < (0.01, 0.12)[i % 2] else w for w in base)) for i in range(n)]
+        near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=2)
+        assert counts["stars"] > n / 2
+        seen.append(counts["missing"] + counts["stars"])
+    assert seen[1] < 8 * seen[0]
