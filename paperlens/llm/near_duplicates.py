@@ -27,10 +27,11 @@ from paperlens.llm import text_kernel as K
 from paperlens.llm.components import connected_components
 from paperlens.llm.workspace import Workspace
 
-#: 64 bands of 8 bins: two sets at the threshold of 0.8 share a bucket but for 8 cases in a million, at
-#: 0.5 only one pair in five does.
+#: 48 bands of 7 bins: two sets at the threshold of 0.8 share a bucket but for 12 cases in a million, at
+#: 0.5 only one pair in three does.
 BINS = 512
-BAND = 8
+BANDS = 48
+BAND = 7
 #: A shingle that more members of a star have belongs to its core.
 CORE = 16
 
@@ -66,12 +67,11 @@ def sketch_bins(values: np.ndarray, bounds: np.ndarray, bins: int = BINS) -> np.
     return sketch.reshape(rows, bins)
 
 
-def band_keys(sketch: np.ndarray, band: int = BAND) -> np.ndarray:
-    """One bucket number for every ``band`` neighbouring bins of each sketch."""
-    rows, bins = sketch.shape
-    keys = np.tile(np.arange(1, bins // band + 1, dtype=np.uint64), (rows, 1))
+def band_keys(sketch: np.ndarray, bands: int = BANDS, band: int = BAND) -> np.ndarray:
+    """One bucket number for each of ``bands`` times ``band`` neighbouring bins of each sketch."""
+    keys = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (len(sketch), 1))
     for i in range(band):
-        keys = K.mix(keys * K.BASE + sketch[:, i::band])
+        keys = K.mix(keys * K.BASE + sketch[:, i : bands * band : band])
     return keys
 
 
@@ -134,6 +134,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     that document. A text with fewer words is one shingle; a null, empty or blank text has none and is
     linked with nothing. Rows that repeat an id count as one document; a row without an id has no
     component and is kept. Other columns are ignored, an empty table gives an empty result.
+
+    Links are confirmed on full sets, but candidates come from sketches: of pairs right at the threshold about 15 in
+    a million are missed, of more similar ones far fewer.
     """
     work = Workspace(docs.sparkSession, "near-duplicates")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -168,8 +171,7 @@ def _confirmed_links(rows: DataFrame, compared: DataFrame, work: Workspace, widt
                      percent: int) -> DataFrame:
     """Components over all confirmed links between the members of a common bucket."""
     members = compared.select("id", F.explode("buckets").alias("bucket"))
-    centres = (members.groupBy("bucket").agg(F.min("id").alias("centre"), F.max("id").alias("last"))
-               .where("centre != last").select("bucket", "centre"))
+    centres = members.groupBy("bucket").agg(F.min("id").alias("centre"))
     stars = work.save(members.join(centres, "bucket").where("id != centre").select("id", "centre").distinct(), "stars")
     ids = stars.select("id").union(stars.select("centre")).distinct()
     marks = work.save(compared.select("id", "marks").join(ids, "id", "left_semi"), "marks")
@@ -201,11 +203,14 @@ def _missing_pairs(stars: DataFrame, component: DataFrame, sets: DataFrame, work
         stars.select("centre", "id").union(stars.select("centre", F.col("centre")).distinct())
         .join(component.withColumnRenamed("vertex", "id"), "id", "left")
         .select("centre", "id", F.coalesce("component", "id").alias("component")), "placed")
-    parts = placed.groupBy("centre", "component").agg(F.count("*").alias("n"))
-    largest = parts.groupBy("centre").agg(F.max(F.struct("n", "component"))["component"].alias("largest"),
-                                          F.count("*").alias("parts"), F.sum("n").alias("members"))
-    open_stars = largest.where("parts > 1 and members > 2").select(F.col("centre").alias("star"), "largest")
-    placed = work.save(placed.withColumnRenamed("centre", "star").join(open_stars, "star").join(sets, "id").select(
+    # A star of two is compared already. Centres of one component share most members, so their stars become one.
+    unsettled = placed.groupBy("centre").agg(F.min("component").alias("first"), F.max("component").alias("last"), F.count("*").alias("n"))
+    merged = (placed.where("id = centre").select("centre", F.col("component").alias("star"))
+              .join(unsettled.where("first != last and n > 2").select("centre"), "centre"))
+    placed = work.save(placed.join(merged, "centre").select("star", "id", "component").distinct(), "merged")
+    parts = placed.groupBy("star", "component").agg(F.count("*").alias("n"))
+    largest = parts.groupBy("star").agg(F.max(F.struct("n", "component"))["component"].alias("largest"))
+    placed = work.save(placed.join(largest, "star").join(sets, "id").select(
         "star", "id", "row", "component", (F.col("component") != F.col("largest")).alias("outside"),
         F.size("shingles").cast("long").alias("n"), "shingles"), "open")
     spread = placed.select("star", "row", F.explode("shingles").alias("shingle"))
