@@ -4,12 +4,10 @@ k sweep, the choice of k and the per-document keyword lists.
 Vectors are the sparse ``corpus, doc_id, size, indices, values`` rows of
 ``paperlens.operators.text.document_vectors``.
 
-* Assignment and cost against a table of centres first measure the centres: when their dense
-  form (k x buckets the centres use, per corpus) fits the broadcast budget, they are broadcast and
-  every task scores its own documents against them in numpy, with no shuffle of the documents.
-  Beyond the budget the same result comes from joins on ``(corpus, bucket)``: each document entry
-  meets at most one entry of each centre, so the fan-out is bounded by k. Either way a document
-  identical to a centre is at distance exactly 0.
+* Assignment and cost against a table of centres send the centres to the tasks in blocks of a bounded
+  size. Every task scores its own documents against a block in numpy, with no shuffle of the
+  documents, and the nearest centre of all blocks counts. A document identical to a centre is at
+  distance exactly 0.
 * Fits use MLlib's distributed ``KMeans``, one model per corpus and k. Before fitting, the buckets a
   corpus uses are renumbered densely; squared Euclidean distances do not change, but the dense
   centres shrink from 2^18 coordinates to the corpus's own vocabulary. Fits of different corpora
@@ -21,30 +19,28 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 import zlib
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperlens.operators.kernels import lloyd_sums, nearest_counts, nearest_rows, seeding_stats
-from paperlens.operators.text import to_ml_vectors
+from paperlens.operators.text import NUM_FEATURES, to_ml_vectors
 
-# Largest dense centre table (all corpora, 8 bytes per coordinate) shipped to every task.
+# Largest block of dense centres (8 bytes per coordinate) shipped to every task at once.
 MAX_BROADCAST_CENTRE_BYTES = 256 << 20
 # Rows per partition of a corpus's cached k-means input.
 ROWS_PER_FIT_TASK = 50_000
-# Largest set of dense centres (all fits of a batch of corpora) a lockstep sweep ships per pass.
-MAX_SWEEP_CENTRE_BYTES = 256 << 20
+# Largest set of dense centres (all fits of a batch of corpora) a sweep ships per pass. The new centres
+# come back to the driver, a row for each coordinate, so this bounds its memory, too.
+MAX_SWEEP_CENTRE_BYTES = 48 << 20
 # Stands for the model of a corpus whose documents are all equal: one cluster, nothing to fit.
 SINGLE_CLUSTER = "single-cluster"
 
 
-def _sq_norm(values: str = "values"):
-    return F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v * v)
-
-
 def vector_entries(vectors: DataFrame, key: str = "doc_id") -> DataFrame:
     """``corpus, <key>, bucket, value``: one row per stored entry."""
     return vectors.select(
@@ -69,19 +65,40 @@ def nearest_centres(vectors: DataFrame, centres: DataFrame,
     """``corpus, doc_id, cluster, distance_sq``: every document's nearest centre of its corpus.
 
     Equal distances go to the smaller cluster index. Documents of corpora without centres are
-    dropped. The centres are broadcast when their measured dense size is within
-    ``max_broadcast_bytes``; otherwise they are joined.
+    dropped. A block of centres, in dense form, has at most ``max_broadcast_bytes``, or one centre.
     """
-    shape = vector_entries(centres, key="cluster").groupBy("corpus").agg(
-        F.count_distinct("bucket").alias("n"), F.count_distinct("cluster").alias("k"))
-    dense_bytes = shape.select(F.sum(F.col("n") * F.col("k") * 8)).first()[0] or 0
-    if dense_bytes <= max_broadcast_bytes:
-        return _nearest_broadcast(vectors, centres)
-    return _nearest_joined(vectors, centres)
-
-
-def _nearest_broadcast(vectors: DataFrame, centres: DataFrame) -> DataFrame:
-    """Score each task's documents against broadcast dense centres (size checked by the caller)."""
+    found = [_nearest_in_block(vectors, centres.where(block)) for block in _centre_blocks(centres, max_broadcast_bytes)]
+    if not found:
+        return vectors.where("false").select("corpus", "doc_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance_sq"))
+    if len(found) == 1:
+        return found[0]
+    best = F.min(F.struct("distance_sq", "cluster"))
+    return reduce(DataFrame.union, found).groupBy("corpus", "doc_id").agg(best.alias("best")).select(
+        "corpus", "doc_id", "best.cluster", "best.distance_sq")
+
+
+def _centre_blocks(centres: DataFrame, budget: int) -> list[Column]:
+    """Conditions that divide the centres into blocks whose dense form has at most ``budget`` bytes."""
+    sizes = centres.select("corpus", "cluster", F.size("indices").alias("n")).orderBy("corpus", "cluster").collect()
+    blocks: list[dict[str, list[int]]] = []
+    entries = used = 0
+    for corpus, cluster, n in sizes:
+        mine = blocks[-1].get(corpus, []) if blocks else []
+        before = entries if mine else 0
+        # A block has a column for every bucket that one of a corpus's centres uses.
+        dense = lambda k, entries: 8 * k * min(entries, NUM_FEATURES)
+        grown = used - dense(len(mine), before) + dense(len(mine) + 1, before + n)
+        if not blocks or grown > budget:
+            blocks.append({})
+            before, grown = 0, dense(1, n)
+        blocks[-1].setdefault(corpus, []).append(cluster)
+        entries, used = before + n, grown
+    return [reduce(or_, ((F.col("corpus") == corpus) & F.col("cluster").between(min(ids), max(ids))
+                         for corpus, ids in block.items())) for block in blocks]
+
+
+def _nearest_in_block(vectors: DataFrame, centres: DataFrame) -> DataFrame:
+    """Score each task's documents against the given centres, which the driver makes dense and broadcasts."""
     model = {}
     rows = centres.select("corpus", "cluster", "indices", "values").collect()
     for corpus in sorted({r["corpus"] for r in rows}):
@@ -96,68 +113,12 @@ def _nearest_broadcast(vectors: DataFrame, centres: DataFrame) -> DataFrame:
         ids = np.array([r["cluster"] for r in mine], dtype=np.int64)
         model[corpus] = (buckets, cmat, c2, support, ids)
     shipped = vectors.sparkSession.sparkContext.broadcast(model)
-    return vectors.select("corpus", "doc_id", "indices", "values").mapInPandas(
+    return vectors.select("corpus", "doc_id", "indices", "values").where(F.col("corpus").isin(sorted(model))).mapInPandas(
         partial(nearest_rows, model=shipped),
         "corpus string, doc_id string, cluster int, distance_sq double",
     )
 
 
-def _nearest_joined(vectors: DataFrame, centres: DataFrame) -> DataFrame:
-    """The join form: per document only the centres sharing a bucket are joined; all others are
-    at ``|x|^2 + |c|^2``, taken from the per-corpus list of centre norms (k entries per corpus).
-    Squared distances are summed in bucket order, so an identical centre is at exactly 0."""
-    docs = vectors.select("corpus", "doc_id", _sq_norm().alias("x2"))
-    cnorm = centres.select("corpus", "cluster", _sq_norm().alias("c2"))
-    per_corpus = cnorm.groupBy("corpus").agg(
-        F.array_sort(F.collect_list(F.struct("cluster", "c2"))).alias("_centres")
-    )
-    x = vector_entries(vectors).withColumnRenamed("value", "x")
-    c = vector_entries(centres, key="cluster").withColumnRenamed("value", "c")
-    shared = x.join(c, ["corpus", "bucket"]).groupBy("corpus", "doc_id", "cluster").agg(
-        F.array_sort(F.collect_list(F.struct("bucket", "x", "c"))).alias("_s")
-    )
-    # Sums in bucket order: for an identical vector they repeat |x|^2 and |c|^2 term by term.
-    partial = shared.join(cnorm, ["corpus", "cluster"]).join(docs, ["corpus", "doc_id"]).select(
-        "corpus",
-        "doc_id",
-        "cluster",
-        (
-            F.aggregate("_s", F.lit(0.0), lambda a, e: a + (e["x"] - e["c"]) * (e["x"] - e["c"]))
-            + (F.col("x2") - F.aggregate("_s", F.lit(0.0), lambda a, e: a + e["x"] * e["x"]))
-            + (F.col("c2") - F.aggregate("_s", F.lit(0.0), lambda a, e: a + e["c"] * e["c"]))
-        ).alias("d"),
-    )
-    near = partial.groupBy("corpus", "doc_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("cluster", "d"))).alias("_near")
-    )
-    scored = (
-        docs.join(per_corpus, "corpus")
-        .join(near, ["corpus", "doc_id"], "left")
-        .select(
-            "corpus",
-            "doc_id",
-            F.array_min(
-                F.transform(
-                    "_centres",
-                    lambda e: F.struct(
-                        F.greatest(
-                            F.coalesce(F.element_at("_near", e["cluster"]), F.col("x2") + e["c2"]),
-                            F.lit(0.0),
-                        ).alias("d"),
-                        e["cluster"].alias("cluster"),
-                    ),
-                )
-            ).alias("_best"),
-        )
-    )
-    return scored.select(
-        "corpus",
-        "doc_id",
-        F.col("_best.cluster").cast("int").alias("cluster"),
-        F.col("_best.d").alias("distance_sq"),
-    )
-
-
 def clustering_cost(vectors: DataFrame, centres: DataFrame) -> DataFrame:
     """``corpus, k, wssse``: sum over all documents of the squared distance to the nearest
     centre, zero vectors included; k is the number of centres."""
@@ -337,20 +298,28 @@ def _sweep_batches(need: dict[tuple[str, int], int], budget: int) -> list[dict[s
     return out
 
 
-def centre_costs(vectors: DataFrame, fits: dict[tuple[str, int], np.ndarray]) -> dict[tuple[str, int], float]:
-    """Squared distances of all documents to the nearest centre, summed, for every fit in one pass.
+def centre_costs(vectors: DataFrame, fits: dict[tuple[str, int], np.ndarray],
+                 max_centre_bytes: int = MAX_SWEEP_CENTRE_BYTES) -> dict[tuple[str, int], float]:
+    """Squared distances of all documents to the nearest centre, summed, for every fit.
 
-    ``fits`` maps ``(corpus, k)`` to dense centres over the buckets of ``compact_vectors``.
+    ``fits`` maps ``(corpus, k)`` to dense centres over the buckets of ``compact_vectors``. A pass over the
+    documents scores as many fits as ``max_centre_bytes`` hold.
     """
-    shipped: dict[str, dict[int, np.ndarray]] = {}
-    for (corpus, k), centres in fits.items():
-        shipped.setdefault(corpus, {})[k] = centres
-    model = vectors.sparkSession.sparkContext.broadcast(shipped)
-    rows = (vectors.select("corpus", "doc_id", "indices", "values").where(F.col("corpus").isin(sorted(shipped)))
-            .mapInPandas(partial(lloyd_sums, model=model), "corpus string, k int, j int, d int, s double")
-            .where("d = -2").groupBy("corpus", "k").agg(F.sum("s").alias("cost")).collect())
-    model.destroy()
-    return {(r["corpus"], r["k"]): max(r["cost"], 0.0) for r in rows}
+    costs = {}
+    for batch in _sweep_batches({job: centres.nbytes for job, centres in fits.items()}, max_centre_bytes):
+        model = vectors.sparkSession.sparkContext.broadcast({c: {k: fits[c, k] for k in ks} for c, ks in batch.items()})
+        rows = (vectors.select("corpus", "doc_id", "indices", "values").where(F.col("corpus").isin(sorted(batch)))
+                .mapInPandas(partial(lloyd_sums, model=model), "corpus string, k int, j int, d int, s double")
+                .where("d = -2").groupBy("corpus", "k").agg(F.sum("s").alias("cost")).collect())
+        model.destroy()
+        costs |= {(r["corpus"], r["k"]): max(r["cost"], 0.0) for r in rows}
+    return costs
+
+
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Between all points and centres, without an array of their differences."""
+    squares = (points ** 2).sum(axis=1)[:, None] + (centres ** 2).sum(axis=1)
+    return np.maximum(squares - 2 * points @ centres.T, 0.0)
 
 
 def _local_kmeans(points: np.ndarray, weights: np.ndarray, k: int, rng, max_iter: int = 30
@@ -370,7 +339,7 @@ def _local_kmeans(points: np.ndarray, weights: np.ndarray, k: int, rng, max_iter
         d = np.minimum(d, ((points - points[nxt]) ** 2).sum(axis=1))
     centres = points[chosen].copy()
     for _ in range(max_iter):
-        near = np.argmin(((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2), axis=1)
+        near = np.argmin(_squared_distances(points, centres), axis=1)
         moved = False
         for j in range(len(centres)):
             w = weights[near == j]
@@ -492,7 +461,7 @@ def sweep_k_lockstep(compact: DataFrame, corpora: Sequence[str],
                 fits[(c, k)] = new
                 if ((new - old) ** 2).sum(axis=1).max() <= tol * tol:
                     active.discard((c, k))
-        out += [(c, k, cost) for (c, k), cost in sorted(centre_costs(vecs, fits).items())]
+        out += [(c, k, cost) for (c, k), cost in sorted(centre_costs(vecs, fits, max_centre_bytes).items())]
     vecs.unpersist()
     return out
 

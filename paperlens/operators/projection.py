@@ -120,7 +120,7 @@ def project_2d(vectors: DataFrame, center: bool = False, block: int = BLOCK,
                   .agg(F.count(F.lit(1)).alias("n")).collect()})
 
     fold_schema = "corpus string, j int, " + ", ".join(f"z{i} double" for i in range(block))
-    final = {}
+    projected = vecs.where("false").select("corpus", "doc_id", F.lit(0.0).alias("X1"), F.lit(0.0).alias("X2"))
     for batch in _batches(sizes, 2 * max(max_basis, block), max_block_bytes):
         stats = col_sums.where(F.col("corpus").isin(batch)).toArrow().to_pandas()
         state = {}
@@ -182,13 +182,12 @@ def project_2d(vectors: DataFrame, center: bool = False, block: int = BLOCK,
         batch_vecs.unpersist()
         if active:
             raise RuntimeError(f"the projection of {', '.join(active)} did not converge in {max_rounds} rounds")
+        final = {}
         for corpus, s in state.items():
             d = _directions(s["q"], s["w"])
             offset = s["mu"] @ d if s["mu"] is not None else np.zeros(2)
             final[corpus] = (s["buckets"], d, offset)
-
-    model = sc.broadcast(final)
-    return vecs.mapInPandas(
-        partial(project_rows, model=model),
-        "corpus string, doc_id string, X1 double, X2 double",
-    )
+        # Each batch is projected with its own directions, so none are shipped for all corpora together.
+        projected = projected.union(vecs.where(F.col("corpus").isin(batch)).mapInPandas(
+            partial(project_rows, model=sc.broadcast(final)), "corpus string, doc_id string, X1 double, X2 double"))
+    return projected

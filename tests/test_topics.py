@@ -33,7 +33,7 @@ def small_vectors(spark):
     return vectors, _dense(vectors.collect())
 
 
-@pytest.mark.parametrize("budget", [M.MAX_BROADCAST_CENTRE_BYTES, 0])
+@pytest.mark.parametrize("budget", [M.MAX_BROADCAST_CENTRE_BYTES, 40_000])
 def test_nearest_centres_brute_force(small_vectors, budget):
     vectors, dense = small_vectors
     centres = M.stand_in_centres(vectors, 20)
@@ -103,7 +103,7 @@ def test_nearest_centres_odd_rows(spark):
     centres = spark.createDataFrame(
         [("c", 0, [1, 3], [2.0, 1.0]), ("c", 1, [0, 2], [1.0, 1.0]), ("c", 2, [0, 5], [1.0, 1.0])],
         "corpus string, cluster int, indices array<int>, values array<double>")
-    for budget in (M.MAX_BROADCAST_CENTRE_BYTES, 0):
+    for budget in (M.MAX_BROADCAST_CENTRE_BYTES, 100):
         got = {r["doc_id"]: (r["cluster"], r["distance_sq"])
                for r in M.nearest_centres(vectors, centres, max_broadcast_bytes=budget).collect()}
         assert got["same"] == (0, 0.0)
