@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperlens.llm.jobs import held_out
-from paperlens.llm.language import identify_language, train_language_model
+from paperlens.llm.language import keep_accepted, train_language_model
 from paperlens.llm.mixing import mix_sources, take_mix
 from paperlens.llm.near_duplicates import near_duplicates
 from paperlens.llm.packing import pack_documents
 from paperlens.llm.repeated_passages import remove_repeated_passages
-from paperlens.llm.workspace import Workspace
+from paperlens.llm.workspace import Workspace, all_columns, free_name
 from paperlens.sources import read_table
 
 
@@ -30,8 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Each row is judged by its own text, also where ids are missing or shared.
     """
     model = train_language_model(docs.where(~held_out()))
-    rows = docs.withColumn("_row", F.struct(*docs.columns))
-    return identify_language(rows, model, id_col="_row").where("accepted").select("_row.*")
+    return keep_accepted(docs, model)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,17 +43,17 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     shared = Workspace(spark, "shared-ids").save(
         docs.where("doc_id is not null").groupBy("doc_id")
         .agg(F.min(digest).alias("low"), F.max(digest).alias("high")).where("low != high").select("doc_id"), "ids")
+    columns, name, mark = all_columns(docs), free_name(docs, "key"), free_name(docs, "shared")
     key = F.col("doc_id")
     if not shared.isEmpty():
-        docs = docs.join(shared.withColumn("_shared", F.lit(True)), "doc_id", "left").select(*docs.columns, "_shared")
+        docs = docs.join(shared.withColumn(mark, F.lit(True)), "doc_id", "left")
         # Above all usual ids, so that of a group the document with an id of its own is kept.
         own = F.xxhash64("doc_id", "text").bitwiseAND((1 << 62) - 1) + F.lit(1 << 62)
-        key = F.when(F.col("_shared"), own).otherwise(key)
-    columns = [c for c in docs.columns if c != "_shared"]
-    docs = docs.withColumn("_key", key)
-    found = near_duplicates(docs, id_col="_key", shingle_words=5, similarity_percent=80)
-    dropped = found.where("not kept").select("_key").distinct()
-    return docs.join(dropped, "_key", "left_anti").dropDuplicates(["doc_id", "text"]).select(*columns)
+        key = F.when(F.col(mark), own).otherwise(key)
+    docs = docs.withColumn(name, key)
+    found = near_duplicates(docs, id_col=name, shingle_words=5, similarity_percent=80)
+    dropped = found.where("not kept").select(name).distinct()
+    return docs.join(dropped, name, "left_anti").dropDuplicates(["doc_id", "text"]).select(*columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +62,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Texts that share an id count as one document; one without an id only loses what it repeats itself.
     """
     cut = remove_repeated_passages(docs).withColumn("n_chars", F.char_length("text").cast("long"))
-    return cut.where("size(removed_spans) = 0 or trim(text) != ''").select(*docs.columns)
+    return cut.where("size(removed_spans) = 0 or trim(text) != ''").select(*all_columns(docs))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,11 +70,12 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents are told apart by id and text, so those without an id or with a shared one take part.
     """
+    name = free_name(docs, "key")
     # A missing id adds nothing to the key.
-    keyed = docs.withColumn("_key", F.concat_ws(" ", F.col("doc_id").cast("string"), text_digest()))
+    keyed = docs.withColumn(name, F.concat_ws(" ", F.col("doc_id").cast("string"), text_digest()))
     # Equal rows have a row each in the mix, and each of those takes the text once.
-    mixed = take_mix(keyed.dropDuplicates(["_key"]), mix_sources(keyed, id_col="_key"), id_col="_key")
-    return mixed.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    mixed = take_mix(keyed.dropDuplicates([name]), mix_sources(keyed, id_col=name), id_col=name)
+    return mixed.withColumn("n_chars", F.char_length("text").cast("long")).select(*all_columns(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ part of the sample is set aside to calibrate the scores, so that a score is the
 
 from __future__ import annotations
 
+import string
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
 from paperlens.llm import text_kernel as K
@@ -27,6 +29,8 @@ WIDTHS = (3, 4)
 DIMENSIONS = 16
 TRAINING_TEXTS = 300
 STEADY = np.float32(4)
+#: A prediction with a smaller chance of being right is not accepted.
+LEAST_SCORE = 0.4
 
 
 def subwords(text: K.TextSlice, rows: int = ROWS) -> tuple[np.ndarray, np.ndarray]:
@@ -150,46 +154,59 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     return fit(shares, labels, languages)
 
 
-def _predict(model: LanguageModel, text_at: int):
-    letters = np.zeros(256, bool)
-    for first in (ord("A"), ord("a")):
-        letters[first : first + 26] = True
+LETTERS = np.isin(np.arange(256), np.frombuffer(string.ascii_letters.encode(), np.uint8))
 
-    def has_letter(part: K.TextSlice, row: int) -> bool:
-        raw = part.data[part.offsets[row] : part.offsets[row + 1]]
-        return bool(letters[raw].any()) or any(c.isalpha() for c in raw.tobytes().decode("utf-8", "replace"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names: list[str] = []
-            scores: list[float] = []
-            for part in K.text_slices(batch.column(text_at)):
-                chances = model.scores(part)
-                for row, best in enumerate(chances.argmax(axis=1)):
-                    known = has_letter(part, row)
-                    names.append(model.languages[best] if known else UNKNOWN)
-                    scores.append(float(chances[row, best]) if known else 0.0)
-            kept = [c for i, c in enumerate(batch.columns) if i != text_at]
-            yield pa.RecordBatch.from_arrays(
-                [*kept, pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                [*(n for i, n in enumerate(batch.schema.names) if i != text_at), "lang_pred", "score"])
+def _has_letter(part: K.TextSlice, row: int) -> bool:
+    raw = part.data[part.offsets[row] : part.offsets[row + 1]]
+    return bool(LETTERS[raw].any()) or any(c.isalpha() for c in raw.tobytes().decode("utf-8", "replace"))
 
-    return run
+
+def _predict(model: LanguageModel, text: pa.Array) -> tuple[list[str], list[float]]:
+    """The language and its chance for each text of a column."""
+    names: list[str] = []
+    scores: list[float] = []
+    for part in K.text_slices(text):
+        chances = model.scores(part)
+        for row, best in enumerate(chances.argmax(axis=1)):
+            known = _has_letter(part, row)
+            names.append(model.languages[best] if known else UNKNOWN)
+            scores.append(float(chances[row, best]) if known else 0.0)
+    return names, scores
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text",
-                      least_score: float = 0.4) -> DataFrame:
+                      least_score: float = LEAST_SCORE) -> DataFrame:
     """``(<id_col>, lang_pred, score, accepted)`` for every row of ``docs``, from its whole text.
 
     ``score`` is the calibrated chance that ``lang_pred`` is right; below ``least_score`` the document
     is not accepted. A null text or one without any letter is ``und`` with score 0 and not accepted.
     Repeated rows get equal predictions; no other column has any influence.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
-    found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        _predict(model, 1), f"id {kind}, lang_pred string, score double")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, scores = _predict(model, batch.column(1))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
+                                             ["id", "lang_pred", "score"])
+
+    schema = StructType([StructField("id", docs.schema[id_col].dataType), StructField("lang_pred", StringType()),
+                         StructField("score", DoubleType())])
+    found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, schema)
     return found.select(F.col("id").alias(id_col), "lang_pred", "score",
                         (F.col("score") >= least_score).alias("accepted"))
 
 
+def keep_accepted(docs: DataFrame, model: LanguageModel, text_col: str = "text",
+                  least_score: float = LEAST_SCORE) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text ``identify_language`` accepts."""
+    at = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = np.array(_predict(model, batch.column(at))[1], np.float64)
+            yield batch.filter(pa.array(scores >= least_score))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

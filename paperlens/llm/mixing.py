@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from paperlens.llm.workspace import Workspace
+from paperlens.llm.workspace import Workspace, all_columns, free_name
 
 SEPARATORS = " \t\n\x0b\x0c\r"
 BLOCK_WORDS = 32
@@ -88,7 +88,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     document's source's; see ``source_targets``. A source's taken words are within about one block of
     its target, and a document is never taken more than ``max_repeat`` times. Null and blank texts have
     size 0 and are not taken; a null source is a source of its own. Repeated rows and ids count as
-    separate documents. The same rows and seed always give the same mix.
+    separate documents. The same rows and seed always give the same mix. The mix is dealt in blocks of ``block_words``,
+    so a source with a target below half a block may get nothing.
     """
     work = Workspace(docs.sparkSession, "mixing")
     sizes = work.save(docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
@@ -125,12 +126,13 @@ def take_mix(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", text_col:
 
     ``mix`` comes from ``mix_sources``; ids must be unique in both.
     """
+    size, words = free_name(docs, "size"), free_name(docs, "words")
     trimmed = F.btrim(F.col(text_col), F.lit(SEPARATORS))
     parts = F.split(trimmed, "(?<=[ \\x09-\\x0D])(?=[^ \\x09-\\x0D])")
-    start = F.rtrim(F.array_join(F.slice(parts, 1, F.col("_words").cast("int")), ""))
+    start = F.rtrim(F.array_join(F.slice(parts, 1, F.col(words).cast("int")), ""))
     copies = F.concat(F.array_repeat("size", F.col("passes")),
                       F.when(F.col("extra") > 0, F.array("extra")).otherwise(F.array().cast("array<long>")))
-    taken = mix.where("taken > 0").select(id_col, "size", F.explode(copies).alias("_words"))
-    return docs.join(taken.withColumnRenamed("size", "_size"), id_col).withColumn(
-        text_col, F.when(F.col("_words") < F.col("_size"), start).otherwise(F.col(text_col))
-    ).select(*docs.columns)
+    taken = mix.where("taken > 0").select(id_col, F.col("size").alias(size), F.explode(copies).alias(words))
+    return docs.join(taken, id_col).withColumn(
+        text_col, F.when(F.col(words) < F.col(size), start).otherwise(F.col(text_col))
+    ).select(*all_columns(docs))

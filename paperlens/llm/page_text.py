@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from paperlens.llm.workspace import all_columns
+
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)"
     # A quote opens a value only after an equals sign; anywhere else it is a character like any other.
@@ -266,14 +268,15 @@ def extract_page_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """``pages`` with ``text``, the main text, and ``n_chars``, its code points, in place of the html.
 
     White space inside a block becomes one space, blocks are joined by a line feed. Null, empty and
-    unreadable html gives an empty text. Columns named ``text`` or ``n_chars`` are replaced.
+    unreadable html gives an empty text. Columns named ``text`` or ``n_chars``, in any case, are replaced.
     """
 
     @F.pandas_udf(StringType())
     def extract(html: pd.Series) -> pd.Series:
         return html.map(main_text)
 
-    kept = [c for c in pages.columns if c not in (html_col, "text", "n_chars")]
+    replaced = (html_col.lower(), "text", "n_chars")
+    kept = [column for name, column in zip(pages.columns, all_columns(pages)) if name.lower() not in replaced]
     return (pages.select(*kept, extract(F.col(html_col)).alias("text"))
             .withColumn("n_chars", F.char_length("text").cast("long")))
 

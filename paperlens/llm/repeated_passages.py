@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from paperlens.llm import text_kernel as K
-from paperlens.llm.workspace import Workspace
+from paperlens.llm.workspace import Workspace, free_name
 
 REACH = 3
 LONGEST_UNIT = 24
@@ -212,11 +212,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         .mapInArrow(_distinct_units(min_words, min_line_words), "id long, digest long"), "units")
     owners = (found.groupBy("digest").agg(F.min("id").alias("owner"), F.max("id").alias("last"))
               .where("owner != last").select("digest", "owner"))
+    of = free_name(docs, "of")
     repeats = (found.join(owners, "digest").where("id != owner")
-               .groupBy(F.col("id").alias("_of")).agg(F.collect_set("digest").alias("removed_spans")))
+               .groupBy(F.col("id").alias(of)).agg(F.collect_set("digest").alias("removed_spans")))
     repeats = work.save(repeats, "repeats")
     work.drop("units")
-    joined = docs.join(repeats, ids == F.col("_of"), "left").drop("_of")
+    joined = docs.join(repeats, ids == F.col(of), "left").drop(of)
     schema = StructType([*docs.schema.fields, StructField("removed_spans", SPANS)])
     at = docs.columns.index(text_col)
     return joined.mapInArrow(_cut(min_words, min_line_words, at, len(docs.columns)), schema)
