@@ -173,7 +173,8 @@ def _confirmed_links(rows: DataFrame, compared: DataFrame, work: Workspace, widt
     members = compared.select("id", F.explode("buckets").alias("bucket"))
     centres = members.groupBy("bucket").agg(F.min("id").alias("centre"))
     stars = work.save(members.join(centres, "bucket").where("id != centre").select("id", "centre").distinct(), "stars")
-    ids = stars.select("id").union(stars.select("centre")).distinct()
+    # Written, so that the joins below are planned by its real size.
+    ids = work.save(stars.select("id").union(stars.select("centre")).distinct(), "starred")
     marks = work.save(compared.select("id", "marks").join(ids, "id", "left_semi"), "marks")
     sets = work.save(rows.join(ids, "id", "left_semi").mapInArrow(_sets(width), "id long, shingles array<long>")
                      .withColumn("row", F.monotonically_increasing_id()), "sets")

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 SEPARATORS = [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]
