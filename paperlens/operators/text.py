@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from paperlens.functions.columns import is_ascii_word
+from paperlens.session import cut_lineage
 
 # Maximal runs of letters and numbers, or one character that is neither nor white space.
 TOKEN_PATTERN = r"(?U)[\p{L}\p{N}]+|[^\p{L}\p{N}\s]"
@@ -104,7 +105,8 @@ def document_counts(docs: DataFrame) -> DataFrame:
 def inverse_document_frequency(tf: DataFrame, docs: DataFrame, key: str = "term") -> DataFrame:
     """``corpus, <key>, df, idf`` with ``idf = ln((m + 1) / (df + 1))`` and no minimum df."""
     df = tf.groupBy("corpus", key).agg(F.count(F.lit(1)).alias("df"))
-    return df.join(document_counts(docs), "corpus").select(
+    # One row per corpus: sent to the tasks, as a shuffle on the corpus alone would gather its terms in one.
+    return df.join(F.broadcast(document_counts(docs)), "corpus").select(
         "corpus",
         key,
         "df",
@@ -214,7 +216,7 @@ def emerging_terms(docs: DataFrame, tf: DataFrame, years: DataFrame, early: tupl
     totals = dated.groupBy("corpus").agg(counts[0].alias("_early"), counts[1].alias("_late"))
     found = (tf.where(is_ascii_word(F.col("term"))).join(dated, ["corpus", "doc_id"]).groupBy("corpus", "term")
              .agg(counts[0].alias("early_docs"), counts[1].alias("recent_docs"))
-             .join(totals.where("_early > 0 and _late > 0"), "corpus"))
+             .join(F.broadcast(totals.where("_early > 0 and _late > 0")), "corpus"))
     # The rise times both totals is a whole number, so equal rises tie exactly.
     scaled = F.col("recent_docs") * F.col("_early") - F.col("early_docs") * F.col("_late")
     order = Window.partitionBy("corpus").orderBy(F.desc("_scaled"), "term")
@@ -222,3 +224,29 @@ def emerging_terms(docs: DataFrame, tf: DataFrame, years: DataFrame, early: tupl
             .where(F.col("rank") <= top_n)
             .select("corpus", "rank", "term", "early_docs", "recent_docs",
                     (F.col("recent_docs") / F.col("_late") - F.col("early_docs") / F.col("_early")).alias("rise")))
+
+
+def key_phrases(docs: DataFrame, lemmas: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """``corpus, phrase, count, papers, strength``: pairs of neighbouring words that a corpus uses as terms.
+
+    Words are lemmatized tokens of letters only. Punctuation, numbers and stop words part them, line
+    breaks do not. A pair is listed if it occurs more often than its two words would meet by chance,
+    which is (pairs that start with the first * pairs that end with the second) / all pairs;
+    ``strength`` is what it has beyond that, relative to the square root of its count.
+    """
+    words = _terms_unordered(docs, lemmas, stop_words).where(F.col("term").rlike(r"^\p{L}+\z"))
+    following = F.lead(F.struct("pos", "term")).over(Window.partitionBy("corpus", "doc_id").orderBy("pos"))
+    pairs = (words.withColumn("next", following).where(F.col("next.pos") == F.col("pos") + 1)
+             .groupBy("corpus", "doc_id", F.col("term").alias("first"), F.col("next.term").alias("second"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    counts = cut_lineage(pairs.groupBy("corpus", "first", "second").agg(
+        F.sum("n").alias("count"), F.count(F.lit(1)).alias("papers")))
+    total = lambda name, *keys: counts.groupBy("corpus", *keys).agg(F.sum("count").alias(name))
+    found = (counts.join(total("starts", "first"), ["corpus", "first"]).join(total("ends", "second"), ["corpus", "second"])
+             .join(F.broadcast(total("pairs")), "corpus"))
+    # Compared as whole numbers, so that a pair exactly as frequent as expected is left out.
+    whole = lambda name: F.col(name).cast("decimal(18,0)")
+    expected = F.col("starts").cast("double") * F.col("ends") / F.col("pairs")
+    return found.where(whole("count") * whole("pairs") > whole("starts") * whole("ends")).select(
+        "corpus", F.concat_ws(" ", "first", "second").alias("phrase"), "count", "papers",
+        ((F.col("count") - expected) / F.sqrt("count")).alias("strength"))

@@ -278,6 +278,11 @@ def collaboration_network(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.collaboration_network(read_papers(spark, data_dir))
 
 
+def field_author_inflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many authors of a field are new to research, came from other fields or published in it before."""
+    return R.field_author_inflow(read_papers(spark, data_dir))
+
+
 def snapshot_quality_report(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Records that other jobs would lose or miscount, by cause.
 

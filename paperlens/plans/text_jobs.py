@@ -24,6 +24,7 @@ ORACLE_CHECKED = [
     "tfidf_weights",
     "pruned_weights",
     "emerging_terms",
+    "key_phrases",
 ]
 
 
@@ -119,3 +120,8 @@ def emerging_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terms whose share of abstracts rose most from 2014-2019 to 2020-2024, per subcategory."""
     docs, tf = _tf(spark, data_dir, reused=True)
     return X.emerging_terms(docs, tf, paper_years(read_papers(spark, data_dir)))
+
+
+def key_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-word phrases that each subcategory uses as fixed terms."""
+    return X.key_phrases(corpus_docs(spark, data_dir), *_lexicon(spark, data_dir))

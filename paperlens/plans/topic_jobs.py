@@ -19,6 +19,7 @@ from paperlens.operators import keywords as K
 from paperlens.operators import papers as P
 from paperlens.operators import projection as PR
 from paperlens.operators import text as X
+from paperlens.operators.relations import paper_years
 from paperlens.plans import bibliometrics as B
 from paperlens.session import cut_lineage, save_by, scratch_folder
 from paperlens.sources import predictions as SP
@@ -208,6 +209,13 @@ def projection_with_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return coords.join(assigned, ["corpus", "doc_id"]).select("corpus", "doc_id", "X1", "X2", "cluster")
 
 
+def topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Papers of every discovered topic per year, with the keywords that name the topic."""
+    feats, assigned = _discover(spark, data_dir)
+    records = cut_lineage(M.document_keywords(feats.vectors, feats.vocabulary, assigned))
+    return K.topic_trends(records, paper_years(read_papers(spark, data_dir)))
+
+
 def topic_discovery_from_corpora(spark: SparkSession, corpora_dir: str, lexicon_dir: str,
                                  layout: str = "folders", predictions_out: str | None = None,
                                  projection_out: str | None = None) -> DataFrame:
@@ -257,4 +265,5 @@ __all__ = [
     "projection_with_clusters",
     "topic_discovery",
     "topic_discovery_from_corpora",
+    "topic_trends",
 ]
