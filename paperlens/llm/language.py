@@ -22,6 +22,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
 from paperlens.llm import text_kernel as K
+from paperlens.llm.workspace import map_whole_rows
 
 UNKNOWN = "und"
 ROWS = 1 << 12
@@ -206,7 +207,7 @@ def keep_accepted(docs: DataFrame, model: LanguageModel, text_col: str = "text",
             scores = np.array(_predict(model, batch.column(at))[1], np.float64)
             yield batch.filter(pa.array(scores >= least_score))
 
-    return docs.mapInArrow(run, docs.schema)
+    return map_whole_rows(docs, run, docs.schema)
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

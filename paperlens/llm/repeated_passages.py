@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from paperlens.llm import text_kernel as K
-from paperlens.llm.workspace import Workspace, free_name
+from paperlens.llm.workspace import Workspace, free_name, map_whole_rows
 
 REACH = 3
 LONGEST_UNIT = 24
@@ -220,7 +220,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     joined = docs.join(repeats, ids == F.col(of), "left").drop(of)
     schema = StructType([*docs.schema.fields, StructField("removed_spans", SPANS)])
     at = docs.columns.index(text_col)
-    return joined.mapInArrow(_cut(min_words, min_line_words, at, len(docs.columns)), schema)
+    return map_whole_rows(joined, _cut(min_words, min_line_words, at, len(docs.columns)), schema)
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

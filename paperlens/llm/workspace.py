@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from paperlens.session import scratch_folder
 
@@ -21,6 +24,15 @@ def all_columns(df: DataFrame) -> list[Column]:
     return [F.col("`" + name.replace("`", "``") + "`") for name in df.columns]
 
 
+def map_whole_rows(df: DataFrame, run: Callable, schema: StructType) -> DataFrame:
+    """``df.mapInArrow(run, schema)`` for column names of any characters, dots included.
+
+    ``run`` sees the columns in their order, named by number, and returns them the same way.
+    """
+    numbered = StructType([StructField(f"c{i}", f.dataType, f.nullable) for i, f in enumerate(schema.fields)])
+    return df.toDF(*(f"c{i}" for i in range(len(df.columns)))).mapInArrow(run, numbered).toDF(*schema.names)
+
+
 class Workspace:
     """A new folder for the intermediate tables of one run.
 

@@ -7,7 +7,7 @@ from paperlens.llm.page_text import extract_page_text
 from paperlens.llm.repeated_passages import remove_repeated_passages
 from tests.llm.test_corpus_pipeline import documents
 
-NAMES = ["crawl date", "Key", "key_", "shared", "_of", "of", "Words", "size", "_words", "_size", "_key", "row", "id",
+NAMES = ["crawl date", "crawl.host", "Key", "key_", "shared", "_of", "of", "Words", "size", "_words", "_size", "_key", "row", "id",
          "draw", "component", "bucket", "star", "digest", "target", "passes", "extra", "url"]
 
 
