@@ -189,6 +189,15 @@ def test_projection_with_clusters_has_one_point_per_document(spark):
     assert all(r["X1"] is not None and r["X2"] is not None for r in got)
 
 
+def test_topic_trends_share_out_every_year(spark):
+    rows = TJ.topic_trends(spark, os.path.join(data_root(), "sf0.001")).collect()
+    shares = {}
+    for r in rows:
+        shares[r.corpus, r.year] = shares.get((r.corpus, r.year), 0) + r.share
+        assert r.papers > 0 and len(r.keywords) <= 10
+    assert shares and all(total == pytest.approx(1) for total in shares.values())
+
+
 @pytest.mark.parametrize("budget", [M.MAX_SWEEP_CENTRE_BYTES, 0])
 def test_lockstep_sweep_costs(spark, budget):
     # Two tight groups in corpus t, five distinct points in u, three equal documents in s.
