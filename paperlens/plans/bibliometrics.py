@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paperlens.operators import authors as A
 from paperlens.operators import counts as C
 from paperlens.operators import papers as P
 from paperlens.operators import quality_report as Q
@@ -283,6 +284,11 @@ def field_author_inflow(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.field_author_inflow(read_papers(spark, data_dir))
 
 
+def author_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every author name with the person it stands for, so that papers count per person instead of per spelling."""
+    return A.author_identities(read_papers(spark, data_dir))
+
+
 def snapshot_quality_report(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Records that other jobs would lose or miscount, by cause.
 
