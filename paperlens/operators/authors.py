@@ -11,7 +11,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
@@ -37,21 +37,31 @@ def shortens(given: Column, other: Column) -> Column:
 
 
 def _joins(authorships: DataFrame, spellings: DataFrame) -> DataFrame:
-    """``spelling, person``: the longer spelling that each short one joins, if it joins any."""
-    named = spellings.select("spelling", "family_words", "given_words", F.substring(F.col("given_words")[0], 1, 1).alias("initial"))
+    """``spelling, person``: the longer spelling that each short one joins, if it joins any.
+
+    Long author lists make very many pairs of co-authors, so these consist of numbers instead of names and are
+    shuffled once, to where all similar spellings that write with the same partner meet.
+    """
+    similar = Window.partitionBy("family_words", F.substring(F.col("given_words")[0], 1, 1))
+    numbered = cut_lineage(spellings.withColumn("number", F.monotonically_increasing_id()).select(
+        "*", F.when(F.count("*").over(similar) > 1, F.min("number").over(similar)).alias("group")))
+    teams = (authorships.join(numbered.select("spelling", "number", "group"), "spelling")
+             .groupBy("id").agg(F.collect_list(F.struct("number", "group")).alias("team")))
     # Only spellings that look like another one need their co-authors.
-    alike = named.groupBy("family_words", "initial").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    unclear = named.join(alike, ["family_words", "initial"])
-    partners = cut_lineage(
-        authorships.join(unclear.select("spelling"), "spelling")
-        .join(authorships.withColumnRenamed("spelling", "partner"), "id").where("spelling != partner")
-        .select("spelling", "partner").distinct().join(unclear, "spelling"))
-    longer = partners.select("partner", "family_words", "initial", F.col("spelling").alias("person"),
-                             F.col("given_words").alias("person_words"))
-    common = (partners.join(longer, ["partner", "family_words", "initial"])
-              .where(shortens(F.col("given_words"), F.col("person_words")))
-              .groupBy("spelling", "person").agg(F.count("*").alias("common")))
-    return common.groupBy("spelling").agg(F.min(F.struct(-F.col("common"), "person"))["person"].alias("person"))
+    unclear = F.filter("team", lambda one: one["group"].isNotNull())
+    partners = (teams.select("team.number", F.explode(unclear).alias("one"))
+                .select("one", F.explode("number").alias("partner")).where("one.number != partner")
+                .select("partner", "one.group", "one.number"))
+    meeting = Window.partitionBy("partner", "group")
+    met = (partners.repartition("partner", "group").distinct().withColumn("met", F.count("*").over(meeting)).where("met > 1")
+           .groupBy("partner", "group").agg(F.collect_list("number").alias("numbers")))
+    common = (met.select("numbers", F.explode("numbers").alias("short")).select("short", F.explode("numbers").alias("long"))
+              .where("short != long").groupBy("short", "long").agg(F.count("*").alias("common")))
+    named = lambda number, name, words: numbered.select(
+        F.col("number").alias(number), F.col("spelling").alias(name), F.col("given_words").alias(words))
+    fitting = (common.join(named("short", "spelling", "words"), "short").join(named("long", "person", "person_words"), "long")
+               .where(shortens(F.col("words"), F.col("person_words"))))
+    return fitting.groupBy("spelling").agg(F.min(F.struct(-F.col("common"), "person"))["person"].alias("person"))
 
 
 def _ends(joins: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """Author identities against a direct computation over all pairs of spellings. All names are made up for the test."""
 
 from collections import Counter, defaultdict
+from pathlib import Path
 
 from paperlens.operators.authors import author_identities, plain_words
 from paperlens.plans import bibliometrics
+from paperlens.session import checkpoint_root
 
 SCHEMA = "id string, authors_parsed array<array<string>>"
 
@@ -67,3 +69,13 @@ def test_identities_of_the_snapshot(spark, sf001):
     want, joins = expected(papers.collect())
     found = bibliometrics.author_identities(spark, sf001).collect()
     assert joins and len(found) == len(want) and {tuple(r) for r in found} == want
+
+
+def test_long_author_lists_leave_no_table_of_pairs(spark):
+    authors = [[f"Berg{chr(97 + i % 20)}", f"A{chr(97 + i // 20)}", ""] for i in range(400)]
+    folder = Path(checkpoint_root(spark))
+    before = set(folder.rglob("*.parquet"))
+    found = author_identities(spark.createDataFrame([("1", authors)], SCHEMA))
+    assert found.where("papers = 1").count() == 400
+    written = [spark.read.parquet(str(f)).count() for f in set(folder.rglob("*.parquet")) - before if f.is_file()]
+    assert max(written) <= 400
