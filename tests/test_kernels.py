@@ -4,12 +4,15 @@ Generated corpora include empty vectors, repeated vectors, corpora with one used
 with fewer documents than the projection block.
 """
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from paperlens.operators import clustering as M
+from paperlens.operators import kernels as K
 from paperlens.operators import projection as PR
 
 SCHEMA = "corpus string, doc_id string, size int, indices array<int>, values array<double>"
@@ -101,3 +104,20 @@ def test_projection_rank_one_gives_zero_second_axis(spark):
     assert got["b"][0] == pytest.approx(2 * np.sqrt(5.0))
     assert got["e"] == (0.0, 0.0)
     assert all(x2 == 0.0 for _, x2 in got.values())
+
+
+def test_distances_need_little_memory_for_many_rows_and_centres():
+    rng = np.random.default_rng(5)
+    lens = rng.integers(0, 80, 10_000)
+    idx, vals = rng.integers(0, 300, lens.sum()), rng.random(lens.sum())
+    centres = rng.random((80, 300))
+    tracemalloc.start()
+    found = K._sq_distances(lens, idx, vals, centres, (centres ** 2).sum(axis=1))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+    ends = np.cumsum(lens)
+    for row in (0, 17, 5_000, 9_999, int(np.flatnonzero(lens == 0)[0])):
+        mine = slice(ends[row] - lens[row], ends[row])
+        want = (vals[mine] ** 2).sum() + (centres ** 2).sum(axis=1) - 2 * centres[:, idx[mine]] @ vals[mine]
+        assert np.allclose(found[row], np.maximum(want, 0))
