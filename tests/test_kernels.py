@@ -5,8 +5,10 @@ with fewer documents than the projection block.
 """
 
 import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -121,3 +123,33 @@ def test_distances_need_little_memory_for_many_rows_and_centres():
         mine = slice(ends[row] - lens[row], ends[row])
         want = (vals[mine] ** 2).sum() + (centres ** 2).sum(axis=1) - 2 * centres[:, idx[mine]] @ vals[mine]
         assert np.allclose(found[row], np.maximum(want, 0))
+
+
+def _batches(rows, size):
+    """The dense ``rows`` of one corpus as Arrow batches of ``size`` sparse rows."""
+    for first in range(0, len(rows), size):
+        part = rows[first:first + size]
+        yield pa.RecordBatch.from_pydict({
+            "corpus": ["c"] * len(part), "doc_id": [f"d{first + i}" for i in range(len(part))],
+            "indices": pa.array([np.flatnonzero(r).astype(np.int32) for r in part], pa.list_(pa.int32())),
+            "values": pa.array([r[r != 0] for r in part], pa.list_(pa.float64()))})
+
+
+@pytest.mark.parametrize("dense_numbers", [0, 16])
+def test_a_task_sends_the_sums_of_a_fit_once(monkeypatch, dense_numbers):
+    monkeypatch.setattr(K, "DENSE_NUMBERS", dense_numbers)
+    rng = np.random.default_rng(3)
+    rows = rng.random((300, 40)) * (rng.random((300, 40)) < 0.3)
+    fits = {2: rng.random((2, 40)), 5: rng.random((5, 40))}
+    model = SimpleNamespace(value={"c": ([(2, 0, 2), (5, 2, 7)], np.vstack(list(fits.values())))})
+    found = pa.Table.from_batches(K.lloyd_sums(_batches(rows, 7), model)).to_pandas()
+    assert not found.duplicated(["corpus", "k", "j", "d"]).any()
+    for k, centres in fits.items():
+        distance = ((rows[:, None] - centres) ** 2).sum(axis=2)
+        near = distance.argmin(axis=1)
+        got = found[found["k"] == k].set_index(["j", "d"])["s"]
+        for j in range(k):
+            assert got[j, -1] == (near == j).sum()
+            assert got[j, -2] == pytest.approx(distance[near == j, j].sum())
+            sums = rows[near == j].sum(axis=0)
+            assert np.allclose([got.get((j, d), 0.0) for d in range(40)], sums)
