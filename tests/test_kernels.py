@@ -153,3 +153,13 @@ def test_a_task_sends_the_sums_of_a_fit_once(monkeypatch, dense_numbers):
             assert got[j, -2] == pytest.approx(distance[near == j, j].sum())
             sums = rows[near == j].sum(axis=0)
             assert np.allclose([got.get((j, d), 0.0) for d in range(40)], sums)
+
+
+def test_a_task_sends_its_part_of_a_projection_round_once():
+    rng = np.random.default_rng(4)
+    rows = rng.random((300, 40)) * (rng.random((300, 40)) < 0.3)
+    block = rng.random((40, 3))
+    model = SimpleNamespace(value={"c": (np.arange(40), block)})
+    found = pa.Table.from_batches(K.fold_block(_batches(rows, 7), model, 4)).to_pandas().sort_values("j")
+    assert found["j"].tolist() == list(range(40))
+    assert np.allclose(found[["z0", "z1", "z2", "z3"]], np.c_[rows.T @ (rows @ block), np.zeros(40)])
