@@ -35,3 +35,9 @@ def test_vectors_from_lists_and_from_rows_are_equal(spark):
     lists = X.weighted_vectors(X.document_buckets(terms))
     rows = X.document_vectors(docs, X.hashed_term_frequencies(X.count_rows(terms, "terms", "term")))
     assert sorted(lists.collect()) == sorted(rows.collect()) and lists.count() == 4
+
+
+def test_bucket_counts_of_documents_need_no_shuffle(spark):
+    docs, *lexicon = _tables(spark)
+    found = X.count_rows(X.document_buckets(X.document_terms(docs, *lexicon)), "buckets", "bucket")
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString() and found.count() == 6
