@@ -41,3 +41,9 @@ def test_bucket_counts_of_documents_need_no_shuffle(spark):
     docs, *lexicon = _tables(spark)
     found = X.count_rows(X.document_buckets(X.document_terms(docs, *lexicon)), "buckets", "bucket")
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString() and found.count() == 6
+
+
+def test_phrases_are_counted_without_sorting_words(spark):
+    docs, *lexicon = _tables(spark)
+    pairs = X._in_documents(X.count_pairs, docs, *lexicon, "corpus string, firsts array<string>, seconds array<string>, counts array<bigint>")
+    assert [tuple(r) for r in pairs.where("size(firsts) > 0").collect()] == [("d", ["graph"], ["graph"], [1])]
